@@ -144,13 +144,13 @@ def keep_top_values(df: DataFrame, column: str, n: int, exclude: Sequence[str] =
     list has at most ``n`` rows, so broadcasting it is bounded by ``n``.
     """
     kept = top_values(df, column, n, exclude)
-    return df.join(F.broadcast(kept), column, "left_semi")
+    return df.join(F.broadcast(kept), column, "left_semi").select(*df.columns)
 
 
 def keep_top_values_null_slot(df: DataFrame, column: str, n: int) -> DataFrame:
     """Like :func:`keep_top_values`, but NULL competes for a slot and then matches nothing."""
     kept = top_values(df, column, n, drop_null=False)
-    return df.join(F.broadcast(kept), column, "left_semi")
+    return df.join(F.broadcast(kept), column, "left_semi").select(*df.columns)
 
 
 def ranked_frame_columns(key: str) -> list[str]:

@@ -1,4 +1,4 @@
--- Flat person-unit pairs per (known body style, known ethnicity).
+-- Flat person-unit pairs per (known body style, known ethnicity), before picking the top ethnicity.
 SELECT u.VEH_BODY_STYL_ID, p.PRSN_ETHNICITY_ID, CAST(count(*) AS BIGINT) AS cnt
 FROM primary_person p JOIN units u ON p.CRASH_ID = u.CRASH_ID
 WHERE p.PRSN_ETHNICITY_ID NOT IN ('UNKNOWN', 'OTHER')
