@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadstats.functions import predicates as P
 from roadstats.operators import aggregates, filters, joins, ranking
-from roadstats.plans import analyses, questions
-from roadstats.sources.tables import check_required_columns, read_table
+from roadstats.plans import analyses, crashes, estimates, quality, questions
+from roadstats.sources.tables import TABLE_NAMES, CrashTables, check_required_columns, read_table
 
 
 def _read(spark: SparkSession, folder: str, *names: str, fmt: str = "parquet") -> list[DataFrame]:
@@ -210,3 +210,48 @@ def pick_ranks(spark: SparkSession, folder: str) -> DataFrame:
     (units,) = _read(spark, folder, "units")
     makes = units.filter(P.has_make()).select("VEH_MAKE_ID")
     return ranking.pick_ranks(aggregates.count_by_key(makes, "VEH_MAKE_ID"), "VEH_MAKE_ID", (3, 5))
+
+
+# --- per-crash views, data quality and estimates -------------------------------------
+
+
+def _all_tables(spark: SparkSession, folder: str) -> CrashTables:
+    return CrashTables(*_read(spark, folder, *TABLE_NAMES))
+
+
+def crash_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return crashes.crash_rollup(_all_tables(spark, folder))
+
+
+def crash_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return crashes.crash_flags(_all_tables(spark, folder))
+
+
+def orphan_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return crashes.orphan_crashes(_all_tables(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_profile(_all_tables(spark, folder))
+
+
+def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_rows(_all_tables(spark, folder))
+
+
+def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
+    folder = folder.rstrip("/")
+    tables = {name: read_table(spark, f"{folder}/{name}.parquet") for name in TABLE_NAMES}
+    return quality.required_columns_check(spark, tables)
+
+
+def approx_distinct_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_crashes(_all_tables(spark, folder))
+
+
+def approx_top_makes(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_top_makes(*_read(spark, folder, "units"))
+
+
+def approx_alcohol_zips_by_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_alcohol_zips_by_crashes(*_read(spark, folder, "primary_person"))
