@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadstats.functions import predicates as P
 from roadstats.operators import aggregates, filters, joins, ranking
-from roadstats.plans import analyses, crashes, estimates, quality, questions
+from roadstats.config import JobConfig, output_root
+from roadstats.plans import analyses, crashes, estimates, quality, questions, report
+from roadstats.sources import sink
 from roadstats.sources.tables import TABLE_NAMES, CrashTables, check_required_columns, read_table
 
 
@@ -255,3 +257,24 @@ def approx_top_makes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_alcohol_zips_by_crashes(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_alcohol_zips_by_crashes(*_read(spark, folder, "primary_person"))
+
+
+# --- stored outputs: the batch reports and the result sink ---------------------------
+
+
+def crash_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The as-coded batch report over ``folder``, stored under the session's output folder."""
+    config = JobConfig.for_folder(folder, output_root(spark, "crash_analysis_report"))
+    return report.run_report(spark, config, "crash_analysis_report")
+
+
+def crash_questions_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The literal-questions batch report over ``folder``, stored under the session's output folder."""
+    config = JobConfig.for_folder(folder, output_root(spark, "crash_questions_report"))
+    return report.run_report(spark, config, "crash_questions_report")
+
+
+def result_sink_roundtrip(spark: SparkSession, folder: str, fmt: str = "csv") -> DataFrame:
+    """Store the units table as comma-separated text and read it back."""
+    (units,) = _read(spark, folder, "units")
+    return sink.result_sink_roundtrip(units, output_root(spark, "result_sink"), "units", fmt)
