@@ -44,6 +44,15 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(REQUIRED_COLUMNS)
 
+# Every column of the raw extracts, in file order: the required ones plus the
+# columns carried along unused (age, restraint, model year, citation number).
+EXTRACT_COLUMNS: dict[str, tuple[str, ...]] = {
+    "primary_person": REQUIRED_COLUMNS["primary_person"] + ("PRSN_AGE", "PRSN_REST_ID"),
+    "units": REQUIRED_COLUMNS["units"] + ("VEH_MOD_YEAR",),
+    "charges": REQUIRED_COLUMNS["charges"] + ("CITATION_NBR",),
+    "damages": REQUIRED_COLUMNS["damages"],
+}
+
 CRASH_ID = "CRASH_ID"
 
 
