@@ -118,22 +118,30 @@ def stream_fatal_no_airbag_makes(
 
 
 def alcohol_zip_state_stream(persons: DataFrame) -> DataFrame:
-    """Distinct crashes per driver ZIP with a positive alcohol result; each (ZIP, crash) once ever."""
+    """Rows per (driver ZIP, crash) with a positive alcohol result, as a running aggregate.
+
+    Grouping by the pair (rather than dropping duplicates) lets each task fold
+    the rows of a pair before the shuffle, so a crash with very many rows costs
+    one row per task; a pair seen again in a later batch stays one state row.
+    """
     return (
         persons.filter(P.has_crash() & P.is_positive_alcohol())
-        .select(ZIP, CRASH_ID)
-        .dropDuplicates([ZIP, CRASH_ID])
-        .groupBy(ZIP)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("cnt"))
+        .groupBy(ZIP, CRASH_ID)
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
 
 
+def rank_alcohol_zips(state: DataFrame, top: int = 5) -> DataFrame:
+    """Top ZIPs by distinct crashes, from the (ZIP, crash) state."""
+    return top_k(state.groupBy(ZIP).agg(F.count(F.lit(1)).alias("cnt")), ZIP, top)
+
+
 def stream_alcohol_zips_by_crashes(
     spark: SparkSession, landing: str, result: str, checkpoint: str, fmt: str = "csv", trigger: dict | None = None
 ) -> DataFrame:
     """Process the person files landed so far; return the top ZIPs by distinct crashes."""
     state = alcohol_zip_state_stream(file_stream(spark, "primary_person", landing, fmt))
-    run(_start(state, "alcohol_zips", _replace_with(result, lambda s: top_k(s, ZIP, 5)), checkpoint, "complete", trigger))
+    run(_start(state, "alcohol_zips", _replace_with(result, rank_alcohol_zips), checkpoint, "complete", trigger))
     return _stored(spark, result, spark.createDataFrame([], ranked_schema(ZIP)))
 
 
