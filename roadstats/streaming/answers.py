@@ -61,10 +61,16 @@ def two_wheeler_count_stream(units: DataFrame) -> DataFrame:
 
 
 def stream_two_wheeler_count(
-    spark: SparkSession, landing: str, result: str, checkpoint: str, fmt: str = "csv", trigger: dict | None = None
+    spark: SparkSession,
+    landing: str,
+    result: str,
+    checkpoint: str,
+    fmt: str = "csv",
+    trigger: dict | None = None,
+    columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Process the unit files landed so far and return the running count (0 when none)."""
-    stream = two_wheeler_count_stream(file_stream(spark, "units", landing, fmt))
+    stream = two_wheeler_count_stream(file_stream(spark, "units", landing, fmt, columns))
     run(_start(stream, "two_wheeler_count", _replace_with(result, lambda s: s), checkpoint, "complete", trigger))
     empty = spark.createDataFrame([], "cnt bigint")
     return _stored(spark, result, empty).agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint").alias("cnt"))
@@ -105,10 +111,13 @@ def stream_fatal_no_airbag_makes(
     checkpoint: str,
     fmt: str = "csv",
     trigger: dict | None = None,
+    columns: dict[str, tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """Process the person and unit files landed so far; return the top makes."""
+    columns = columns or {}
     state = fatal_make_state_stream(
-        file_stream(spark, "primary_person", persons_landing, fmt), file_stream(spark, "units", units_landing, fmt)
+        file_stream(spark, "primary_person", persons_landing, fmt, columns.get("primary_person")),
+        file_stream(spark, "units", units_landing, fmt, columns.get("units")),
     )
     run(_start(state, "fatal_no_airbag_makes", _replace_with(result, rank_fatal_makes), checkpoint, "complete", trigger))
     return _stored(spark, result, spark.createDataFrame([], ranked_schema(MAKE)))
@@ -137,10 +146,16 @@ def rank_alcohol_zips(state: DataFrame, top: int = 5) -> DataFrame:
 
 
 def stream_alcohol_zips_by_crashes(
-    spark: SparkSession, landing: str, result: str, checkpoint: str, fmt: str = "csv", trigger: dict | None = None
+    spark: SparkSession,
+    landing: str,
+    result: str,
+    checkpoint: str,
+    fmt: str = "csv",
+    trigger: dict | None = None,
+    columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Process the person files landed so far; return the top ZIPs by distinct crashes."""
-    state = alcohol_zip_state_stream(file_stream(spark, "primary_person", landing, fmt))
+    state = alcohol_zip_state_stream(file_stream(spark, "primary_person", landing, fmt, columns))
     run(_start(state, "alcohol_zips", _replace_with(result, rank_alcohol_zips), checkpoint, "complete", trigger))
     return _stored(spark, result, spark.createDataFrame([], ranked_schema(ZIP)))
 

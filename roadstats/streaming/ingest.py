@@ -25,11 +25,16 @@ def start_ingest(
     checkpoints: str,
     fmt: str = "csv",
     trigger: dict | None = None,
+    columns: Mapping[str, tuple[str, ...]] | None = None,
 ):
-    """Start one append query per table; returns the started queries."""
+    """Start one append query per table; returns the started queries.
+
+    ``columns`` gives each table's header in file order when the extracts do
+    not carry the full standard layout.
+    """
     queries = []
     for name in TABLE_NAMES:
-        stream = file_stream(spark, name, landing[name], fmt)
+        stream = file_stream(spark, name, landing[name], fmt, (columns or {}).get(name))
         queries.append(
             stream.writeStream.queryName(f"ingest_{name}")
             .format("parquet")
@@ -61,8 +66,9 @@ def crash_stream_ingest(
     stored: Mapping[str, str],
     checkpoints: str,
     fmt: str = "csv",
+    columns: Mapping[str, tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """Take in every file landed so far, then return the stored tables' row counts."""
-    for query in start_ingest(spark, landing, stored, checkpoints, fmt):
+    for query in start_ingest(spark, landing, stored, checkpoints, fmt, columns=columns):
         run(query)
     return stored_row_counts(spark, stored)

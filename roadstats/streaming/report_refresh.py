@@ -20,22 +20,24 @@ from roadstats.sources.tables import EXTRACT_COLUMNS, TABLE_NAMES, CrashTables
 from roadstats.streaming.common import AVAILABLE_NOW, file_stream, rows_of, run, tagged_union
 
 
-def stored_tables(spark: SparkSession, tables_root: str) -> CrashTables:
+def stored_tables(
+    spark: SparkSession, tables_root: str, columns: Mapping[str, tuple[str, ...]] | None = None
+) -> CrashTables:
     root = tables_root.rstrip("/")
-    return CrashTables(
-        *[spark.read.parquet(f"{root}/{name}").select(*EXTRACT_COLUMNS[name]) for name in TABLE_NAMES]
-    )
+    layout = {**EXTRACT_COLUMNS, **(columns or {})}
+    return CrashTables(*[spark.read.parquet(f"{root}/{name}").select(*layout[name]) for name in TABLE_NAMES])
 
 
-def refresh_writer(tables_root: str, summary_path: str):
+def refresh_writer(tables_root: str, summary_path: str, columns: Mapping[str, tuple[str, ...]] | None = None):
     """foreachBatch function: append the batch's rows, then replace the summary."""
     root = tables_root.rstrip("/")
+    layout = {**EXTRACT_COLUMNS, **(columns or {})}
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         for name in TABLE_NAMES:
-            rows_of(batch, name).write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
-        answers = summary(stored_tables(spark, root), AS_CODED)
+            rows_of(batch, name, layout[name]).write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+        answers = summary(stored_tables(spark, root, layout), AS_CODED)
         answers.coalesce(1).write.mode("overwrite").parquet(summary_path)
 
     return refresh
@@ -49,13 +51,15 @@ def crash_report_stream_refresh(
     checkpoint: str,
     fmt: str = "csv",
     trigger: dict | None = None,
+    columns: Mapping[str, tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """Process the files landed so far; return the stored summary."""
-    stream = tagged_union({name: file_stream(spark, name, landing[name], fmt) for name in TABLE_NAMES})
+    layout = {**EXTRACT_COLUMNS, **(columns or {})}
+    stream = tagged_union({name: file_stream(spark, name, landing[name], fmt, layout[name]) for name in TABLE_NAMES})
     query = (
         stream.writeStream.queryName("crash_report_refresh")
         .outputMode("append")
-        .foreachBatch(refresh_writer(tables_root, summary_path))
+        .foreachBatch(refresh_writer(tables_root, summary_path, layout))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()

@@ -112,9 +112,11 @@ def crash_rollup_stream_merge(
     checkpoint: str,
     fmt: str = "csv",
     trigger: dict | None = None,
+    columns: Mapping[str, tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """Process the files landed so far; return the current stored per-crash table."""
-    streams = {name: file_stream(spark, name, landing[name], fmt) for name in TABLE_NAMES}
+    columns = columns or {}
+    streams = {name: file_stream(spark, name, landing[name], fmt, columns.get(name)) for name in TABLE_NAMES}
     table = VersionedTable(spark, store)
     query = (
         crash_totals_stream(streams)

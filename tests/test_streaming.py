@@ -53,14 +53,6 @@ def landing(tmp_path):
     return Landing(str(tmp_path))
 
 
-@pytest.fixture(autouse=True)
-def hand_columns(monkeypatch):
-    from roadstats.streaming import common
-
-    monkeypatch.setattr(common, "EXTRACT_COLUMNS", HAND_COLUMNS)
-    monkeypatch.setattr(report_refresh, "EXTRACT_COLUMNS", HAND_COLUMNS)
-
-
 def batch_tables(spark, landing):
     return read_crash_tables(spark, landing.all_rows_folder(), fmt="csv")
 
@@ -73,10 +65,10 @@ def test_ingest_stores_each_row_once(spark, landing, tmp_path):
     stored = {n: str(tmp_path / "tables" / n) for n in TABLE_NAMES}
     ck = str(tmp_path / "ck")
     landing.land(0)
-    ingest.crash_stream_ingest(spark, landing.dirs, stored, ck)
+    ingest.crash_stream_ingest(spark, landing.dirs, stored, ck, columns=HAND_COLUMNS)
     landing.land(1)
-    counts = {r[0]: r[1] for r in ingest.crash_stream_ingest(spark, landing.dirs, stored, ck).collect()}
-    again = {r[0]: r[1] for r in ingest.crash_stream_ingest(spark, landing.dirs, stored, ck).collect()}
+    counts = {r[0]: r[1] for r in ingest.crash_stream_ingest(spark, landing.dirs, stored, ck, columns=HAND_COLUMNS).collect()}
+    again = {r[0]: r[1] for r in ingest.crash_stream_ingest(spark, landing.dirs, stored, ck, columns=HAND_COLUMNS).collect()}
     expected = {n: len(t.strip().splitlines()) for n, t in CSV_TEXT.items()}
     assert counts == expected == again
     tables = batch_tables(spark, landing)
@@ -86,18 +78,22 @@ def test_ingest_stores_each_row_once(spark, landing, tmp_path):
 def test_running_two_wheeler_count(spark, landing, tmp_path):
     result, ck = str(tmp_path / "r"), str(tmp_path / "ck")
     landing.land(0)
-    answers.stream_two_wheeler_count(spark, landing.dirs["units"], result, ck)
+    answers.stream_two_wheeler_count(spark, landing.dirs["units"], result, ck, columns=HAND_COLUMNS["units"])
     landing.land(1)
-    got = answers.stream_two_wheeler_count(spark, landing.dirs["units"], result, ck)
+    got = answers.stream_two_wheeler_count(spark, landing.dirs["units"], result, ck, columns=HAND_COLUMNS["units"])
     assert rows(got) == rows(A.two_wheeler_units(batch_tables(spark, landing).units))
 
 
 def test_fatal_makes_pair_across_batches(spark, landing, tmp_path):
     result, ck = str(tmp_path / "r"), str(tmp_path / "ck")
     landing.land(0)
-    answers.stream_fatal_no_airbag_makes(spark, landing.dirs["primary_person"], landing.dirs["units"], result, ck)
+    answers.stream_fatal_no_airbag_makes(
+        spark, landing.dirs["primary_person"], landing.dirs["units"], result, ck, columns=HAND_COLUMNS
+    )
     landing.land(1)
-    got = answers.stream_fatal_no_airbag_makes(spark, landing.dirs["primary_person"], landing.dirs["units"], result, ck)
+    got = answers.stream_fatal_no_airbag_makes(
+        spark, landing.dirs["primary_person"], landing.dirs["units"], result, ck, columns=HAND_COLUMNS
+    )
     tables = batch_tables(spark, landing)
     assert rows(got) == rows(A.fatal_no_airbag_makes(tables.primary_person, tables.units))
 
@@ -105,19 +101,23 @@ def test_fatal_makes_pair_across_batches(spark, landing, tmp_path):
 def test_alcohol_zips_count_a_crash_once(spark, landing, tmp_path):
     result, ck = str(tmp_path / "r"), str(tmp_path / "ck")
     landing.land(0)
-    answers.stream_alcohol_zips_by_crashes(spark, landing.dirs["primary_person"], result, ck)
+    answers.stream_alcohol_zips_by_crashes(
+        spark, landing.dirs["primary_person"], result, ck, columns=HAND_COLUMNS["primary_person"]
+    )
     landing.land(1)
-    got = answers.stream_alcohol_zips_by_crashes(spark, landing.dirs["primary_person"], result, ck)
+    got = answers.stream_alcohol_zips_by_crashes(
+        spark, landing.dirs["primary_person"], result, ck, columns=HAND_COLUMNS["primary_person"]
+    )
     assert rows(got) == rows(Q.alcohol_zips_by_crashes(batch_tables(spark, landing).primary_person))
 
 
 def test_rollup_merge_ends_equal_to_batch_rollup(spark, landing, tmp_path):
     store, ck = str(tmp_path / "store"), str(tmp_path / "ck")
     landing.land(0)
-    rollup_merge.crash_rollup_stream_merge(spark, landing.dirs, store, ck)
+    rollup_merge.crash_rollup_stream_merge(spark, landing.dirs, store, ck, columns=HAND_COLUMNS)
     landing.land(1)
-    got = rollup_merge.crash_rollup_stream_merge(spark, landing.dirs, store, ck)
-    again = rollup_merge.crash_rollup_stream_merge(spark, landing.dirs, store, ck)
+    got = rollup_merge.crash_rollup_stream_merge(spark, landing.dirs, store, ck, columns=HAND_COLUMNS)
+    again = rollup_merge.crash_rollup_stream_merge(spark, landing.dirs, store, ck, columns=HAND_COLUMNS)
     expected = rows(crashes.crash_rollup(batch_tables(spark, landing)))
     assert rows(got) == expected == rows(again)
 
@@ -136,7 +136,7 @@ def test_replayed_merge_batch_counts_once(spark, tmp_path):
 def test_report_refresh_ends_equal_to_batch_report(spark, landing, tmp_path):
     args = (str(tmp_path / "tables"), str(tmp_path / "summary"), str(tmp_path / "ck"))
     landing.land(0)
-    report_refresh.crash_report_stream_refresh(spark, landing.dirs, *args)
+    report_refresh.crash_report_stream_refresh(spark, landing.dirs, *args, columns=HAND_COLUMNS)
     landing.land(1)
-    got = report_refresh.crash_report_stream_refresh(spark, landing.dirs, *args)
+    got = report_refresh.crash_report_stream_refresh(spark, landing.dirs, *args, columns=HAND_COLUMNS)
     assert rows(got) == rows(summary(batch_tables(spark, landing), AS_CODED))
