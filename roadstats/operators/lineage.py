@@ -22,13 +22,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder, registered with the SparkContext; fail clearly when unset."""
+    """The checkpoint folder, registered with the SparkContext.
+
+    When the session names none, a ``_checkpoints`` folder inside the SQL
+    warehouse folder (the session's shared location for tables) is used.
+    """
     folder = checkpoint_dir(spark)
     if not folder:
-        raise RuntimeError(
-            f"set {CHECKPOINT_SETTING} to a folder on shared storage (HDFS, S3, ...) "
-            "so intermediate results survive executor loss"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = f"{warehouse.rstrip('/')}/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadstats.functions import predicates as P
 from roadstats.operators import aggregates, filters, joins, ranking
 from roadstats.config import JobConfig, output_root
-from roadstats.plans import analyses, crashes, estimates, quality, questions, report
+from roadstats.plans import analyses, breakdowns, crashes, estimates, quality, questions, report
 from roadstats.sources import sink
 from roadstats.sources.tables import TABLE_NAMES, CrashTables, check_required_columns, read_table
 
@@ -278,3 +278,18 @@ def result_sink_roundtrip(spark: SparkSession, folder: str, fmt: str = "csv") ->
     """Store the units table as comma-separated text and read it back."""
     (units,) = _read(spark, folder, "units")
     return sink.result_sink_roundtrip(units, output_root(spark, "result_sink"), "units", fmt)
+
+
+# --- breakdowns by recorded attributes ----------------------------------------------
+
+
+def deaths_by_person_type(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.deaths_by_person_type(*_read(spark, folder, "primary_person"))
+
+
+def hit_and_run_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.hit_and_run_by_body_style(*_read(spark, folder, "units"))
+
+
+def restraint_use_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.restraint_use_by_severity(*_read(spark, folder, "primary_person"))
