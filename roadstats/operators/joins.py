@@ -5,7 +5,9 @@ with ``p`` matching person rows and ``u`` matching unit rows yields ``p x u``
 pairs. Queries that only count pairs never build them; they count rows per
 crash on each side first (a map-side-combined aggregation that folds even a
 crash holding a third of a table into one row), join those per-crash counts,
-and multiply. :func:`join_on_key` is for callers that want the pairs themselves.
+and multiply. :func:`join_on_key` is for callers that want the pairs
+themselves; it joins the few crashes with very many rows apart, spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -24,13 +26,48 @@ CRASH_ID = "CRASH_ID"
 WIDE_COUNT = "decimal(38,0)"
 
 
-def join_on_key(left: DataFrame, right: DataFrame, key: str = CRASH_ID) -> DataFrame:
+# A key with at least this many left rows is joined apart, spread over salts.
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are split; further ones go through the plain join.
+MAX_HOT_KEYS = 1000
+SALTS = 64
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int, limit: int = MAX_HOT_KEYS) -> DataFrame:
+    """Keys with at least ``min_rows`` rows, the ``limit`` largest; at most ``limit`` rows."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.filter(F.col("_rows") >= min_rows).orderBy(F.col("_rows").desc(), F.col(key)).limit(limit).select(key)
+
+
+def join_on_key(
+    left: DataFrame,
+    right: DataFrame,
+    key: str = CRASH_ID,
+    hot_rows: int = HOT_KEY_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+    salts: int = SALTS,
+) -> DataFrame:
     """Inner equi-join keeping one copy of ``key``: key, left columns, right columns.
 
-    NULL keys never match. A key with very many rows on one side is split at
-    run time by adaptive execution's skew-join handling.
+    NULL keys never match. Keys holding at least ``hot_rows`` left rows (the
+    ``max_hot_keys`` largest of them, a list small enough to broadcast) are
+    joined apart: their left rows are spread over ``salts`` buckets by a hash of
+    the whole row and their right rows copied to every bucket, so one key's
+    pairs are produced by many tasks. All other keys, including hot keys past
+    the list, take the plain shuffle join, where adaptive execution still
+    splits oversized partitions.
     """
-    return left.join(right, key, "inner")
+    hot = F.broadcast(hot_keys(left, key, hot_rows, max_hot_keys))
+    columns = [key] + [c for c in left.columns if c != key] + [c for c in right.columns if c != key]
+    cold = left.join(hot, key, "left_anti").join(right.join(hot, key, "left_anti"), key, "inner")
+    salted_left = left.join(hot, key, "left_semi").withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
+    )
+    copied_right = right.join(hot, key, "left_semi").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
+    )
+    hot_pairs = salted_left.join(copied_right, [key, "_salt"], "inner").drop("_salt")
+    return cold.select(*columns).unionByName(hot_pairs.select(*columns))
 
 
 def counts_per_key(
