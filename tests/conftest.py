@@ -22,20 +22,16 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def scratch_dir(spark):
-    return os.path.dirname(spark.conf.get("spark.checkpoint.dir"))
-
-
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(data_root(), "sf0.01")
