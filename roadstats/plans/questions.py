@@ -111,13 +111,21 @@ def severe_insured_no_property_damage(units: DataFrame, damages: DataFrame) -> D
     return count_rows(severe_insured_crashes(units).join(damaged, CRASH_ID, "left_anti"))
 
 
-def offence_states(persons: DataFrame, charges: DataFrame, n: int = 25) -> DataFrame:
-    """The ``n`` licence states with most charges, each crash's charges counted once per state in it."""
-    pairs = (
+def crash_states(persons: DataFrame) -> DataFrame:
+    """Distinct (crash, licence state) pairs, state present and not 'NA', with whether
+    a licensed person of that state is in the crash."""
+    return (
         persons.filter(P.has_crash() & (F.col(STATE) != P.NA))
-        .select(CRASH_ID, STATE)
-        .distinct()
+        .groupBy(CRASH_ID, STATE)
+        .agg(F.bool_or(F.coalesce(P.is_licensed(), F.lit(False))).alias("licensed"))
     )
+
+
+def offence_states(pairs: DataFrame, charges: DataFrame, n: int = 25) -> DataFrame:
+    """The ``n`` licence states with most charges, each crash's charges counted once per state in it.
+
+    ``pairs`` is :func:`crash_states`.
+    """
     per_crash = rows_per_key(charges.select(CRASH_ID), "c")
     totals = pairs.join(per_crash, CRASH_ID).groupBy(STATE).agg(F.sum("c").alias("_cnt"))
     return top_keys(totals, STATE, n, "_cnt")
@@ -132,12 +140,16 @@ def speeding_makes_by_units(
     states: int = 25,
 ) -> DataFrame:
     """Top makes of units in a top colour whose crash has a speeding charge and a licensed
-    person from a top-offence state; each unit row once."""
-    kept_states = offence_states(persons, charges, states)
+    person from a top-offence state; each unit row once.
+
+    Persons are reduced to distinct (crash, state) pairs with a licensed flag
+    before either the state ranking or the licensed-person test uses them.
+    """
+    pairs = crash_states(persons)
+    kept_states = offence_states(pairs, charges, states)
     speeding = charges.filter(P.has_crash() & P.is_speeding()).select(CRASH_ID).distinct()
     licensed_in_state = (
-        persons.filter(P.has_crash() & P.is_licensed())
-        .select(CRASH_ID, STATE)
+        pairs.filter(F.col("licensed"))
         .join(F.broadcast(kept_states), STATE, "left_semi")
         .select(CRASH_ID)
         .distinct()
@@ -154,4 +166,3 @@ def speeding_makes_by_units(
         .agg(F.sum("u").alias("cnt"))
     )
     return top_k(counts, MAKE, top)
-
