@@ -95,3 +95,25 @@ def test_report_stops_before_writing_when_a_column_is_missing(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="units: VEH_HNR_FL"):
         run_report(spark, config)
     assert not os.path.exists(tmp_path / "results")
+
+
+def test_command_line_load_then_report(spark, tmp_path):
+    from roadstats.__main__ import main
+
+    paths = write_fixture(str(tmp_path / "in"))
+    load_config = tmp_path / "load.yaml"
+    load_config.write_text(
+        "input:\n  format: csv\n"
+        + "".join(f"  {name}: {path}\n" for name, path in paths.items())
+        + f"output:\n  tables: {tmp_path}/tables\n"
+    )
+    assert main(["load", "--config", str(load_config)]) == 0
+    report_config = tmp_path / "report.yaml"
+    report_config.write_text(
+        "input:\n  format: parquet\n"
+        + "".join(f"  {name}: {tmp_path}/tables/{name}\n" for name in paths)
+        + f"output:\n  analysis_results: {tmp_path}/results\n  summary_reports: {tmp_path}/summary\n"
+    )
+    assert main(["report", "--config", str(report_config), "--as-asked"]) == 0
+    summary_rows = spark.read.parquet(str(tmp_path / "summary" / "crash_questions_report")).collect()
+    assert {r["analysis"] for r in summary_rows} >= {"male_fatality_crashes", "speeding_makes_by_units"}
