@@ -152,6 +152,3 @@ def keep_top_values_null_slot(df: DataFrame, column: str, n: int) -> DataFrame:
     kept = top_values(df, column, n, drop_null=False)
     return df.join(F.broadcast(kept), column, "left_semi").select(*df.columns)
 
-
-def ranked_frame_columns(key: str) -> list[str]:
-    return ["rnk", key, "cnt"]

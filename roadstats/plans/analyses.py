@@ -1,4 +1,4 @@
-"""The ten crash analyses, answered the way the original batch job computes them.
+"""The ten crash analyses, answered the way the standard crash report computes them.
 
 Several of these differ from a literal reading of their question (they count
 person-vehicle pairs rather than crashes, keep placeholder values, or test one

@@ -3,7 +3,7 @@
 Each answer is written to its own folder under the configured results location
 (replacing earlier output), then one summary table is built from the stored
 answers and written to the summary location. Two variants exist: the answers
-as the original job computes them (:data:`AS_CODED`) and the questions read
+as the standard report computes them (:data:`AS_CODED`) and the questions read
 literally (:data:`AS_ASKED`).
 
 Summary rows are ``(analysis, rnk, item, detail, cnt)``: ``item`` is the ranked

@@ -263,7 +263,7 @@ def approx_alcohol_zips_by_crashes(spark: SparkSession, folder: str) -> DataFram
 
 
 def crash_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The as-coded batch report over ``folder``, stored under the session's output folder."""
+    """The standard batch report over ``folder``, stored under the session's output folder."""
     config = JobConfig.for_folder(folder, output_root(spark, "crash_analysis_report"))
     return report.run_report(spark, config, "crash_analysis_report")
 

@@ -1,4 +1,4 @@
-"""The as-coded report kept current while crash files keep arriving.
+"""The standard crash report kept current while crash files keep arriving.
 
 The four tables arrive as one tagged stream. Each micro-batch first appends
 its rows to four stored tables, in a folder per batch id that a replayed batch
