@@ -3,8 +3,8 @@
 Each answer is written to its own folder under the configured results location
 (replacing earlier output), then one summary table is built from the stored
 answers and written to the summary location. Two variants exist: the answers
-as the standard report computes them (:data:`AS_CODED`) and the questions read
-literally (:data:`AS_ASKED`).
+as the standard report computes them (:data:`STANDARD_ANSWERS`) and the questions read
+literally (:data:`LITERAL_ANSWERS`).
 
 Summary rows are ``(analysis, rnk, item, detail, cnt)``: ``item`` is the ranked
 value (make, state, ZIP, or the body style for the per-style ethnicity),
@@ -23,7 +23,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadstats.config import JobConfig
 from roadstats.plans import analyses as A
@@ -35,7 +34,7 @@ COUNT, RANKING, PER_STYLE = "count", "ranking", "per_style"
 
 Analysis = tuple[str, str, Callable[[CrashTables], DataFrame]]
 
-AS_CODED: tuple[Analysis, ...] = (
+STANDARD_ANSWERS: tuple[Analysis, ...] = (
     ("male_fatality_rows", COUNT, lambda t: A.male_fatality_rows(t.primary_person)),
     ("two_wheeler_units", COUNT, lambda t: A.two_wheeler_units(t.units)),
     ("fatal_no_airbag_makes", RANKING, lambda t: A.fatal_no_airbag_makes(t.primary_person, t.units)),
@@ -52,7 +51,7 @@ AS_CODED: tuple[Analysis, ...] = (
     ),
 )
 
-AS_ASKED: tuple[Analysis, ...] = (
+LITERAL_ANSWERS: tuple[Analysis, ...] = (
     ("male_fatality_crashes", COUNT, lambda t: Q.male_fatality_crashes(t.primary_person)),
     ("two_wheeler_units", COUNT, lambda t: A.two_wheeler_units(t.units)),
     ("fatal_no_airbag_makes_by_units", RANKING, lambda t: Q.fatal_no_airbag_makes_by_units(t.primary_person, t.units)),
@@ -69,18 +68,7 @@ AS_ASKED: tuple[Analysis, ...] = (
     ),
 )
 
-VARIANTS = {"crash_analysis_report": AS_CODED, "crash_questions_report": AS_ASKED}
-
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("analysis", T.StringType(), False),
-        T.StructField("rnk", T.LongType(), True),
-        T.StructField("item", T.StringType(), True),
-        T.StructField("detail", T.StringType(), True),
-        T.StructField("cnt", T.LongType(), True),
-    ]
-)
-
+VARIANTS = {"crash_analysis_report": STANDARD_ANSWERS, "crash_questions_report": LITERAL_ANSWERS}
 
 def summary_rows(name: str, kind: str, result: DataFrame) -> DataFrame:
     """One analysis result in the summary shape."""
@@ -104,7 +92,7 @@ def summary_rows(name: str, kind: str, result: DataFrame) -> DataFrame:
     return result.select(F.lit(name).alias("analysis"), *cols)
 
 
-def summary(tables: CrashTables, variant: tuple[Analysis, ...] = AS_CODED) -> DataFrame:
+def summary(tables: CrashTables, variant: tuple[Analysis, ...] = STANDARD_ANSWERS) -> DataFrame:
     """The summary of all ten answers as one lazy DataFrame, without storing anything."""
     parts = [summary_rows(name, kind, fn(tables)) for name, kind, fn in variant]
     out = parts[0]

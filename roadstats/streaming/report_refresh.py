@@ -15,7 +15,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadstats.plans.report import AS_CODED, summary
+from roadstats.plans.report import STANDARD_ANSWERS, summary
 from roadstats.sources.tables import EXTRACT_COLUMNS, TABLE_NAMES, CrashTables
 from roadstats.streaming.common import AVAILABLE_NOW, file_stream, rows_of, run, tagged_union
 
@@ -37,7 +37,7 @@ def refresh_writer(tables_root: str, summary_path: str, columns: Mapping[str, tu
         spark = batch.sparkSession
         for name in TABLE_NAMES:
             rows_of(batch, name, layout[name]).write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
-        answers = summary(stored_tables(spark, root, layout), AS_CODED)
+        answers = summary(stored_tables(spark, root, layout), STANDARD_ANSWERS)
         answers.coalesce(1).write.mode("overwrite").parquet(summary_path)
 
     return refresh

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadstats.plans import analyses as A
 from roadstats.plans import questions as Q
-from roadstats.plans.report import AS_ASKED, AS_CODED, COUNT, summary
+from roadstats.plans.report import LITERAL_ANSWERS, STANDARD_ANSWERS, COUNT, summary
 from roadstats.sources.tables import (
     EXTRACT_COLUMNS,
     TABLE_NAMES,
@@ -23,7 +23,7 @@ def empty_tables(spark):
     return CrashTables(*[spark.createDataFrame([], string_schema(EXTRACT_COLUMNS[n])) for n in TABLE_NAMES])
 
 
-@pytest.mark.parametrize("variant", [AS_CODED, AS_ASKED], ids=["as_coded", "as_asked"])
+@pytest.mark.parametrize("variant", [STANDARD_ANSWERS, LITERAL_ANSWERS], ids=["as_coded", "as_asked"])
 def test_empty_tables_give_zero_counts_and_no_ranks(spark, variant):
     tables = empty_tables(spark)
     for name, kind, fn in variant:

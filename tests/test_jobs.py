@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadstats.config import JobConfig
-from roadstats.plans.report import AS_ASKED, AS_CODED, run_report, summary
+from roadstats.plans.report import LITERAL_ANSWERS, STANDARD_ANSWERS, run_report, summary
 from roadstats.sources.csv_load import crash_csv_load
 from roadstats.sources.sink import result_sink_roundtrip
 from roadstats.sources.tables import EXTRACT_COLUMNS, MissingColumnsError, read_crash_tables, string_schema
@@ -70,9 +70,9 @@ def test_report_writes_ten_results_and_summary(spark, tmp_path, fmt):
     first = sorted(map(tuple, run_report(spark, config).collect()), key=str)
     second = sorted(map(tuple, run_report(spark, config).collect()), key=str)
     assert first == second
-    assert sorted(os.listdir(tmp_path / "results")) == sorted(name for name, _, _ in AS_CODED)
+    assert sorted(os.listdir(tmp_path / "results")) == sorted(name for name, _, _ in STANDARD_ANSWERS)
     tables = read_crash_tables(spark, paths, fmt="csv")
-    assert first == sorted(map(tuple, summary(tables, AS_CODED).collect()), key=str)
+    assert first == sorted(map(tuple, summary(tables, STANDARD_ANSWERS).collect()), key=str)
     speeding = [r for r in first if r[0] == "speeding_makes_weighted"]
     assert [(r[1], r[2], r[4]) for r in sorted(speeding, key=lambda r: r[1])] == EXPECTED["speeding_makes_weighted"]
 
@@ -81,7 +81,7 @@ def test_questions_report(spark, tmp_path):
     paths = write_fixture(str(tmp_path / "in"))
     config = JobConfig.load(config_file(tmp_path, paths, "parquet"))
     rows = run_report(spark, config, "crash_questions_report").collect()
-    assert {r["analysis"] for r in rows} == {name for name, _, _ in AS_ASKED}
+    assert {r["analysis"] for r in rows} == {name for name, _, _ in LITERAL_ANSWERS}
     counts = {r["analysis"]: r["cnt"] for r in rows if r["rnk"] is None and r["item"] is None}
     assert counts["male_fatality_crashes"] == 2
     assert counts["severe_insured_no_property_damage"] == 1

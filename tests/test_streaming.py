@@ -11,7 +11,7 @@ import pytest
 from roadstats.plans import analyses as A
 from roadstats.plans import crashes
 from roadstats.plans import questions as Q
-from roadstats.plans.report import AS_CODED, summary
+from roadstats.plans.report import STANDARD_ANSWERS, summary
 from roadstats.sources.tables import TABLE_NAMES, read_crash_tables
 from roadstats.streaming import answers, ingest, report_refresh, rollup_merge
 
@@ -139,4 +139,4 @@ def test_report_refresh_ends_equal_to_batch_report(spark, landing, tmp_path):
     report_refresh.crash_report_stream_refresh(spark, landing.dirs, *args, columns=HAND_COLUMNS)
     landing.land(1)
     got = report_refresh.crash_report_stream_refresh(spark, landing.dirs, *args, columns=HAND_COLUMNS)
-    assert rows(got) == rows(summary(batch_tables(spark, landing), AS_CODED))
+    assert rows(got) == rows(summary(batch_tables(spark, landing), STANDARD_ANSWERS))
