@@ -132,11 +132,12 @@ class CrashTables:
 # Reader options for the raw comma-separated extracts. Every field is read as
 # text; an unquoted empty field is NULL, everything else (including the texts
 # NA and NULL, spaces and case) is kept verbatim. Quotes are escaped by doubling.
+# A short line is padded with NULL and surplus fields are dropped, so no row is lost.
 CSV_READ_OPTIONS: dict[str, str] = {
     "header": "true",
     "inferSchema": "false",
     "enforceSchema": "false",
-    "mode": "FAILFAST",
+    "mode": "PERMISSIVE",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',

@@ -117,3 +117,12 @@ def test_command_line_load_then_report(spark, tmp_path):
     assert main(["report", "--config", str(report_config), "--as-asked"]) == 0
     summary_rows = spark.read.parquet(str(tmp_path / "summary" / "crash_questions_report")).collect()
     assert {r["analysis"] for r in summary_rows} >= {"male_fatality_crashes", "speeding_makes_by_units"}
+
+
+def test_short_and_long_lines_keep_their_rows(spark, tmp_path):
+    from roadstats.sources.tables import read_csv_extract
+
+    path = tmp_path / "charges.csv"
+    path.write_text("CRASH_ID,CHARGE\n1,SPEEDING\n2\n3,NO LICENSE,EXTRA\n")
+    rows = sorted(map(tuple, read_csv_extract(spark, str(path)).collect()))
+    assert rows == [("1", "SPEEDING"), ("2", None), ("3", "NO LICENSE")]
