@@ -117,6 +117,7 @@ def run_report(
 
     def store(entry: Analysis) -> str:
         name, _, fn = entry
+        spark.sparkContext.setJobDescription(f"{report}: {name}")
         return write_result(fn(tables), config.analysis_results, name, fmt)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -9,6 +9,8 @@ they use.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,23 @@ def load_extracts(spark: SparkSession, config: JobConfig) -> dict[str, DataFrame
     return tables
 
 
-def crash_csv_load(spark: SparkSession, config: JobConfig) -> DataFrame:
-    """Store each extract as Parquet in ``config.tables``; return (table_name, row_count) of what was stored."""
+def crash_csv_load(spark: SparkSession, config: JobConfig, parallelism: int = 4) -> DataFrame:
+    """Store each extract as Parquet in ``config.tables``; return (table_name, row_count) of what was stored.
+
+    The four tables are written by concurrent Spark jobs; the counts are read
+    from the stored files.
+    """
     tables = load_extracts(spark, config)
+
+    def store(item: tuple[str, DataFrame]) -> str:
+        name, df = item
+        spark.sparkContext.setJobDescription(f"crash_csv_load: {name}")
+        return write_result(df, config.tables, name, "parquet")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(store, tables.items()))
     counts = []
-    for name, df in tables.items():
-        write_result(df, config.tables, name, "parquet")
+    for name in tables:
         stored = spark.read.parquet(f"{config.tables.rstrip('/')}/{name}")
         counts.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
