@@ -7,6 +7,8 @@ import io
 import pytest
 
 from roadstats import runs
+from roadstats.plans.report import LITERAL_ANSWERS, STANDARD_ANSWERS
+from roadstats.sources.tables import read_crash_folder
 
 BATCH = [
     "male_fatality_rows", "two_wheeler_units", "fatal_no_airbag_makes", "licensed_hit_and_run_pairs",
@@ -61,3 +63,24 @@ def test_pair_counts_read_only_needed_columns(spark, sf001):
 def test_top_k_is_cut_before_ranking(spark, sf001):
     text = plan_text(runs.alcohol_zips_by_persons(spark, sf001))
     assert "TakeOrderedAndProject" in text
+
+
+ANALYSES = {name: fn for name, _, fn in STANDARD_ANSWERS + LITERAL_ANSWERS}
+
+
+@pytest.fixture(scope="module")
+def tables(spark, sf001):
+    return read_crash_folder(spark, sf001)
+
+
+@pytest.mark.parametrize("name", sorted(ANALYSES))
+def test_building_an_analysis_runs_no_job(spark, tables, name):
+    """Reading tables may start footer jobs; building an analysis on them must not."""
+    group = f"build-{name}"
+    spark.sparkContext.setJobGroup(group, f"building {name}")
+    try:
+        ANALYSES[name](tables)
+        started = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert list(started) == [], name
