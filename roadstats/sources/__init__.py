@@ -1,0 +1 @@
+"""Loading the crash extracts, checking their columns, and storing results."""
