@@ -10,6 +10,7 @@ Input and output locations come only from the configuration file.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from roadstats.config import JobConfig
@@ -25,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-asked", action="store_true", help="answer the questions as worded")
     parser.add_argument("--parallelism", type=int, default=4, help="analyses submitted at once")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
 
     config = JobConfig.load(args.config)
     spark = get_session(f"roadstats-{args.job}")

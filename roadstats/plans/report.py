@@ -18,6 +18,7 @@ the columnar tables, and nothing is cached.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -30,6 +31,8 @@ from roadstats.plans import questions as Q
 from roadstats.sources.sink import read_result, write_result
 from roadstats.sources.tables import CrashTables, read_crash_tables
 
+log = logging.getLogger(__name__)
+
 COUNT, RANKING, PER_STYLE = "count", "ranking", "per_style"
 
 Analysis = tuple[str, str, Callable[[CrashTables], DataFrame]]
@@ -118,7 +121,9 @@ def run_report(
     def store(entry: Analysis) -> str:
         name, _, fn = entry
         spark.sparkContext.setJobDescription(f"{report}: {name}")
-        return write_result(fn(tables), config.analysis_results, name, fmt)
+        path = write_result(fn(tables), config.analysis_results, name, fmt)
+        log.info("%s: stored %s at %s", report, name, path)
+        return path
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(store, variant))
@@ -130,7 +135,8 @@ def run_report(
     combined = parts[0]
     for part in parts[1:]:
         combined = combined.unionByName(part)
-    write_result(combined.coalesce(1), config.summary_reports, report, fmt)
+    summary_path = write_result(combined.coalesce(1), config.summary_reports, report, fmt)
+    log.info("%s: stored the summary at %s", report, summary_path)
     stored_summary = read_result(spark, config.summary_reports, report, fmt)
     return stored_summary.select(
         "analysis",

@@ -4,6 +4,10 @@ On a cluster the submitter owns the master, memory and checkpoint folder; this
 module only fills in SQL settings the jobs rely on when the submitter left them
 unset: adaptive execution (runtime coalescing of small shuffles and splitting
 of skewed join partitions), ANSI SQL semantics and a UTC session time zone.
+
+Shuffles start wide (``initialPartitionNum``) and adaptive execution merges
+their output into partitions of about the advisory size, so one setting serves
+a few gigabytes and many terabytes alike.
 """
 
 from __future__ import annotations
@@ -14,13 +18,22 @@ SQL_DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
 def get_session(app_name: str = "roadstats", extra: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session, keeping every setting the submitter configured."""
+    """Get the active session as it is, or create one with the defaults above.
+
+    A new session keeps every setting the submitter configured and takes the
+    defaults only for settings left unset.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     spark = SparkSession.builder.appName(app_name).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in {**SQL_DEFAULTS, **(extra or {})}.items():
