@@ -7,7 +7,9 @@ totals. Those rows are upserted by crash id into the stored table: the new
 version is the previous version without the changed crashes, plus the changed
 rows. Versions are folders named by batch id, recorded in a small log table
 once complete, so replaying a batch after a failure rebuilds the same version
-from the same base and nothing is counted twice.
+from the same base and nothing is counted twice. Versions this job wrote and
+that are older than the base of the latest one are removed as it goes; folders
+it did not write in the same run are never touched.
 """
 
 from __future__ import annotations
@@ -60,6 +62,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: list[int] = []
 
     def _log(self) -> DataFrame | None:
         try:
@@ -92,15 +95,27 @@ class VersionedTable:
         self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(
             f"{self.root}/_versions"
         )
+        if version not in self.written:
+            self.written.append(version)
+
+    def drop_written_before(self, version: int) -> None:
+        """Delete versions this instance wrote that are older than ``version``."""
+        for old in [v for v in self.written if v < version]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(old))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.written.remove(old)
 
 
 def upsert_writer(table: VersionedTable):
     """foreachBatch function upserting changed crash totals by crash id."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        base = table.read(table.latest_before(batch_id))
+        base_version = table.latest_before(batch_id)
+        base = table.read(base_version)
         updated = base.join(changed.select(CRASH_ID), CRASH_ID, "left_anti").unionByName(changed)
         table.commit(updated, batch_id)
+        if base_version is not None:
+            table.drop_written_before(base_version)
 
     return upsert
 

@@ -140,3 +140,16 @@ def test_report_refresh_ends_equal_to_batch_report(spark, landing, tmp_path):
     landing.land(1)
     got = report_refresh.crash_report_stream_refresh(spark, landing.dirs, *args, columns=HAND_COLUMNS)
     assert rows(got) == rows(summary(batch_tables(spark, landing), STANDARD_ANSWERS))
+
+
+def test_merge_removes_only_versions_it_wrote(spark, tmp_path):
+    root = tmp_path / "store"
+    earlier = rollup_merge.VersionedTable(spark, str(root))
+    earlier.commit(spark.createDataFrame([("1", 1, 0, 0, 0, 0)], rollup_merge.ROLLUP_SCHEMA), 0)
+    table = rollup_merge.VersionedTable(spark, str(root))
+    write = rollup_merge.upsert_writer(table)
+    for batch in (1, 2, 3):
+        write(spark.createDataFrame([("2", batch, 0, 0, 0, 0)], rollup_merge.ROLLUP_SCHEMA), batch)
+    kept = sorted(p.name for p in root.iterdir() if p.name.startswith("version="))
+    assert kept == ["version=0", "version=2", "version=3"]
+    assert rows(table.current()) == [("1", 1, 0, 0, 0, 0), ("2", 3, 0, 0, 0, 0)]
