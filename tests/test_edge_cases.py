@@ -1,4 +1,7 @@
-"""Edge cases: empty input, missing columns, few makes, NULL ids, repeated and reordered rows."""
+"""Edge cases: empty input, missing columns, few makes, NULL ids, repeated and reordered rows.
+
+Rows built inline here are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F
