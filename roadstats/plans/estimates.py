@@ -19,17 +19,23 @@ RELATIVE_SD = 0.01
 
 
 def approx_distinct_crashes(tables: CrashTables, rsd: float = RELATIVE_SD) -> DataFrame:
-    """Estimated distinct non-NULL crash ids per table."""
-    parts = [
-        df.agg(F.approx_count_distinct("CRASH_ID", rsd).cast("double").alias("est_crashes")).select(
-            F.lit(name).alias("table_name"), "est_crashes"
-        )
-        for name, df in tables.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Estimated distinct non-NULL crash ids per table (0 for an empty table).
+
+    The four id columns are tagged with their table and estimated in one grouped
+    aggregation, so only one sketch is kept per (task, table).
+    """
+    spark = tables.primary_person.sparkSession
+    ids = None
+    for name, df in tables.items():
+        part = df.select(F.lit(name).alias("table_name"), "CRASH_ID")
+        ids = part if ids is None else ids.unionByName(part)
+    estimates = ids.groupBy("table_name").agg(
+        F.approx_count_distinct("CRASH_ID", rsd).cast("double").alias("est_crashes")
+    )
+    names = spark.createDataFrame([(name,) for name, _ in tables.items()], "table_name string")
+    return names.join(F.broadcast(estimates), "table_name", "left").select(
+        "table_name", F.coalesce(F.col("est_crashes"), F.lit(0.0)).alias("est_crashes")
+    )
 
 
 def approx_alcohol_zips_by_crashes(persons: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:

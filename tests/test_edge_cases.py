@@ -154,3 +154,10 @@ def test_null_takes_a_state_slot_but_matches_nothing(spark):
     persons = spark.createDataFrame(rows, string_schema(cols))
     kept = [r["DRVR_LIC_STATE_ID"] for r in keep_top_values_null_slot(persons, "DRVR_LIC_STATE_ID", 2).collect()]
     assert kept == ["A", "A"]
+
+
+def test_estimates_on_empty_tables(spark):
+    from roadstats.plans.estimates import approx_distinct_crashes
+
+    rows = {r["table_name"]: r["est_crashes"] for r in approx_distinct_crashes(empty_tables(spark)).collect()}
+    assert rows == {name: 0.0 for name in TABLE_NAMES}
