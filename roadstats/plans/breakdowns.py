@@ -52,3 +52,30 @@ def restraint_use_by_severity(persons: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("persons") / F.sum("persons").over(per_severity))
 
 
+
+
+def units_by_model_decade_and_damage(units: DataFrame) -> DataFrame:
+    """Unit rows per model-year decade and first damage-scale label.
+
+    The decade is the model year rounded down to ten when ``VEH_MOD_YEAR`` is
+    integer text; 'NA', other text and NULL form the NULL decade. NULL damage
+    labels form a group of their own.
+    """
+    if "VEH_MOD_YEAR" not in units.columns:
+        raise MissingColumnsError({"units": ["VEH_MOD_YEAR"]})
+    decade = (F.floor(integer_text("VEH_MOD_YEAR") / 10) * 10).cast("bigint").alias("model_decade")
+    return units.groupBy(decade, F.col("VEH_DMAG_SCL_1_ID")).agg(F.count(F.lit(1)).cast("bigint").alias("units"))
+
+
+def citations_per_charge(charges: DataFrame) -> DataFrame:
+    """Per charge text, exactly as written: charge rows, rows with a citation number, and their share."""
+    if "CITATION_NBR" not in charges.columns:
+        raise MissingColumnsError({"charges": ["CITATION_NBR"]})
+    return (
+        charges.groupBy("CHARGE")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("charges"),
+            F.count("CITATION_NBR").cast("bigint").alias("cited"),
+        )
+        .withColumn("cited_share", F.col("cited") / F.col("charges"))
+    )

@@ -293,3 +293,11 @@ def hit_and_run_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
 
 def restraint_use_by_severity(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.restraint_use_by_severity(*_read(spark, folder, "primary_person"))
+
+
+def units_by_model_decade_and_damage(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.units_by_model_decade_and_damage(*_read(spark, folder, "units"))
+
+
+def citations_per_charge(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.citations_per_charge(*_read(spark, folder, "charges"))
