@@ -30,13 +30,32 @@ WIDE_COUNT = "decimal(38,0)"
 HOT_KEY_ROWS = 1_000_000
 # At most this many hot keys are split; further ones go through the plain join.
 MAX_HOT_KEYS = 1000
-SALTS = 64
+# Left rows per salt of a hot key, and the most salts one key may take.
+ROWS_PER_SALT = 1_000_000
+MAX_SALTS = 10_000
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, limit: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys with at least ``min_rows`` rows, the ``limit`` largest; at most ``limit`` rows."""
+def hot_keys(
+    df: DataFrame,
+    key: str,
+    min_rows: int,
+    limit: int = MAX_HOT_KEYS,
+    rows_per_salt: int = ROWS_PER_SALT,
+    max_salts: int = MAX_SALTS,
+) -> DataFrame:
+    """The ``limit`` largest keys with at least ``min_rows`` rows, each with its salt count.
+
+    At most ``limit`` rows: ``key`` and ``_salts``, the number of buckets that
+    key's rows are spread over (about ``rows_per_salt`` rows each).
+    """
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.filter(F.col("_rows") >= min_rows).orderBy(F.col("_rows").desc(), F.col(key)).limit(limit).select(key)
+    salts = F.least(F.lit(max_salts), F.greatest(F.lit(2), F.ceil(F.col("_rows") / F.lit(rows_per_salt))))
+    return (
+        counts.filter(F.col("_rows") >= min_rows)
+        .orderBy(F.col("_rows").desc(), F.col(key))
+        .limit(limit)
+        .select(key, salts.cast("bigint").alias("_salts"))
+    )
 
 
 def join_on_key(
@@ -45,28 +64,28 @@ def join_on_key(
     key: str = CRASH_ID,
     hot_rows: int = HOT_KEY_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
-    salts: int = SALTS,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Inner equi-join keeping one copy of ``key``: key, left columns, right columns.
 
     NULL keys never match. Keys holding at least ``hot_rows`` left rows (the
     ``max_hot_keys`` largest of them, a list small enough to broadcast) are
-    joined apart: their left rows are spread over ``salts`` buckets by a hash of
-    the whole row and their right rows copied to every bucket, so one key's
-    pairs are produced by many tasks. All other keys, including hot keys past
-    the list, take the plain shuffle join, where adaptive execution still
-    splits oversized partitions.
+    joined apart: each one's left rows are spread by a hash of the whole row
+    over as many salt buckets as ``rows_per_salt`` asks for, and its right rows
+    are copied to every bucket, so one key's pairs are produced by many tasks.
+    All other keys, including hot keys past the list, take the plain shuffle
+    join, where adaptive execution still splits oversized partitions.
     """
-    hot = F.broadcast(hot_keys(left, key, hot_rows, max_hot_keys))
+    hot = F.broadcast(hot_keys(left, key, hot_rows, max_hot_keys, rows_per_salt))
     columns = [key] + [c for c in left.columns if c != key] + [c for c in right.columns if c != key]
     cold = left.join(hot, key, "left_anti").join(right.join(hot, key, "left_anti"), key, "inner")
-    salted_left = left.join(hot, key, "left_semi").withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
+    salted_left = left.join(hot, key, "inner").withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_salts"))
     )
-    copied_right = right.join(hot, key, "left_semi").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
+    copied_right = right.join(hot, key, "inner").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))
     )
-    hot_pairs = salted_left.join(copied_right, [key, "_salt"], "inner").drop("_salt")
+    hot_pairs = salted_left.drop("_salts").join(copied_right.drop("_salts"), [key, "_salt"], "inner").drop("_salt")
     return cold.select(*columns).unionByName(hot_pairs.select(*columns))
 
 

@@ -10,7 +10,7 @@ def test_hot_keys_are_split_without_changing_the_result(spark):
     right_rows = [("H", "u1"), ("H", "u2"), ("A", "u3"), ("C", "u4"), (None, "u5"), ("H", "u1")]
     left = spark.createDataFrame(left_rows, "CRASH_ID string, who string")
     right = spark.createDataFrame(right_rows, "CRASH_ID string, what string")
-    split = join_on_key(left, right, hot_rows=50, salts=4)
+    split = join_on_key(left, right, hot_rows=50, rows_per_salt=40)
     plain = left.join(right, "CRASH_ID")
     assert split.columns == ["CRASH_ID", "who", "what"]
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
