@@ -13,8 +13,14 @@ A YAML (or JSON) file such as::
       summary_reports: output/summary_reports/
       tables: output/tables/      # columnar copies written by the load job
       format: parquet             # format of stored results: parquet or csv
-
-Paths may be anything Spark can read and write (HDFS, S3, local).
+    stream:                       # only for the streaming jobs
+      checkpoints: output/checkpoints/
+      trigger: available_now      # or an interval such as "5 minutes"
+
+For the streaming jobs the input paths are the folders extract files land in.
+Set ``input.multiline: true`` when quoted fields contain line breaks (such
+files cannot be split between tasks). Paths may be anything Spark can read and
+write (HDFS, S3, local).
 """
 
 from __future__ import annotations
@@ -40,6 +46,9 @@ class JobConfig:
     summary_reports: str = "output/summary_reports"
     tables: str = "output/tables"
     result_format: str = "parquet"
+    multiline: bool = False
+    checkpoints: str = "output/checkpoints"
+    trigger: str = "available_now"
     extra: dict = field(default_factory=dict)
 
     def __post_init__(self):
@@ -53,7 +62,9 @@ class JobConfig:
     def from_dict(cls, raw: dict) -> JobConfig:
         inp = dict(raw.get("input", {}))
         out = dict(raw.get("output", {}))
+        stream = dict(raw.get("stream", {}))
         fmt = inp.pop("format", "csv")
+        multiline = bool(inp.pop("multiline", False))
         inputs = {name: inp[f"{name}_path"] if f"{name}_path" in inp else inp.get(name) for name in TABLE_NAMES}
         inputs = {k: v for k, v in inputs.items() if v}
         return cls(
@@ -63,9 +74,18 @@ class JobConfig:
             summary_reports=out.get("summary_reports", cls.summary_reports),
             tables=out.get("tables", cls.tables),
             result_format=out.get("format", cls.result_format),
-            extra={k: v for k, v in raw.items() if k not in ("input", "output")},
+            multiline=multiline,
+            checkpoints=stream.get("checkpoints", cls.checkpoints),
+            trigger=str(stream.get("trigger", cls.trigger)),
+            extra={k: v for k, v in raw.items() if k not in ("input", "output", "stream")},
         )
 
+    def stream_trigger(self) -> dict:
+        """The streaming trigger: run what has landed and stop, or run at an interval."""
+        if self.trigger.replace("-", "_").lower() in ("available_now", "availablenow", "once"):
+            return {"availableNow": True}
+        return {"processingTime": self.trigger}
+
     @classmethod
     def load(cls, path: str) -> JobConfig:
         """Read a YAML or JSON configuration file."""

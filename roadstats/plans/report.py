@@ -115,7 +115,7 @@ def run_report(
     Fails before writing anything when a required column is missing.
     """
     variant = VARIANTS[report]
-    tables = read_crash_tables(spark, config.inputs, config.input_format)
+    tables = read_crash_tables(spark, config.inputs, config.input_format, multiline=config.multiline)
     fmt = config.result_format
 
     def store(entry: Analysis) -> str:

@@ -21,7 +21,9 @@ from roadstats.sources.tables import TABLE_NAMES, check_required_columns, read_t
 
 def load_extracts(spark: SparkSession, config: JobConfig) -> dict[str, DataFrame]:
     """Read the configured extracts and fail, naming table and column, if any required column is missing."""
-    tables = {name: read_table(spark, config.inputs[name], config.input_format) for name in TABLE_NAMES}
+    tables = {
+        name: read_table(spark, config.inputs[name], config.input_format, config.multiline) for name in TABLE_NAMES
+    }
     check_required_columns(tables)
     return tables
 

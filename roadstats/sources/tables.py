@@ -155,10 +155,10 @@ def read_csv_extract(spark: SparkSession, path: str, multiline: bool = False) ->
     return reader.csv(path)
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """Read one crash table stored as ``parquet`` or as a header ``csv`` extract."""
     if fmt == "csv":
-        return read_csv_extract(spark, path)
+        return read_csv_extract(spark, path, multiline)
     return spark.read.format(fmt).load(path)
 
 
@@ -167,9 +167,10 @@ def read_crash_tables(
     paths: Mapping[str, str],
     fmt: str = "parquet",
     validate: bool = True,
+    multiline: bool = False,
 ) -> CrashTables:
     """Read the four tables from ``paths`` (table name -> path) and check their columns."""
-    tables = {name: read_table(spark, paths[name], fmt) for name in TABLE_NAMES if name in paths}
+    tables = {name: read_table(spark, paths[name], fmt, multiline) for name in TABLE_NAMES if name in paths}
     return CrashTables.from_mapping(tables, validate=validate)
 
 

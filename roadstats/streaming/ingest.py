@@ -67,8 +67,10 @@ def crash_stream_ingest(
     checkpoints: str,
     fmt: str = "csv",
     columns: Mapping[str, tuple[str, ...]] | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
-    """Take in every file landed so far, then return the stored tables' row counts."""
-    for query in start_ingest(spark, landing, stored, checkpoints, fmt, columns=columns):
+    """Take in every file landed so far (or keep running with an interval trigger),
+    then return the stored tables' row counts."""
+    for query in start_ingest(spark, landing, stored, checkpoints, fmt, trigger, columns):
         run(query)
     return stored_row_counts(spark, stored)

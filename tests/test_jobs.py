@@ -126,3 +126,38 @@ def test_short_and_long_lines_keep_their_rows(spark, tmp_path):
     path.write_text("CRASH_ID,CHARGE\n1,SPEEDING\n2\n3,NO LICENSE,EXTRA\n")
     rows = sorted(map(tuple, read_csv_extract(spark, str(path)).collect()))
     assert rows == [("1", "SPEEDING"), ("2", None), ("3", "NO LICENSE")]
+
+
+def full_layout(name: str) -> str:
+    """The hand-made extract with the unused trailing columns added, left empty."""
+    header, *rows = CSV_TEXT[name].strip().splitlines()
+    extra = [c for c in EXTRACT_COLUMNS[name] if c not in header.split(",")]
+    pad = "," * len(extra)
+    return "\n".join([",".join([header, *extra]) if extra else header, *[r + pad for r in rows]]) + "\n"
+
+
+def test_command_line_streaming_jobs(spark, tmp_path):
+    from roadstats.__main__ import main
+
+    landing = {name: tmp_path / "landing" / name for name in CSV_TEXT}
+    for name, folder in landing.items():
+        folder.mkdir(parents=True)
+        (folder / "first.csv").write_text(full_layout(name))
+    config = tmp_path / "stream.yaml"
+    config.write_text(
+        "input:\n  format: csv\n"
+        + "".join(f"  {name}: {folder}\n" for name, folder in landing.items())
+        + f"output:\n  tables: {tmp_path}/tables\n  analysis_results: {tmp_path}/results\n"
+        + f"  summary_reports: {tmp_path}/summary\n"
+        + f"stream:\n  checkpoints: {tmp_path}/ck\n  trigger: available_now\n"
+    )
+    for job in ("ingest", "rollup", "refresh"):
+        assert main([job, "--config", str(config)]) == 0
+    stored = spark.read.parquet(str(tmp_path / "tables" / "units"))
+    assert stored.count() == len(CSV_TEXT["units"].strip().splitlines()) - 1
+    assert stored.filter("VEH_MOD_YEAR IS NULL").count() == stored.count()
+    rollup = spark.read.parquet(str(tmp_path / "results" / "crash_rollup" / "version=0"))
+    assert rollup.count() == 7
+    summary_rows = spark.read.parquet(str(tmp_path / "summary" / "crash_analysis_report")).collect()
+    weighted = sorted((r["rnk"], r["item"], r["cnt"]) for r in summary_rows if r["analysis"] == "speeding_makes_weighted")
+    assert weighted == EXPECTED["speeding_makes_weighted"]
