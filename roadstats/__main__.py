@@ -44,7 +44,13 @@ def main(argv: list[str] | None = None) -> int:
         run_report(spark, config, name, args.parallelism).show(100, truncate=False)
     elif args.job == "ingest":
         ingest.crash_stream_ingest(
-            spark, config.inputs, tables, f"{checkpoints}/ingest", config.input_format, trigger=trigger
+            spark,
+            config.inputs,
+            tables,
+            f"{checkpoints}/ingest",
+            config.input_format,
+            trigger=trigger,
+            max_files_per_trigger=config.max_files_per_trigger,
         ).show(truncate=False)
     elif args.job == "refresh":
         report_refresh.crash_report_stream_refresh(
@@ -55,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
             f"{checkpoints}/report_refresh",
             config.input_format,
             trigger,
+            max_files_per_trigger=config.max_files_per_trigger,
         ).show(100, truncate=False)
     else:
         rollup_merge.crash_rollup_stream_merge(
@@ -64,6 +71,7 @@ def main(argv: list[str] | None = None) -> int:
             f"{checkpoints}/crash_rollup",
             config.input_format,
             trigger,
+            max_files_per_trigger=config.max_files_per_trigger,
         ).show(20, truncate=False)
     return 0
 

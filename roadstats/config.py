@@ -16,6 +16,7 @@ A YAML (or JSON) file such as::
     stream:                       # only for the streaming jobs
       checkpoints: output/checkpoints/
       trigger: available_now      # or an interval such as "5 minutes"
+      max_files_per_trigger: 100  # optional bound on files per micro-batch
 
 For the streaming jobs the input paths are the folders extract files land in.
 Set ``input.multiline: true`` when quoted fields contain line breaks (such
@@ -49,6 +50,7 @@ class JobConfig:
     multiline: bool = False
     checkpoints: str = "output/checkpoints"
     trigger: str = "available_now"
+    max_files_per_trigger: int | None = None
     extra: dict = field(default_factory=dict)
 
     def __post_init__(self):
@@ -77,6 +79,7 @@ class JobConfig:
             multiline=multiline,
             checkpoints=stream.get("checkpoints", cls.checkpoints),
             trigger=str(stream.get("trigger", cls.trigger)),
+            max_files_per_trigger=stream.get("max_files_per_trigger"),
             extra={k: v for k, v in raw.items() if k not in ("input", "output", "stream")},
         )
 

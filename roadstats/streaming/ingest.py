@@ -26,15 +26,17 @@ def start_ingest(
     fmt: str = "csv",
     trigger: dict | None = None,
     columns: Mapping[str, tuple[str, ...]] | None = None,
+    max_files_per_trigger: int | None = None,
 ):
     """Start one append query per table; returns the started queries.
 
     ``columns`` gives each table's header in file order when the extracts do
-    not carry the full standard layout.
+    not carry the full standard layout; ``max_files_per_trigger`` bounds the
+    files taken into one micro-batch (a backlog is then worked off in several).
     """
     queries = []
     for name in TABLE_NAMES:
-        stream = file_stream(spark, name, landing[name], fmt, (columns or {}).get(name))
+        stream = file_stream(spark, name, landing[name], fmt, (columns or {}).get(name), max_files_per_trigger)
         queries.append(
             stream.writeStream.queryName(f"ingest_{name}")
             .format("parquet")
@@ -68,9 +70,10 @@ def crash_stream_ingest(
     fmt: str = "csv",
     columns: Mapping[str, tuple[str, ...]] | None = None,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Take in every file landed so far (or keep running with an interval trigger),
     then return the stored tables' row counts."""
-    for query in start_ingest(spark, landing, stored, checkpoints, fmt, trigger, columns):
+    for query in start_ingest(spark, landing, stored, checkpoints, fmt, trigger, columns, max_files_per_trigger):
         run(query)
     return stored_row_counts(spark, stored)

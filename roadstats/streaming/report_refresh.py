@@ -52,10 +52,17 @@ def crash_report_stream_refresh(
     fmt: str = "csv",
     trigger: dict | None = None,
     columns: Mapping[str, tuple[str, ...]] | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process the files landed so far; return the stored summary."""
+    """Process the files landed so far; return the stored summary.
+
+    ``max_files_per_trigger`` bounds the files of each table taken into one
+    micro-batch.
+    """
     layout = {**EXTRACT_COLUMNS, **(columns or {})}
-    stream = tagged_union({name: file_stream(spark, name, landing[name], fmt, layout[name]) for name in TABLE_NAMES})
+    stream = tagged_union(
+        {name: file_stream(spark, name, landing[name], fmt, layout[name], max_files_per_trigger) for name in TABLE_NAMES}
+    )
     query = (
         stream.writeStream.queryName("crash_report_refresh")
         .outputMode("append")

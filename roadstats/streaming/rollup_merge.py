@@ -128,10 +128,18 @@ def crash_rollup_stream_merge(
     fmt: str = "csv",
     trigger: dict | None = None,
     columns: Mapping[str, tuple[str, ...]] | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process the files landed so far; return the current stored per-crash table."""
+    """Process the files landed so far; return the current stored per-crash table.
+
+    ``max_files_per_trigger`` bounds the files of each table taken into one
+    micro-batch.
+    """
     columns = columns or {}
-    streams = {name: file_stream(spark, name, landing[name], fmt, columns.get(name)) for name in TABLE_NAMES}
+    streams = {
+        name: file_stream(spark, name, landing[name], fmt, columns.get(name), max_files_per_trigger)
+        for name in TABLE_NAMES
+    }
     table = VersionedTable(spark, store)
     query = (
         crash_totals_stream(streams)

@@ -142,22 +142,28 @@ def test_command_line_streaming_jobs(spark, tmp_path):
     landing = {name: tmp_path / "landing" / name for name in CSV_TEXT}
     for name, folder in landing.items():
         folder.mkdir(parents=True)
-        (folder / "first.csv").write_text(full_layout(name))
+        header, *rows = full_layout(name).strip().splitlines()
+        half = len(rows) // 2
+        (folder / "first.csv").write_text("\n".join([header, *rows[:half]]) + "\n")
+        (folder / "second.csv").write_text("\n".join([header, *rows[half:]]) + "\n")
     config = tmp_path / "stream.yaml"
     config.write_text(
         "input:\n  format: csv\n"
         + "".join(f"  {name}: {folder}\n" for name, folder in landing.items())
         + f"output:\n  tables: {tmp_path}/tables\n  analysis_results: {tmp_path}/results\n"
         + f"  summary_reports: {tmp_path}/summary\n"
-        + f"stream:\n  checkpoints: {tmp_path}/ck\n  trigger: available_now\n"
+        + f"stream:\n  checkpoints: {tmp_path}/ck\n  trigger: available_now\n  max_files_per_trigger: 1\n"
     )
     for job in ("ingest", "rollup", "refresh"):
         assert main([job, "--config", str(config)]) == 0
     stored = spark.read.parquet(str(tmp_path / "tables" / "units"))
     assert stored.count() == len(CSV_TEXT["units"].strip().splitlines()) - 1
     assert stored.filter("VEH_MOD_YEAR IS NULL").count() == stored.count()
-    rollup = spark.read.parquet(str(tmp_path / "results" / "crash_rollup" / "version=0"))
+    from roadstats.streaming.rollup_merge import VersionedTable
+
+    rollup = VersionedTable(spark, str(tmp_path / "results" / "crash_rollup")).current()
     assert rollup.count() == 7
+    assert sorted(rollup.columns) == sorted(["CRASH_ID", "persons", "units", "charges", "damages", "deaths"])
     summary_rows = spark.read.parquet(str(tmp_path / "summary" / "crash_analysis_report")).collect()
     weighted = sorted((r["rnk"], r["item"], r["cnt"]) for r in summary_rows if r["analysis"] == "speeding_makes_weighted")
     assert weighted == EXPECTED["speeding_makes_weighted"]
