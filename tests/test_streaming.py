@@ -153,3 +153,67 @@ def test_merge_removes_only_versions_it_wrote(spark, tmp_path):
     kept = sorted(p.name for p in root.iterdir() if p.name.startswith("version="))
     assert kept == ["version=0", "version=2", "version=3"]
     assert rows(table.current()) == [("1", 1, 0, 0, 0, 0), ("2", 3, 0, 0, 0, 0)]
+
+
+def test_merge_survives_a_failure_after_writing(spark, landing, tmp_path):
+    from roadstats.streaming.common import file_stream
+
+    store, ck = str(tmp_path / "store"), str(tmp_path / "ck")
+    landing.land(0)
+    rollup_merge.crash_rollup_stream_merge(spark, landing.dirs, store, ck, columns=HAND_COLUMNS)
+    landing.land(1)
+
+    table = rollup_merge.VersionedTable(spark, store)
+    upsert = rollup_merge.upsert_writer(table)
+
+    def fails_after_writing(changed, batch_id):
+        upsert(changed, batch_id)
+        # Made up for the test: the job dies after storing the batch but before committing it.
+        raise RuntimeError("stopped after the write")
+
+    streams = {n: file_stream(spark, n, landing.dirs[n], "csv", HAND_COLUMNS[n]) for n in TABLE_NAMES}
+    query = (
+        rollup_merge.crash_totals_stream(streams)
+        .writeStream.outputMode("update")
+        .foreachBatch(fails_after_writing)
+        .option("checkpointLocation", ck)
+        .trigger(availableNow=True)
+        .start()
+    )
+    with pytest.raises(Exception):
+        query.awaitTermination()
+
+    got = rollup_merge.crash_rollup_stream_merge(spark, landing.dirs, store, ck, columns=HAND_COLUMNS)
+    assert rows(got) == rows(crashes.crash_rollup(batch_tables(spark, landing)))
+
+
+def test_report_refresh_survives_a_failure_after_appending(spark, landing, tmp_path):
+    from roadstats.streaming.common import file_stream, tagged_union
+
+    tables_root, summary_path, ck = str(tmp_path / "tables"), str(tmp_path / "summary"), str(tmp_path / "ck")
+    landing.land(0)
+    report_refresh.crash_report_stream_refresh(spark, landing.dirs, tables_root, summary_path, ck, columns=HAND_COLUMNS)
+    landing.land(1)
+    refresh = report_refresh.refresh_writer(tables_root, summary_path, HAND_COLUMNS)
+
+    def fails_after_appending(batch, batch_id):
+        refresh(batch, batch_id)
+        # Made up for the test: the job dies after storing the batch but before committing it.
+        raise RuntimeError("stopped after the write")
+
+    stream = tagged_union({n: file_stream(spark, n, landing.dirs[n], "csv", HAND_COLUMNS[n]) for n in TABLE_NAMES})
+    query = (
+        stream.writeStream.foreachBatch(fails_after_appending)
+        .option("checkpointLocation", ck)
+        .trigger(availableNow=True)
+        .start()
+    )
+    with pytest.raises(Exception):
+        query.awaitTermination()
+
+    got = report_refresh.crash_report_stream_refresh(
+        spark, landing.dirs, tables_root, summary_path, ck, columns=HAND_COLUMNS
+    )
+    assert rows(got) == rows(summary(batch_tables(spark, landing), STANDARD_ANSWERS))
+    stored_units = spark.read.parquet(f"{tables_root}/units").count()
+    assert stored_units == len(CSV_TEXT["units"].strip().splitlines())
