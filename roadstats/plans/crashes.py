@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadstats.functions import predicates as P
 from roadstats.functions.predicates import integer_text
+from roadstats.operators.aggregates import union_all
 from roadstats.sources.tables import CrashTables
 
 CRASH_ID = "CRASH_ID"
@@ -42,10 +43,7 @@ def _table_counts(tables: CrashTables, with_deaths: bool) -> DataFrame:
             deaths = integer_text("DEATH_CNT") if name == "primary_person" else F.lit(None).cast("bigint")
             cols.append(deaths.alias("deaths"))
         parts.append(df.select(*cols))
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows.filter(F.col(CRASH_ID).isNotNull())
+    return union_all(parts).filter(F.col(CRASH_ID).isNotNull())
 
 
 def crash_rollup(tables: CrashTables) -> DataFrame:
@@ -96,11 +94,9 @@ def crash_flags(tables: CrashTables) -> DataFrame:
         parts.append(
             df.select(F.col(CRASH_ID), *[(_flag(own[f]) if f in own else no).alias(f) for f in FLAG_COLUMNS])
         )
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
     return (
-        rows.filter(F.col(CRASH_ID).isNotNull())
+        union_all(parts)
+        .filter(F.col(CRASH_ID).isNotNull())
         .groupBy(CRASH_ID)
         .agg(*[F.bool_or(f).alias(f) for f in FLAG_COLUMNS])
     )

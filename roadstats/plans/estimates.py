@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions import predicates as P
+from roadstats.operators.aggregates import union_all
 from roadstats.operators.ranking import counts_by, ranking_order
 from roadstats.sources.tables import CrashTables
 
@@ -25,10 +26,7 @@ def approx_distinct_crashes(tables: CrashTables, rsd: float = RELATIVE_SD) -> Da
     aggregation, so only one sketch is kept per (task, table).
     """
     spark = tables.primary_person.sparkSession
-    ids = None
-    for name, df in tables.items():
-        part = df.select(F.lit(name).alias("table_name"), "CRASH_ID")
-        ids = part if ids is None else ids.unionByName(part)
+    ids = union_all(df.select(F.lit(name).alias("table_name"), "CRASH_ID") for name, df in tables.items())
     estimates = ids.groupBy("table_name").agg(
         F.approx_count_distinct("CRASH_ID", rsd).cast("double").alias("est_crashes")
     )

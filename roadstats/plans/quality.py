@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadstats.functions.predicates import PLACEHOLDER_TEXTS
+from roadstats.operators.aggregates import union_all
 from roadstats.sources.tables import REQUIRED_COLUMNS, CrashTables
 
 PROFILE_SCHEMA = T.StructType(
@@ -18,13 +19,6 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
-
-
 def column_profile(tables: CrashTables) -> DataFrame:
     """Per (table, column): rows, NULLs, distinct non-NULL values and exact placeholder texts.
 
@@ -39,7 +33,7 @@ def column_profile(tables: CrashTables) -> DataFrame:
         pairs.append(
             as_text.unpivot([], df.columns, "column_name", "value").withColumn("table_name", F.lit(name))
         )
-    per_value = _union(pairs).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_value = union_all(pairs).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     stats = per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),
@@ -82,7 +76,7 @@ def duplicate_rows(tables: CrashTables) -> DataFrame:
                 "max_copies",
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def required_columns_check(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.config import JobConfig
+from roadstats.operators.aggregates import union_all
 from roadstats.plans import analyses as A
 from roadstats.plans import questions as Q
 from roadstats.sources.sink import read_result, write_result
@@ -97,11 +98,7 @@ def summary_rows(name: str, kind: str, result: DataFrame) -> DataFrame:
 
 def summary(tables: CrashTables, variant: tuple[Analysis, ...] = STANDARD_ANSWERS) -> DataFrame:
     """The summary of all ten answers as one lazy DataFrame, without storing anything."""
-    parts = [summary_rows(name, kind, fn(tables)) for name, kind, fn in variant]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(summary_rows(name, kind, fn(tables)) for name, kind, fn in variant)
 
 
 def run_report(
@@ -128,13 +125,9 @@ def run_report(
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(store, variant))
 
-    parts = []
-    for name, kind, _ in variant:
-        stored = read_result(spark, config.analysis_results, name, fmt)
-        parts.append(summary_rows(name, kind, stored))
-    combined = parts[0]
-    for part in parts[1:]:
-        combined = combined.unionByName(part)
+    combined = union_all(
+        summary_rows(name, kind, read_result(spark, config.analysis_results, name, fmt)) for name, kind, _ in variant
+    )
     summary_path = write_result(combined.coalesce(1), config.summary_reports, report, fmt)
     log.info("%s: stored the summary at %s", report, summary_path)
     stored_summary = read_result(spark, config.summary_reports, report, fmt)

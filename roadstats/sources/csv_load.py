@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.config import JobConfig
+from roadstats.operators.aggregates import union_all
 from roadstats.sources.sink import write_result
 from roadstats.sources.tables import TABLE_NAMES, check_required_columns, read_table
 
@@ -43,13 +44,9 @@ def crash_csv_load(spark: SparkSession, config: JobConfig, parallelism: int = 4)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(store, tables.items()))
-    counts = []
-    for name in tables:
-        stored = spark.read.parquet(f"{config.tables.rstrip('/')}/{name}")
-        counts.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        ))
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(
+        spark.read.parquet(f"{config.tables.rstrip('/')}/{name}")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
+        for name in tables
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadstats.operators.aggregates import union_all
 from roadstats.sources.tables import CSV_READ_OPTIONS, EXTRACT_COLUMNS, string_schema
 
 # Run every batch available now and stop; use {"processingTime": "1 minute"} to keep running.
@@ -46,11 +47,7 @@ def file_stream(
 
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
     """The four table streams as one, with a ``table_name`` column; absent columns are NULL."""
-    parts = [df.withColumn("table_name", F.lit(name)) for name, df in streams.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out
+    return union_all((df.withColumn("table_name", F.lit(name)) for name, df in streams.items()), allow_missing=True)
 
 
 def rows_of(batch: DataFrame, table: str, columns: tuple[str, ...] | None = None) -> DataFrame:

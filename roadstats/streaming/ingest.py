@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadstats.operators.aggregates import union_all
 from roadstats.streaming.common import AVAILABLE_NOW, checkpoint_for, file_stream, run
 from roadstats.sources.tables import TABLE_NAMES
 
@@ -50,16 +51,12 @@ def start_ingest(
 
 def stored_row_counts(spark: SparkSession, stored: Mapping[str, str]) -> DataFrame:
     """(table_name, row_count) of each stored table."""
-    parts = [
+    return union_all(
         spark.read.parquet(stored[name])
         .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name in TABLE_NAMES
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    )
 
 
 def crash_stream_ingest(

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.functions.predicates import integer_text
+from roadstats.operators.aggregates import union_all
 from roadstats.streaming.common import AVAILABLE_NOW, file_stream, run
 from roadstats.sources.tables import TABLE_NAMES
 
@@ -42,10 +43,7 @@ def crash_count_rows(streams: Mapping[str, DataFrame]) -> DataFrame:
                 deaths.alias("deaths"),
             )
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.filter(F.col(CRASH_ID).isNotNull())
+    return union_all(parts).filter(F.col(CRASH_ID).isNotNull())
 
 
 def crash_totals_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
