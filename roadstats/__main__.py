@@ -3,6 +3,7 @@
     roadstats load    --config job.yaml     # CSV extracts -> Parquet tables
     roadstats report  --config job.yaml     # ten standard answers + summary
     roadstats report  --config job.yaml --as-asked
+    roadstats report  --config job.yaml --explain   # print each answer's physical plan, run nothing
     roadstats ingest  --config job.yaml     # landing extract files -> appended tables, exactly once
     roadstats refresh --config job.yaml     # keep the standard summary current as files land
     roadstats rollup  --config job.yaml     # keep per-crash row counts current as files land
@@ -17,7 +18,7 @@ import logging
 import sys
 
 from roadstats.config import JobConfig
-from roadstats.plans.report import run_report
+from roadstats.plans.report import explain_report, run_report
 from roadstats.session import get_session
 from roadstats.sources.csv_load import crash_csv_load
 from roadstats.streaming import ingest, report_refresh, rollup_merge
@@ -29,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--config", required=True, help="YAML or JSON job configuration")
     parser.add_argument("--as-asked", action="store_true", help="answer the questions as worded")
     parser.add_argument("--parallelism", type=int, default=4, help="analyses submitted at once")
+    parser.add_argument("--explain", action="store_true", help="print the report's physical plans and stop")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
 
@@ -41,7 +43,11 @@ def main(argv: list[str] | None = None) -> int:
         crash_csv_load(spark, config).show(truncate=False)
     elif args.job == "report":
         name = "crash_questions_report" if args.as_asked else "crash_analysis_report"
-        run_report(spark, config, name, args.parallelism).show(100, truncate=False)
+        if args.explain:
+            for analysis, plan in explain_report(spark, config, name).items():
+                print(f"== {analysis} ==\n{plan}")
+        else:
+            run_report(spark, config, name, args.parallelism).show(100, truncate=False)
     elif args.job == "ingest":
         ingest.crash_stream_ingest(
             spark,

@@ -18,6 +18,8 @@ the columnar tables, and nothing is cached.
 
 from __future__ import annotations
 
+import contextlib
+import io
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -101,6 +103,18 @@ def summary(tables: CrashTables, variant: tuple[Analysis, ...] = STANDARD_ANSWER
     return union_all(summary_rows(name, kind, fn(tables)) for name, kind, fn in variant)
 
 
+def explain_report(spark: SparkSession, config: JobConfig, report: str = "crash_analysis_report") -> dict[str, str]:
+    """The formatted physical plan of each answer, without running any of them."""
+    tables = read_crash_tables(spark, config.inputs, config.input_format, multiline=config.multiline)
+    plans = {}
+    for name, _, fn in VARIANTS[report]:
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            fn(tables).explain(mode="formatted")
+        plans[name] = buffer.getvalue()
+    return plans
+
+
 def run_report(
     spark: SparkSession,
     config: JobConfig,

@@ -167,3 +167,20 @@ def test_command_line_streaming_jobs(spark, tmp_path):
     summary_rows = spark.read.parquet(str(tmp_path / "summary" / "crash_analysis_report")).collect()
     weighted = sorted((r["rnk"], r["item"], r["cnt"]) for r in summary_rows if r["analysis"] == "speeding_makes_weighted")
     assert weighted == EXPECTED["speeding_makes_weighted"]
+
+
+def test_explain_prints_plans_and_writes_nothing(spark, tmp_path, capsys):
+    from roadstats.__main__ import main
+
+    paths = write_fixture(str(tmp_path / "in"))
+    config = tmp_path / "job.yaml"
+    config.write_text(
+        "input:\n  format: csv\n"
+        + "".join(f"  {name}: {path}\n" for name, path in paths.items())
+        + f"output:\n  analysis_results: {tmp_path}/results\n  summary_reports: {tmp_path}/summary\n"
+    )
+    assert main(["report", "--config", str(config), "--explain"]) == 0
+    out = capsys.readouterr().out
+    assert all(f"== {name} ==" in out for name, _, _ in STANDARD_ANSWERS)
+    assert out.count("== Physical Plan ==") == len(STANDARD_ANSWERS)
+    assert not os.path.exists(tmp_path / "results")
