@@ -70,23 +70,28 @@ def join_on_key(
 
     NULL keys never match. Keys holding at least ``hot_rows`` left rows (the
     ``max_hot_keys`` largest of them, a list small enough to broadcast) are
-    joined apart: each one's left rows are spread by a hash of the whole row
-    over as many salt buckets as ``rows_per_salt`` asks for, and its right rows
-    are copied to every bucket, so one key's pairs are produced by many tasks.
-    All other keys, including hot keys past the list, take the plain shuffle
-    join, where adaptive execution still splits oversized partitions.
+    spread out: each such key's left rows go to one of several salt buckets by a
+    hash of the whole row, and its right rows are copied to every bucket. All
+    other keys use salt 0 on both sides. One shuffle join on (key, salt) then
+    yields every pair exactly once, with a hot key's pairs made by many tasks;
+    hot keys past the list still meet adaptive execution's skew splitting.
     """
     hot = F.broadcast(hot_keys(left, key, hot_rows, max_hot_keys, rows_per_salt))
     columns = [key] + [c for c in left.columns if c != key] + [c for c in right.columns if c != key]
-    cold = left.join(hot, key, "left_anti").join(right.join(hot, key, "left_anti"), key, "inner")
-    salted_left = left.join(hot, key, "inner").withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_salts"))
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salted_left = left.join(hot, key, "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0).cast("bigint")).otherwise(F.pmod(row_hash, F.col("_salts")))
     )
-    copied_right = right.join(hot, key, "inner").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))
+    copied_right = right.join(hot, key, "left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_salts").isNull(), F.array(F.lit(0).cast("bigint"))).otherwise(
+                F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1)
+            )
+        ),
     )
-    hot_pairs = salted_left.drop("_salts").join(copied_right.drop("_salts"), [key, "_salt"], "inner").drop("_salt")
-    return cold.select(*columns).unionByName(hot_pairs.select(*columns))
+    pairs = salted_left.drop("_salts").join(copied_right.drop("_salts"), [key, "_salt"], "inner")
+    return pairs.select(*columns)
 
 
 def counts_per_key(
