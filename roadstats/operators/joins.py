@@ -6,8 +6,7 @@ pairs. Queries that only count pairs never build them; they count rows per
 crash on each side first (a map-side-combined aggregation that folds even a
 crash holding a third of a table into one row), join those per-crash counts,
 and multiply. :func:`join_on_key` is for callers that want the pairs
-themselves; it joins the few crashes with very many rows apart, spread over
-many tasks.
+themselves; it spreads the few crashes with very many rows over many tasks.
 """
 
 from __future__ import annotations
@@ -26,9 +25,9 @@ CRASH_ID = "CRASH_ID"
 WIDE_COUNT = "decimal(38,0)"
 
 
-# A key with at least this many left rows is joined apart, spread over salts.
+# A key with at least this many left rows is spread over salts.
 HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are split; further ones go through the plain join.
+# At most this many hot keys are salted; further ones join with salt 0.
 MAX_HOT_KEYS = 1000
 # Left rows per salt of a hot key, and the most salts one key may take.
 ROWS_PER_SALT = 1_000_000
