@@ -161,3 +161,18 @@ def test_estimates_on_empty_tables(spark):
 
     rows = {r["table_name"]: r["est_crashes"] for r in approx_distinct_crashes(empty_tables(spark)).collect()}
     assert rows == {name: 0.0 for name in TABLE_NAMES}
+
+
+def test_weighted_speeding_keeps_na_and_null_makes(spark):
+    cols = EXTRACT_COLUMNS["primary_person"][:11]
+    persons = spark.createDataFrame(
+        [("7", "DRIVER", "MALE", "W", "K", "N", "N", "0", "DRIVER LICENSE", "Texas", "1")], string_schema(cols)
+    )
+    units = spark.createDataFrame(
+        [("7", "VAN", "NA", "RED", "N", "NA", "NA", "NA"), ("7", "VAN", None, "RED", "N", "NA", "NA", "NA"),
+         ("7", "VAN", "KIA", "RED", "N", "NA", "NA", "NA")],
+        string_schema(EXTRACT_COLUMNS["units"][:8]),
+    )
+    charges = spark.createDataFrame([("7", "SPEEDING", None)], string_schema(EXTRACT_COLUMNS["charges"]))
+    rows = [tuple(r) for r in A.speeding_makes_weighted(persons, units, charges).collect()]
+    assert rows == [(1, "KIA", 1), (2, "NA", 1), (3, None, 1)]
