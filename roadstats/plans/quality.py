@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadstats.config import JobConfig
 from roadstats.functions.predicates import PLACEHOLDER_TEXTS
 from roadstats.operators.aggregates import union_all
-from roadstats.sources.tables import REQUIRED_COLUMNS, CrashTables
+from roadstats.sources.sink import write_result
+from roadstats.sources.tables import REQUIRED_COLUMNS, CrashTables, read_table
 
 PROFILE_SCHEMA = T.StructType(
     [
@@ -97,3 +99,23 @@ def required_columns_check(spark: SparkSession, tables: dict[str, DataFrame]) ->
         ]
     )
     return spark.createDataFrame(rows, schema)
+
+
+def run_quality_report(spark: SparkSession, config: JobConfig) -> dict[str, str]:
+    """Store the column profile, duplicate counts and required-column check of the configured
+    tables under the results location; returns each result's path.
+
+    Unlike the analyses, this does not stop on a missing column: reporting one
+    is part of its job.
+    """
+    tables = {
+        name: read_table(spark, path, config.input_format, config.multiline) for name, path in config.inputs.items()
+    }
+    results = {"required_columns_check": required_columns_check(spark, tables)}
+    if all(name in tables for name in REQUIRED_COLUMNS):
+        bundle = CrashTables(*[tables[name] for name in REQUIRED_COLUMNS])
+        results["column_profile"] = column_profile(bundle)
+        results["duplicate_rows"] = duplicate_rows(bundle)
+    return {
+        name: write_result(df, config.analysis_results, name, config.result_format) for name, df in results.items()
+    }

@@ -184,3 +184,25 @@ def test_explain_prints_plans_and_writes_nothing(spark, tmp_path, capsys):
     assert all(f"== {name} ==" in out for name, _, _ in STANDARD_ANSWERS)
     assert out.count("== Physical Plan ==") == len(STANDARD_ANSWERS)
     assert not os.path.exists(tmp_path / "results")
+
+
+def test_command_line_profile_reports_missing_columns(spark, tmp_path):
+    from roadstats.__main__ import main
+
+    text = dict(CSV_TEXT)
+    text["charges"] = text["charges"].replace("CHARGE", "OFFENCE", 1)
+    paths = write_fixture(str(tmp_path / "in"), text)
+    config = tmp_path / "job.yaml"
+    config.write_text(
+        "input:\n  format: csv\n"
+        + "".join(f"  {name}: {path}\n" for name, path in paths.items())
+        + f"output:\n  analysis_results: {tmp_path}/results\n"
+    )
+    assert main(["profile", "--config", str(config)]) == 0
+    check = spark.read.parquet(str(tmp_path / "results" / "required_columns_check"))
+    assert [tuple(r) for r in check.filter("NOT present").collect()] == [("charges", "CHARGE", False)]
+    profile = spark.read.parquet(str(tmp_path / "results" / "column_profile"))
+    units = {r["column_name"]: r for r in profile.filter("table_name = 'units'").collect()}
+    assert units["VEH_MAKE_ID"]["row_count"] == 10 and units["VEH_MAKE_ID"]["placeholder_count"] == 1
+    dups = spark.read.parquet(str(tmp_path / "results" / "duplicate_rows")).collect()
+    assert {r["table_name"] for r in dups} == {"primary_person", "units", "charges", "damages"}
