@@ -39,3 +39,8 @@ def attach(rows: DataFrame, table: DataFrame, key: str, uses: str, spread_by: li
 def whole_row(docs: DataFrame) -> Column:
     """All columns as one struct, so that columns added on the way cannot clash with them."""
     return F.struct(*[docs[f"`{name}`"] for name in docs.columns])
+
+
+def row_key() -> Column:
+    """A key from a document's id and text: repeated rows share it, and everything found for them."""
+    return F.md5(F.concat_ws("|", F.col("doc_id").cast("string"), F.col("text")))
