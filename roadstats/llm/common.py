@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A key used by at least one row in HEAVY_SHARE is joined by broadcast: at most HEAVY_SHARE keys can be.
+#: A key used by one row in HEAVY_SHARE or more is joined by broadcast: at most HEAVY_SHARE keys can be.
 HEAVY_SHARE = 1000
 
 
@@ -13,17 +13,18 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def attach(rows: DataFrame, table: DataFrame, key: str, uses: str, spread_by: list[str], to: str) -> DataFrame:
+def attach(rows: DataFrame, table: DataFrame, key: str, uses: str, spread_by: list[str], to: str, share: int = HEAVY_SHARE) -> DataFrame:
     """Left join of ``rows`` with ``table`` on ``key``, safe for keys that hold a large share of the rows.
 
     ``table`` has one row per key, ``uses`` of them in ``rows``, and should be a stored or checkpointed
     frame because it is read more than once. Its columns arrive as the struct column ``to`` (null without
-    a match). Keys used by a thousandth of all rows or more are joined by broadcast (there can be no more
-    than a thousand), and their rows are dealt out by ``spread_by`` in the shuffle join of the others.
+    a match). Keys used by one in ``share`` of all rows or more are joined by broadcast (there can be no
+    more than ``share`` of them), and their rows are dealt out by ``spread_by`` in the shuffle join of the
+    others.
     """
     total = table.agg(F.sum(uses)).first()[0] or 0
     found = table.select(F.col(key).alias("_key"), F.struct(*table.columns).alias("_found"), F.col(uses).alias("_uses"))
-    is_heavy = F.col("_uses") * HEAVY_SHARE >= F.lit(total)
+    is_heavy = F.col("_uses") * share >= F.lit(total)
     heavy = found.where(is_heavy).select(F.col("_key").alias("_heavy_key"), F.col("_found").alias("_heavy"))
     light = found.where(~is_heavy).select(F.col("_key").alias("_light_key"), F.lit(0).alias("_light_salt"), F.col("_found").alias("_light"))
     salt = F.when(F.col("_heavy").isNotNull(), 1 + F.pmod(F.xxhash64(*spread_by), F.lit(1_000_000))).otherwise(0).cast("int")
