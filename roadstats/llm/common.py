@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadstats.operators.lineage import require_checkpoint_dir
+
 #: A key used by one row in HEAVY_SHARE or more is joined by broadcast: at most HEAVY_SHARE keys can be.
 HEAVY_SHARE = 1000
 
@@ -13,6 +17,13 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to the shared checkpoint folder and read back: for large intermediates."""
+    path = f"{require_checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def attach(rows: DataFrame, table: DataFrame, key: str, uses: str, spread_by: list[str], to: str, share: int = HEAVY_SHARE) -> DataFrame:
     """Left join of ``rows`` with ``table`` on ``key``, safe for keys that hold a large share of the rows.
 
