@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
-from roadstats.llm.common import HEAVY_SHARE, attach, read
+from roadstats.llm.common import HEAVY_SHARE, attach, read, stored
 from roadstats.llm.components import components
 from roadstats.operators.lineage import reliable_checkpoint
 
@@ -226,7 +226,7 @@ def _rest_of_large_groups(groups: DataFrame, links: DataFrame, sets: DataFrame,
 
 
 def similarity_classes(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
+    """(doc_id, text_hash, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
     component_id is the smallest doc_id that can be reached over links, the row's own included. Rows of
     equal texts are linked. A null or empty text has no shingles and is linked with nothing; a null id
@@ -250,16 +250,22 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     classes = sets.join(roots, "set_id", "left").select("set_id", "copies", F.coalesce("root", "set_id").alias("root"), "first.doc_id")
     smallest = reliable_checkpoint(classes.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n_sets")))
     named = attach(classes, smallest, "root", "n_sets", ["set_id"], "component").select("set_id", "copies", "component.component_id")
-    found = attach(signed.select("doc_id", "n", "set_id"), reliable_checkpoint(named), "set_id", "copies", ["doc_id"], "class")
-    return found.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("class.component_id", "doc_id").alias("component_id"))
+    found = attach(signed.select("doc_id", "text_hash", "n", "set_id"), reliable_checkpoint(named), "set_id", "copies", ["doc_id"], "class")
+    return found.select("doc_id", "text_hash", F.col("n").cast("long").alias("n_shingles"), F.coalesce("class.component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each class of similar documents: the one with the smallest id."""
-    classes = similarity_classes(docs).where("n_shingles > 0 and doc_id != component_id").select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(classes, docs["doc_id"] == F.col("_extra"), "left_anti")
+    """``docs`` with one row of each class of similar documents: the one with the smallest id.
+
+    Rows without an id go if a row of their class has one. Texts without words are kept.
+    """
+    classes = stored(similarity_classes(docs))
+    extra = classes.where("n_shingles > 0 and not (doc_id <=> component_id)").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    kept = docs.join(extra, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    repeated = classes.where("n_shingles > 0 and doc_id <=> component_id").groupBy("doc_id", "text_hash").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of similar documents for every document."""
-    return similarity_classes(read(spark, folder, "documents"))
+    return similarity_classes(read(spark, folder, "documents")).drop("text_hash")
