@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 #: Entries shared by more sets than this are compared by pivots.
 SMALL_GROUP = 8
 #: How many common shingles are kept at most, and how many shingles are searched for them at a time.
-COMMON_SHINGLES = 1_000_000
+COMMON_SHINGLES = 100_000
 CHUNK = 4_000_000
 #: Pivots of the first block; each further block has four times as many.
 FIRST_PIVOTS = 16
@@ -66,8 +66,8 @@ def shingles(text: str | None) -> np.ndarray:
     n = len(codes) - SHINGLE_WORDS + 1
     total = np.zeros(n, np.uint64)
     for at in range(SHINGLE_WORDS):
-        total = _mix(total + codes[at : at + n] * _ODD[at])
-    return np.unique(total)
+        total += codes[at : at + n] * _ODD[at]
+    return np.unique(_mix(total))
 
 
 def _band_entries(hashes: np.ndarray, rare: np.ndarray, band: int, differences: int) -> np.ndarray:
@@ -82,8 +82,9 @@ def _band_entries(hashes: np.ndarray, rare: np.ndarray, band: int, differences:
     salt = _mix(place[first] * _ODD[1] + np.uint64(band))
     exact = _mix(sums + salt)
     if len(exact) > differences:
-        cheapest = np.lexsort((exact, -sizes, -np.add.reduceat(rare[order], first)))[: differences + 1]
-        return exact[cheapest]
+        fullness = 256 * np.add.reduceat(rare[order], first).clip(max=255) + sizes.clip(max=255)
+        rank = ((65535 - fullness).astype(np.uint64) << np.uint64(48)) | (exact >> np.uint64(16))
+        return exact[np.argpartition(rank, differences)[: differences + 1]]
     several = np.repeat(sizes > 1, sizes)
     less_one = _mix(np.repeat(sums + salt, sizes)[several] - values[several])
     return np.unique(np.concatenate((exact, less_one)))
@@ -107,7 +108,7 @@ def entries(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
 def _common_shingles(docs: DataFrame) -> np.ndarray:
     """Hashes of the shingles that many documents share, at most ``COMMON_SHINGLES``, sorted.
 
-    Executors report what repeats within ``CHUNK`` shingles. The result only ranks segments: whichever
+    Executors report what repeats within ``CHUNK`` shingles, where equal texts count once. The result only ranks segments: whichever
     shingles it holds, no similar pair is lost.
     """
 
@@ -116,14 +117,17 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
         return pd.DataFrame({"shingle": hashes[counts > 1].view(np.int64), "n": counts[counts > 1]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunk, size = [np.empty(0, np.uint64)], 0
+        chunk, size, seen = [np.empty(0, np.uint64)], 0, set()
         for batch in batches:
             for text in batch["text"]:
+                if not text or hash(text) in seen:
+                    continue
+                seen.add(hash(text))
                 chunk.append(shingles(text))
                 size += len(chunk[-1])
                 if size >= CHUNK:
                     yield repeated(chunk)
-                    chunk, size = chunk[:1], 0
+                    chunk, size, seen = chunk[:1], 0, set()
         yield repeated(chunk)
 
     found = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
