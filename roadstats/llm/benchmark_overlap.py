@@ -26,8 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from roadstats.llm.common import read, row_key
-from roadstats.operators.lineage import reliable_checkpoint
+from roadstats.llm.common import read, row_key, stored
 
 WINDOW = 10
 #: Distinct words of a window that must stand around a posting of its lead to call the item near.
@@ -112,7 +111,7 @@ def _block_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast({row.word.encode() for row in _distinct_words(items).toLocalIterator()})
     n_docs = context.broadcast({row.word: row.n_docs for row in _document_counts(docs, vocabulary).toLocalIterator()})
-    windows = reliable_checkpoint(_windows(items, n_docs).distinct())
+    windows = stored(_windows(items, n_docs).distinct())
     leads = context.broadcast({row.lead.encode() for row in windows.select("lead").distinct().toLocalIterator()})
     postings = docs.select(row_key().alias("key"), F.explode(_indexer(leads)("text").getField("postings")).alias("p")).select("key", "p.*")
 
@@ -136,7 +135,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     slim = docs.select("doc_id", "text")
     found = [_block_matches(slim, items.where(block == number)) for number in range(blocks)]
-    return reliable_checkpoint(reduce(DataFrame.unionAll, found).distinct())
+    return stored(reduce(DataFrame.unionAll, found).distinct())
 
 
 @F.pandas_udf(LongType())
@@ -161,7 +160,7 @@ def overlap_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         )
     )
     rows = docs.select("doc_id", row_key().alias("key"), word_count("text").alias("n_words"))
-    found = reliable_checkpoint(items.join(words, "key", "left"))
+    found = stored(items.join(words, "key", "left"))
     listed = F.coalesce("items", F.array().cast("array<string>"))
     return rows.join(found, "key", "left").select(
         "doc_id",

@@ -18,7 +18,10 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as Parquet to the shared checkpoint folder and read back: for large intermediates."""
+    """``df`` written as Parquet to the shared checkpoint folder and read back.
+
+    Unlike a checkpoint it is compressed and columnar, and later plans start from a plain scan.
+    """
     path = f"{require_checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -27,7 +30,7 @@ def stored(df: DataFrame) -> DataFrame:
 def attach(rows: DataFrame, table: DataFrame, key: str, uses: str, spread_by: list[str], to: str, share: int = HEAVY_SHARE) -> DataFrame:
     """Left join of ``rows`` with ``table`` on ``key``, safe for keys that hold a large share of the rows.
 
-    ``table`` has one row per key, ``uses`` of them in ``rows``, and should be a stored or checkpointed
+    ``table`` has one row per key, ``uses`` of them in ``rows``, and should be a stored
     frame because it is read more than once. Its columns arrive as the struct column ``to`` (null without
     a match). Keys used by one in ``share`` of all rows or more are joined by broadcast (there can be no
     more than ``share`` of them), and their rows are dealt out by ``spread_by`` in the shuffle join of the

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.llm.common import attach
-from roadstats.operators.lineage import reliable_checkpoint
+from roadstats.llm.common import attach, stored
 
 
 def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Connect each node's neighbours (only those above it, or it and those below) to the smallest of them all."""
     around = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger_only else edges
-    nodes = reliable_checkpoint(around.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")))
+    nodes = stored(around.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")))
     found = attach(around, nodes, "a", "n", ["b"], "node")
     low = F.least("a", "node.low")
     if larger_only:
@@ -28,12 +27,12 @@ def components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest chain.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = reliable_checkpoint(edges), None
+    edges, before = stored(edges), None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             break
         before = state
-        edges = reliable_checkpoint(_to_smallest(_to_smallest(edges, True), False))
+        edges = stored(_to_smallest(_to_smallest(edges, True), False))
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(roots)

@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from roadstats.llm.common import attach, read
-from roadstats.operators.lineage import reliable_checkpoint
+from roadstats.llm.common import attach, read, stored
 
 #: A branch below this importance is template.
 MIN_IMPORTANCE = 0.2
@@ -145,7 +144,7 @@ def host_noise(pages: DataFrame) -> DataFrame:
     nodes = pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), _tree_nodes("html").alias("nodes")).select("host", "page", F.explode("nodes").alias("n"))
     nodes = nodes.select("host", "page", "n.*").distinct()
     hosts = pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page")).distinct().groupBy("host").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= MIN_PAGES)
-    seen = reliable_checkpoint(nodes.groupBy("host", "branch", "layout", "text").agg(F.count("*").alias("n")))
+    seen = stored(nodes.groupBy("host", "branch", "layout", "text").agg(F.count("*").alias("n")))
     is_text = F.col("text").isNotNull()
     entropy = lambda of: F.log(F.sum(F.when(of, F.col("n")))) - F.sum(F.when(of, F.col("n") * F.log("n"))) / F.sum(F.when(of, F.col("n")))
     branches = seen.groupBy("host", "branch").agg(
@@ -187,7 +186,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     empty text; pages without a host name form one host; repeated rows count once in the tree and each
     get their text. An empty table gives an empty result.
     """
-    noise = reliable_checkpoint(host_noise(pages))
+    noise = stored(host_noise(pages))
     rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     if noise.count() <= BROADCAST_ROWS:
         rows = rows.join(F.broadcast(noise.select(F.col("host").alias("_host"), "items")), F.col("host") == F.col("_host"), "left")

@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstats.llm.common import read, row_key
-from roadstats.operators.lineage import reliable_checkpoint
+from roadstats.llm.common import read, row_key, stored
 
 GENERALISE = 0.8
 REMOVE = 0.95
@@ -115,18 +114,18 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame | None:
     """(value, term, disclosure) of the words that give a value away, or None if there are none."""
     near = found.select(F.explode("near").alias("n")).select("n.value", "n.surroundings", F.explode(F.array_distinct(F.transform("n.words", lambda w: w["term"]))).alias("term"))
     together = near.distinct().groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_SUPPORT)
-    together = reliable_checkpoint(together)
+    together = stored(together)
     if together.isEmpty():
         return None
     values = found.select(F.explode("near").alias("n")).select("n.value", "n.surroundings").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    terms = _small(reliable_checkpoint(together.select("term").distinct()))
+    terms = _small(stored(together.select("term").distinct()))
     every_word = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), F.lit(0)))).alias("term"))
     n_term = every_word.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
     n_docs = float(docs.count())
     information = F.log(n_docs / F.least(F.col("n_value"), F.lit(n_docs / 2)))
     mutual = F.log(F.col("n_both") * n_docs / (F.greatest("n_term", "n_both") * F.col("n_value")))
     scored = together.join(n_term, "term").join(values, "value").select("value", "term", (mutual / information).alias("disclosure"))
-    scored = reliable_checkpoint(scored.where(F.col("disclosure") >= GENERALISE))
+    scored = stored(scored.where(F.col("disclosure") >= GENERALISE))
     return None if scored.isEmpty() else scored
 
 
@@ -168,7 +167,7 @@ def span_report(docs: DataFrame) -> DataFrame:
     text are not read; an empty table gives an empty result.
     """
     slim = docs.select("doc_id", "text")
-    found = reliable_checkpoint(found_spans(slim))
+    found = stored(found_spans(slim))
     rows = _with_terms(found.select("doc_id", "key", "spans"), term_spans(slim, found))
     counts = [_count(kind).alias(f"n_{kind}") for kind in KINDS]
     return rows.select(
@@ -196,7 +195,7 @@ def _masked(text: Column, spans: Column) -> Column:
 def sanitised(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and disclosing words masked in the text; other texts stay as they are."""
     slim = docs.select("doc_id", "text")
-    found = reliable_checkpoint(found_spans(slim).where(F.size("spans") > 0))
+    found = stored(found_spans(slim).where(F.size("spans") > 0))
     terms = term_spans(slim, found)
     text = F.col("_row.text")
     rows = docs.select(F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("_row"), row_key().alias("key"))

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from roadstats.llm.common import attach, read, whole_row
-from roadstats.operators.lineage import reliable_checkpoint
+from roadstats.llm.common import attach, read, stored, whole_row
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -102,7 +101,7 @@ def host_verdicts(measures: DataFrame) -> DataFrame:
     The beta prior has the mean of all documents and the spread between hosts (method of moments);
     where hosts do not differ more than chance, it is worth ``MAX_PRIOR`` documents.
     """
-    hosts = reliable_checkpoint(
+    hosts = stored(
         measures.groupBy("_host").agg(
             F.count("*").alias("n_docs"),
             F.sum((F.col("base_failed") | (F.col("_broken") > 0)).cast("long")).alias("n_failed"),
@@ -146,7 +145,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
     """
     slim = docs.select("doc_id", "text", "source")
     measures = measured(slim).withColumn("_row", F.struct(F.col("_row.doc_id").alias("doc_id")))
-    return judge(reliable_checkpoint(measures)).select(
+    return judge(stored(measures)).select(
         "_row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate", "host_verdict"
     )
 

@@ -18,8 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadstats.llm.common import read
-from roadstats.operators.lineage import reliable_checkpoint
+from roadstats.llm.common import read, stored
 
 SHARDS = 40
 #: Bytes that a record takes besides its text.
@@ -68,7 +67,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     Shards differ in bytes by about one document. A null text has no bytes. Equal texts are neighbours
     in the order; repeated rows each get a slot of their own. An empty table gives an empty result.
     """
-    records = reliable_checkpoint(
+    records = stored(
         docs.select(
             "doc_id",
             (F.coalesce(F.octet_length("text"), F.lit(0)) + RECORD_BYTES).cast("long").alias("size"),
@@ -81,19 +80,19 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     total, rows = records.agg(F.sum("size"), F.count("*")).first()
     total = total or 0
     n_ranges = max(shards * RANGES_PER_SHARD, rows // ROWS_PER_RANGE)
-    ranges = F.broadcast(reliable_checkpoint(_ranges(records, n_ranges, total)))
+    ranges = F.broadcast(stored(_ranges(records, n_ranges, total)))
     at = F.struct(*_ORDER)
     ranged = records.join(ranges, (_prefix(F.col("text_hash")) == F.col("prefix")) & (at >= F.col("low")) & (F.col("high").isNull() | (at < F.col("high"))), "left")
     ranged = ranged.select(*records.columns, F.coalesce("range", F.lit(0)).alias("range"))
 
     fullness = ranged.groupBy("range").agg(F.sum("size").alias("range_size"))
     pieces = F.ceil(F.col("range_size") * n_ranges / F.lit(max(total, 1)))
-    overfull = reliable_checkpoint(fullness.where(F.col("range_size") * n_ranges > OVERFULL * total).select("range", pieces.alias("pieces")))
+    overfull = stored(fullness.where(F.col("range_size") * n_ranges > OVERFULL * total).select("range", pieces.alias("pieces")))
     piece = F.coalesce(F.pmod(F.xxhash64("id_hash", "row"), F.col("pieces")), F.lit(0))
     celled = ranged.join(F.broadcast(overfull), "range", "left").withColumn("piece", piece).drop("pieces")
 
     cells = celled.groupBy("range", "piece").agg(F.sum("size").alias("cell_size"), F.count("*").alias("cell_rows"))
-    cells = reliable_checkpoint(cells.select("range", "piece", _before("cell_size").alias("bytes_before"), _before("cell_rows").alias("rows_before")))
+    cells = stored(cells.select("range", "piece", _before("cell_size").alias("bytes_before"), _before("cell_rows").alias("rows_before")))
     inside = Window.partitionBy("range", "piece").orderBy(*_ORDER)
     placed = (
         celled.withColumn("bytes_up_to", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
@@ -103,7 +102,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         .withColumn("shard", F.least(F.floor(F.col("middle") * shards / F.lit(max(total, 1))), F.lit(shards - 1)).cast("int"))
         .select("doc_id", "size", "text_crc32", "shard", (F.col("rows_before") + F.col("number")).alias("number"))
     )
-    placed = reliable_checkpoint(placed)
+    placed = stored(placed)
     starts = placed.groupBy("shard").agg(F.min("number").alias("first_number"))
     return placed.join(F.broadcast(starts), "shard").select("doc_id", "size", "text_crc32", "shard", (F.col("number") - F.col("first_number")).cast("long").alias("slot"))
 

@@ -32,7 +32,6 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, L
 
 from roadstats.llm.common import HEAVY_SHARE, attach, read, stored
 from roadstats.llm.components import components
-from roadstats.operators.lineage import reliable_checkpoint
 
 SHINGLE_WORDS = 5
 #: Entries shared by more sets than this are compared by pivots.
@@ -198,32 +197,32 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of sets that are similar, by an exact comparison of their shingles."""
-    pairs = reliable_checkpoint(pairs.select("a", "b").distinct())
+    pairs = stored(pairs.select("a", "b").distinct())
     uses = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("uses"))
     needed = sets.join(uses, "set_id").select("set_id", "uses", "first.*")
     texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
     found = texts.join(needed, (F.col("_hash") == F.col("text_hash")) & F.col("_id").eqNullSafe(F.col("doc_id")))
-    hashes = reliable_checkpoint(found.select("set_id", "uses", _shingle_bytes("text").alias("hashes")))
+    hashes = stored(found.select("set_id", "uses", _shingle_bytes("text").alias("hashes")))
     hashes = hashes.dropDuplicates(["set_id"])
     left = attach(pairs, hashes.withColumnRenamed("set_id", "a"), "a", "uses", ["b"], "one", PAIR_SHARE)
     both = attach(left, hashes.withColumnRenamed("set_id", "b"), "b", "uses", ["a"], "other", PAIR_SHARE)
-    return reliable_checkpoint(both.where(_alike("one.hashes", "other.hashes")).select("a", "b"))
+    return stored(both.where(_alike("one.hashes", "other.hashes")).select("a", "b"))
 
 
 def _rest_of_large_groups(groups: DataFrame, links: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Links that comparing large groups with their first sets has missed, added to ``links``."""
     large = groups.where("large").select("entry").distinct()
     members = groups.join(large, "entry", "left_semi").select("entry", F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    members, pivots = reliable_checkpoint(members), FIRST_PIVOTS
+    members, pivots = stored(members), FIRST_PIVOTS
     while not members.isEmpty():
         roots = components(links).withColumnRenamed("node", "set_id")
         placed = members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         split = placed.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         rank = F.row_number().over(Window.partitionBy("entry").orderBy("set_id"))
-        ranked = reliable_checkpoint(placed.join(split, "entry", "left_semi").withColumn("rank", rank))
+        ranked = stored(placed.join(split, "entry", "left_semi").withColumn("rank", rank))
         pivot = ranked.where(F.col("rank") <= pivots).select("entry", F.col("set_id").alias("a"), F.col("root").alias("root_a"))
         pairs = ranked.withColumnRenamed("set_id", "b").join(pivot, "entry").where("a < b and root != root_a")
-        links = reliable_checkpoint(links.unionAll(_compared(pairs, sets, docs)))
+        links = stored(links.unionAll(_compared(pairs, sets, docs)))
         members = ranked.where(F.col("rank") > pivots).select("entry", "set_id")
         pivots *= 4
     return links
@@ -238,23 +237,23 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     sign = _signer(docs.sparkSession.sparkContext.broadcast(_common_shingles(docs)))
-    signed = reliable_checkpoint(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sign("text").alias("s")).select("doc_id", "text_hash", "s.*"))
+    signed = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sign("text").alias("s")).select("doc_id", "text_hash", "s.*"))
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    sets = reliable_checkpoint(signed.where("n > 0").groupBy("set_id").agg(F.min(first).alias("first"), F.count("*").alias("copies")))
+    sets = stored(signed.where("n > 0").groupBy("set_id").agg(F.min(first).alias("first"), F.count("*").alias("copies")))
 
     # Of sets with very many copies only the first is indexed; there are at most HEAVY_SHARE of them.
     heavy = sets.where(F.col("copies") * HEAVY_SHARE >= signed.count()).select(F.col("set_id").alias("_set"), F.col("first.doc_id").alias("_first"))
     indexed = signed.join(F.broadcast(heavy), F.col("set_id") == F.col("_set"), "left").where(F.col("_set").isNull() | F.col("doc_id").eqNullSafe(F.col("_first")))
     rows = indexed.select(F.explode("entries").alias("entry"), "set_id", "n").repartition("entry").sortWithinPartitions("entry", "set_id")
-    groups = reliable_checkpoint(rows.mapInArrow(_groups, "entry long, a long, b long, fits boolean, large boolean"))
+    groups = stored(rows.mapInArrow(_groups, "entry long, a long, b long, fits boolean, large boolean"))
 
     links = _compared(groups.where("fits"), sets, docs)
     links = _rest_of_large_groups(groups, links, sets, docs)
     roots = components(links).withColumnRenamed("node", "set_id")
     classes = sets.join(roots, "set_id", "left").select("set_id", "copies", F.coalesce("root", "set_id").alias("root"), "first.doc_id")
-    smallest = reliable_checkpoint(classes.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n_sets")))
+    smallest = stored(classes.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n_sets")))
     named = attach(classes, smallest, "root", "n_sets", ["set_id"], "component").select("set_id", "copies", "component.component_id")
-    found = attach(signed.select("doc_id", "text_hash", "n", "set_id"), reliable_checkpoint(named), "set_id", "copies", ["doc_id"], "class")
+    found = attach(signed.select("doc_id", "text_hash", "n", "set_id"), stored(named), "set_id", "copies", ["doc_id"], "class")
     return found.select("doc_id", "text_hash", F.col("n").cast("long").alias("n_shingles"), F.coalesce("class.component_id", "doc_id").alias("component_id"))
 
 

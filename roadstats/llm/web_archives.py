@@ -22,8 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstats.llm.common import attach, read
-from roadstats.operators.lineage import reliable_checkpoint, require_checkpoint_dir
+from roadstats.llm.common import attach, read, stored
+from roadstats.operators.lineage import require_checkpoint_dir
 
 MIN_REVISIT_BYTES = 1000
 #: Archives are read whole, so their size is bounded by the number of records.
@@ -50,7 +50,7 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
     copies = rows.where(F.octet_length("html") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n"))
-    found = attach(rows, reliable_checkpoint(copies.where("n > 1")), "digest", "n", ["page_id", "url"], "copy")
+    found = attach(rows, stored(copies.where("n > 1")), "digest", "n", ["page_id", "url"], "copy")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("copy.holder")), F.col("copy.holder"))
     return found.select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
 
