@@ -27,6 +27,8 @@ from roadstats.llm.common import attach, read, stored
 
 LENGTH = 400
 TRIGGER = 300
+#: Strings that a task sends back at a time.
+BATCH_STRINGS = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -94,15 +96,20 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """All strings of the wanted phrases: phrase, its occurrences, place of the string in it, hash of the string."""
+    names = [column.split()[0] for column in _STRINGS.split(", ")]
+    joined = lambda out: pd.DataFrame(dict(zip(names, [np.concatenate(column) for column in zip(*out)] if out else [np.empty(0, np.int64)] * 4)))
     for batch in batches:
-        out = []
+        out, size = [], 0
         for text, wanted in zip(batch["text"], batch["wanted"]):
             rolling = RollingHash(text.encode("utf-8", "surrogatepass"))
             for phrase in wanted:
                 starts = np.arange(phrase["first"], phrase["last"] + 1)
                 out.append((np.full(len(starts), phrase["phrase"]), np.full(len(starts), phrase["n"]), starts - phrase["first"], rolling.of(starts, starts + LENGTH).view(np.int64)))
-        columns = [np.concatenate(column) for column in zip(*out)] if out else [np.empty(0, np.int64)] * 4
-        yield pd.DataFrame(dict(zip([column.split()[0] for column in _STRINGS.split(", ")], columns)))
+                size += len(starts)
+                if size > BATCH_STRINGS:
+                    yield joined(out)
+                    out, size = [], 0
+        yield joined(out)
 
 
 @F.pandas_udf(_KEPT)
@@ -138,8 +145,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     place = F.min(F.struct("doc", "first", "last")).alias("place")
     dictionary = stored(shared.where("not all_equal").groupBy("phrase").agg(F.count("*").alias("n"), place))
     wanted = dictionary.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list(F.struct("phrase", "n", "place.first", "place.last")).alias("wanted"))
-    read_once = texts.join(wanted, "doc").dropDuplicates(["doc"]).select("text", "wanted")
-    strings = stored(read_once.mapInPandas(_strings, _STRINGS))
+    # A repeated row is read twice; its strings are all repeated anyway, so counting them twice changes nothing.
+    strings = stored(texts.join(wanted, "doc").select("text", "wanted").mapInPandas(_strings, _STRINGS))
     repeated = strings.groupBy("string").agg(F.sum("n").alias("n"), F.count("*").alias("uses")).where("n > 1")
     found = attach(strings.select("phrase", "place", "string"), stored(repeated), "string", "uses", ["phrase", "place"], "s").where("s is not null")
     places = found.groupBy("phrase").agg(F.array_sort(F.collect_set("place")).alias("places")).join(dictionary.select("phrase", "n"), "phrase")
