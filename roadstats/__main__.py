@@ -67,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
         report_refresh.crash_report_stream_refresh(
             spark,
             config.inputs,
-            config.tables,
+            f"{config.tables.rstrip('/')}/refresh",  # ingest owns the folders beside it
             f"{config.summary_reports.rstrip('/')}/crash_analysis_report",
             f"{checkpoints}/report_refresh",
             config.input_format,

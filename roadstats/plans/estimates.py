@@ -36,12 +36,15 @@ def approx_distinct_crashes(tables: CrashTables, rsd: float = RELATIVE_SD) -> Da
     )
 
 
-def approx_alcohol_zips_by_crashes(persons: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
-    """Per driver ZIP, estimated distinct crashes with an alcohol result exactly 'Positive'."""
+def approx_alcohol_zips_by_crashes(persons: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per driver ZIP, estimated distinct crashes with an alcohol result exactly 'Positive'.
+
+    The sketch starts as a short list, so a ZIP with few crashes is counted exactly and takes little room.
+    """
     return (
         persons.filter(P.has_crash() & P.is_positive_alcohol())
         .groupBy("DRVR_ZIP")
-        .agg(F.approx_count_distinct("CRASH_ID", rsd).cast("double").alias("est_crashes"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("CRASH_ID", sketch_bits)).cast("double").alias("est_crashes"))
     )
 
 

@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 
 from roadstats.sources.tables import CSV_READ_OPTIONS
 
-# Writer options mirroring the reader: header line, quotes doubled inside
-# quoted fields, NULL as an empty field, and leading/trailing spaces kept.
+# Every value is quoted, so line breaks, quotes, outer spaces and empty texts come
+# back as they were. NULL is written as \N; a text that reads \N comes back as NULL.
 CSV_WRITE_OPTIONS: dict[str, str] = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "quoteAll": "true",
+    "nullValue": "\\N",
+    "emptyValue": "",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+CSV_RESULT_READ_OPTIONS = {**CSV_READ_OPTIONS, "multiLine": "true", "nullValue": "\\N", "emptyValue": ""}
+
 FORMATS = ("parquet", "csv")
 
 
@@ -48,7 +52,7 @@ def read_result(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
     """Read a stored result back with every column as a string."""
     path = result_path(folder, name)
     if fmt == "csv":
-        return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+        return spark.read.options(**CSV_RESULT_READ_OPTIONS).csv(path)
     df = spark.read.parquet(path)
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 from roadstats.functions import predicates as P
 from roadstats.operators.joins import product
 from roadstats.operators.ranking import top_k
-from roadstats.streaming.common import AVAILABLE_NOW, file_stream, run
+from roadstats.streaming.common import AVAILABLE_NOW, file_stream, read_if_stored, run
 
 CRASH_ID = "CRASH_ID"
 MAKE = "VEH_MAKE_ID"
@@ -46,10 +45,8 @@ def _start(stream: DataFrame, name: str, writer, checkpoint: str, mode: str, tri
 
 
 def _stored(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return empty
+    found = read_if_stored(spark, path)
+    return empty if found is None else found
 
 
 # --- motorcycle units: one running count ----------------------------------------------

@@ -10,6 +10,7 @@ through Spark's file-sink log or writes idempotently by batch id.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,6 +64,16 @@ def run(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {failure}")
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is stored there; other failures are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def checkpoint_for(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadstats.operators.aggregates import union_all
 from roadstats.streaming.common import AVAILABLE_NOW, checkpoint_for, file_stream, run
-from roadstats.sources.tables import TABLE_NAMES
+from roadstats.sources.tables import EXTRACT_COLUMNS, TABLE_NAMES, string_schema
 
 
 def start_ingest(
@@ -52,7 +52,8 @@ def start_ingest(
 def stored_row_counts(spark: SparkSession, stored: Mapping[str, str]) -> DataFrame:
     """(table_name, row_count) of each stored table."""
     return union_all(
-        spark.read.parquet(stored[name])
+        spark.read.schema(string_schema(EXTRACT_COLUMNS[name]))
+        .parquet(stored[name])
         .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name in TABLE_NAMES

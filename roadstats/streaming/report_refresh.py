@@ -16,8 +16,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstats.plans.report import STANDARD_ANSWERS, summary
-from roadstats.sources.tables import EXTRACT_COLUMNS, TABLE_NAMES, CrashTables
-from roadstats.streaming.common import AVAILABLE_NOW, file_stream, rows_of, run, tagged_union
+from roadstats.sources.tables import EXTRACT_COLUMNS, TABLE_NAMES, CrashTables, string_schema
+from roadstats.streaming.common import AVAILABLE_NOW, file_stream, read_if_stored, rows_of, run, tagged_union
 
 
 def stored_tables(
@@ -54,7 +54,9 @@ def crash_report_stream_refresh(
     columns: Mapping[str, tuple[str, ...]] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process the files landed so far; return the stored summary.
+    """Process the files landed so far; return the stored summary (of empty tables if none has landed).
+
+    ``tables_root`` must be a folder of this job's own: beside files of the ingest job its rows are not read.
 
     ``max_files_per_trigger`` bounds the files of each table taken into one
     micro-batch.
@@ -72,4 +74,8 @@ def crash_report_stream_refresh(
         .start()
     )
     run(query)
-    return spark.read.parquet(summary_path)
+    found = read_if_stored(spark, summary_path)
+    if found is not None:
+        return found
+    nothing = CrashTables(*[spark.createDataFrame([], string_schema(layout[name])) for name in TABLE_NAMES])
+    return summary(nothing, STANDARD_ANSWERS)

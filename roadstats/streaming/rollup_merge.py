@@ -16,13 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.functions.predicates import integer_text
 from roadstats.operators.aggregates import union_all
-from roadstats.streaming.common import AVAILABLE_NOW, file_stream, run
+from roadstats.streaming.common import AVAILABLE_NOW, file_stream, read_if_stored, run
 from roadstats.sources.tables import TABLE_NAMES
 
 CRASH_ID = "CRASH_ID"
@@ -63,10 +62,7 @@ class VersionedTable:
         self.written: list[int] = []
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_versions")
-        except AnalysisException:
-            return None
+        return read_if_stored(self.spark, f"{self.root}/_versions")
 
     def latest_before(self, batch_id: int | None = None) -> int | None:
         log = self._log()
