@@ -26,6 +26,18 @@ def deaths_by_person_type(persons: DataFrame) -> DataFrame:
     )
 
 
+def casualties_by_age(persons: DataFrame) -> DataFrame:
+    """Person rows and rows of killed persons per ten-year age band and person type.
+
+    ``age_from`` is the band's lowest age. Ages that are not whole numbers up to 120 are counted under NULL.
+    """
+    age = F.when(F.col("PRSN_AGE").rlike("^ *0*[0-9]{1,3} *$"), F.trim("PRSN_AGE").try_cast("int"))
+    return persons.groupBy(F.when(age <= 120, (age - age % 10)).cast("int").alias("age_from"), "PRSN_TYPE_ID").agg(
+        F.count(F.lit(1)).cast("bigint").alias("persons"),
+        count_if(F.col("PRSN_INJRY_SEV_ID") == "KILLED").alias("killed"),
+    )
+
+
 def hit_and_run_by_body_style(units: DataFrame) -> DataFrame:
     """Per body style (NULL one group): unit rows, hit-and-run unit rows and their share."""
     return (

@@ -287,6 +287,10 @@ def deaths_by_person_type(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.deaths_by_person_type(*_read(spark, folder, "primary_person"))
 
 
+def casualties_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.casualties_by_age(*_read(spark, folder, "primary_person"))
+
+
 def hit_and_run_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.hit_and_run_by_body_style(*_read(spark, folder, "units"))
 
