@@ -133,6 +133,13 @@ def _key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _runs(places: Column) -> Column:
+    """Sorted ``places`` as runs (low, high) of neighbouring ones."""
+    lows = F.array_except(places, F.transform(places, lambda place: place + 1))
+    highs = F.array_except(places, F.transform(places, lambda place: place - 1))
+    return F.arrays_zip(lows.alias("low"), highs.alias("high"))
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(doc, ranges): for each text the ranges of starts at which a repeated string begins."""
     texts = docs.where(F.octet_length("text") >= LENGTH).select(_key().alias("doc"), "text")
@@ -149,12 +156,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     strings = stored(texts.join(wanted, "doc").select("text", "wanted").mapInPandas(_strings, _STRINGS))
     repeated = strings.groupBy("string").agg(F.sum("n").alias("n"), F.count("*").alias("uses")).where("n > 1")
     found = attach(strings.select("phrase", "place", "string"), stored(repeated), "string", "uses", ["phrase", "place"], "s").where("s is not null")
-    places = found.groupBy("phrase").agg(F.array_sort(F.collect_set("place")).alias("places")).join(dictionary.select("phrase", "n"), "phrase")
+    places = found.groupBy("phrase").agg(_runs(F.array_sort(F.collect_set("place"))).alias("runs")).join(dictionary.select("phrase", "n"), "phrase")
 
-    single = attach(shared.where("not all_equal"), stored(places), "phrase", "n", ["doc", "first"], "p").select("doc", F.explode("p.places").alias("place"), "first")
-    start = (F.col("first") + F.col("place")).cast("int")
-    ranges = shared.where("all_equal").select("doc", "first", "last").unionAll(single.select("doc", start, start))
-    return ranges.distinct().groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    parts = attach(shared.where("not all_equal"), stored(places), "phrase", "n", ["doc", "first"], "p").select("doc", "first", F.explode("p.runs").alias("run"))
+    ranges = shared.where("all_equal").select("doc", "first", "last").unionAll(parts.select("doc", F.col("first") + F.col("run.low"), F.col("first") + F.col("run.high")))
+    return ranges.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
