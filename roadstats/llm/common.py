@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +19,35 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _new_path(spark: SparkSession, kind: str) -> str:
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet to the shared checkpoint folder and read back.
 
     Unlike a checkpoint it is compressed and columnar, and later plans start from a plain scan.
     """
-    path = f"{require_checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, _new_path(df.sparkSession, "table"))
+
+
+@contextmanager
+def interim(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`stored` whose tables are deleted at the end of the block.
+
+    Whatever is still needed after the block must have been stored before it ends.
+    """
+    folder = _new_path(spark, "interim")
+    try:
+        yield lambda df: _written(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str, uses: str, spread_by: list[str], to: str, share: int = HEAVY_SHARE) -> DataFrame:

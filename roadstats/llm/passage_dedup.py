@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from roadstats.llm.common import attach, read, stored
+from roadstats.llm.common import attach, interim, read, stored
 
 LENGTH = 400
 TRIGGER = 300
@@ -143,22 +143,25 @@ def _runs(places: Column) -> Column:
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(doc, ranges): for each text the ranges of starts at which a repeated string begins."""
     texts = docs.where(F.octet_length("text") >= LENGTH).select(_key().alias("doc"), "text")
-    phrases = stored(texts.mapInPandas(_parse, _PHRASES))
-    triggers = phrases.groupBy("trigger").agg(F.count("*").alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high")).where("n > 1")
-    shared = attach(phrases, stored(triggers), "trigger", "n", ["doc", "first"], "t").where("t is not null")
-    shared = stored(shared.select("doc", "phrase", "first", "last", (F.col("t.low") == F.col("t.high")).alias("all_equal")))
+    with interim(docs.sparkSession) as kept:
+        phrases = kept(texts.mapInPandas(_parse, _PHRASES))
+        triggers = phrases.groupBy("trigger").agg(F.count("*").alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high")).where("n > 1")
+        shared = attach(phrases, kept(triggers), "trigger", "n", ["doc", "first"], "t").where("t is not null")
+        shared = stored(shared.select("doc", "phrase", "first", "last", (F.col("t.low") == F.col("t.high")).alias("all_equal")))
 
     # The dictionary: different phrases around shared triggers, with one place where each can be read.
     place = F.min(F.struct("doc", "first", "last")).alias("place")
     dictionary = stored(shared.where("not all_equal").groupBy("phrase").agg(F.count("*").alias("n"), place))
     wanted = dictionary.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list(F.struct("phrase", "n", "place.first", "place.last")).alias("wanted"))
     # A repeated row is read twice; its strings are all repeated anyway, so counting them twice changes nothing.
-    strings = stored(texts.join(wanted, "doc").select("text", "wanted").mapInPandas(_strings, _STRINGS))
-    repeated = strings.groupBy("string").agg(F.sum("n").alias("n"), F.count("*").alias("uses")).where("n > 1")
-    found = attach(strings.select("phrase", "place", "string"), stored(repeated), "string", "uses", ["phrase", "place"], "s").where("s is not null")
-    places = found.groupBy("phrase").agg(_runs(F.array_sort(F.collect_set("place"))).alias("runs")).join(dictionary.select("phrase", "n"), "phrase")
-
-    parts = attach(shared.where("not all_equal"), stored(places), "phrase", "n", ["doc", "first"], "p").select("doc", "first", F.explode("p.runs").alias("run"))
+    with interim(docs.sparkSession) as kept:
+        strings = kept(texts.join(wanted, "doc").select("text", "wanted").mapInPandas(_strings, _STRINGS))
+        repeated = strings.groupBy("string").agg(F.sum("n").alias("n"), F.count("*").alias("uses")).where("n > 1")
+        found = attach(strings.select("phrase", "place", "string"), kept(repeated), "string", "uses", ["phrase", "place"], "s").where("s is not null")
+        runs = found.groupBy("phrase").agg(_runs(F.array_sort(F.collect_set("place"))).alias("runs"))
+        places = stored(runs.join(dictionary.select("phrase", "n"), "phrase"))
+
+    parts = attach(shared.where("not all_equal"), places, "phrase", "n", ["doc", "first"], "p").select("doc", "first", F.explode("p.runs").alias("run"))
     ranges = shared.where("all_equal").select("doc", "first", "last").unionAll(parts.select("doc", F.col("first") + F.col("run.low"), F.col("first") + F.col("run.high")))
     return ranges.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
-from roadstats.llm.common import HEAVY_SHARE, attach, read, stored
+from roadstats.llm.common import HEAVY_SHARE, attach, interim, read, stored
 from roadstats.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -197,16 +197,17 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of sets that are similar, by an exact comparison of their shingles."""
-    pairs = stored(pairs.select("a", "b").distinct())
-    uses = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("uses"))
-    needed = sets.join(uses, "set_id").select("set_id", "uses", "first.*")
-    texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
-    found = texts.join(needed, (F.col("_hash") == F.col("text_hash")) & F.col("_id").eqNullSafe(F.col("doc_id")))
-    hashes = stored(found.select("set_id", "uses", _shingle_bytes("text").alias("hashes")))
-    hashes = hashes.dropDuplicates(["set_id"])
-    left = attach(pairs, hashes.withColumnRenamed("set_id", "a"), "a", "uses", ["b"], "one", PAIR_SHARE)
-    both = attach(left, hashes.withColumnRenamed("set_id", "b"), "b", "uses", ["a"], "other", PAIR_SHARE)
-    return stored(both.where(_alike("one.hashes", "other.hashes")).select("a", "b"))
+    with interim(docs.sparkSession) as kept:
+        pairs = kept(pairs.select("a", "b").distinct())
+        uses = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("uses"))
+        needed = sets.join(uses, "set_id").select("set_id", "uses", "first.*")
+        texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
+        found = texts.join(needed, (F.col("_hash") == F.col("text_hash")) & F.col("_id").eqNullSafe(F.col("doc_id")))
+        hashes = kept(found.select("set_id", "uses", _shingle_bytes("text").alias("hashes")))
+        hashes = hashes.dropDuplicates(["set_id"])
+        left = attach(pairs, hashes.withColumnRenamed("set_id", "a"), "a", "uses", ["b"], "one", PAIR_SHARE)
+        both = attach(left, hashes.withColumnRenamed("set_id", "b"), "b", "uses", ["a"], "other", PAIR_SHARE)
+        return stored(both.where(_alike("one.hashes", "other.hashes")).select("a", "b"))
 
 
 def _rest_of_large_groups(groups: DataFrame, links: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -228,6 +229,23 @@ def _rest_of_large_groups(groups: DataFrame, links: DataFrame, sets: DataFrame,
     return links
 
 
+def _sets(signed: DataFrame) -> DataFrame:
+    """(set_id, first, copies) for every distinct set: the row that stands for it and the number of its rows."""
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    return stored(signed.where("n > 0").groupBy("set_id").agg(F.min(first).alias("first"), F.count("*").alias("copies")))
+
+
+def _candidates(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of sets that share an index entry, as :func:`_groups` gives them.
+
+    Of sets with very many copies only the first is indexed; there are at most HEAVY_SHARE of them.
+    """
+    heavy = sets.where(F.col("copies") * HEAVY_SHARE >= signed.count()).select(F.col("set_id").alias("_set"), F.col("first.doc_id").alias("_first"))
+    indexed = signed.join(F.broadcast(heavy), F.col("set_id") == F.col("_set"), "left").where(F.col("_set").isNull() | F.col("doc_id").eqNullSafe(F.col("_first")))
+    rows = indexed.select(F.explode("entries").alias("entry"), "set_id", "n").repartition("entry").sortWithinPartitions("entry", "set_id")
+    return stored(rows.mapInArrow(_groups, "entry long, a long, b long, fits boolean, large boolean"))
+
+
 def similarity_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -237,15 +255,11 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     sign = _signer(docs.sparkSession.sparkContext.broadcast(_common_shingles(docs)))
-    signed = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sign("text").alias("s")).select("doc_id", "text_hash", "s.*"))
-    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    sets = stored(signed.where("n > 0").groupBy("set_id").agg(F.min(first).alias("first"), F.count("*").alias("copies")))
-
-    # Of sets with very many copies only the first is indexed; there are at most HEAVY_SHARE of them.
-    heavy = sets.where(F.col("copies") * HEAVY_SHARE >= signed.count()).select(F.col("set_id").alias("_set"), F.col("first.doc_id").alias("_first"))
-    indexed = signed.join(F.broadcast(heavy), F.col("set_id") == F.col("_set"), "left").where(F.col("_set").isNull() | F.col("doc_id").eqNullSafe(F.col("_first")))
-    rows = indexed.select(F.explode("entries").alias("entry"), "set_id", "n").repartition("entry").sortWithinPartitions("entry", "set_id")
-    groups = stored(rows.mapInArrow(_groups, "entry long, a long, b long, fits boolean, large boolean"))
+    with interim(docs.sparkSession) as kept:
+        with_entries = kept(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sign("text").alias("s")).select("doc_id", "text_hash", "s.*"))
+        signed = stored(with_entries.drop("entries"))
+        sets = _sets(signed)
+        groups = _candidates(with_entries, sets)
 
     links = _compared(groups.where("fits"), sets, docs)
     links = _rest_of_large_groups(groups, links, sets, docs)
