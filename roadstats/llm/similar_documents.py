@@ -211,19 +211,21 @@ def _compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _rest_of_large_groups(groups: DataFrame, links: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links that comparing large groups with their first sets has missed, added to ``links``."""
+    """Links with the components of ``links`` and of those that comparing large groups with their first sets has missed."""
     large = groups.where("large").select("entry").distinct()
     members = groups.join(large, "entry", "left_semi").select("entry", F.explode(F.array("a", "b")).alias("set_id")).distinct()
     members, pivots = stored(members), FIRST_PIVOTS
     while not members.isEmpty():
-        roots = components(links).withColumnRenamed("node", "set_id")
+        found = components(links)
+        stars = found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))  # say the same with fewer links
+        roots = found.withColumnRenamed("node", "set_id")
         placed = members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         split = placed.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         rank = F.row_number().over(Window.partitionBy("entry").orderBy("set_id"))
         ranked = stored(placed.join(split, "entry", "left_semi").withColumn("rank", rank))
         pivot = ranked.where(F.col("rank") <= pivots).select("entry", F.col("set_id").alias("a"), F.col("root").alias("root_a"))
         pairs = ranked.withColumnRenamed("set_id", "b").join(pivot, "entry").where("a < b and root != root_a")
-        links = stored(links.unionAll(_compared(pairs, sets, docs)))
+        links = stored(stars.unionAll(_compared(pairs, sets, docs)))
         members = ranked.where(F.col("rank") > pivots).select("entry", "set_id")
         pivots *= 4
     return links
