@@ -25,71 +25,54 @@ CRASH_ID = "CRASH_ID"
 WIDE_COUNT = "decimal(38,0)"
 
 
-# A key with at least this many left rows is spread over salts.
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are salted; further ones join with salt 0.
-MAX_HOT_KEYS = 1000
-# Left rows per salt of a hot key, and the most salts one key may take.
-ROWS_PER_SALT = 1_000_000
-MAX_SALTS = 10_000
+# A key with more rows than this on one side has them split into parts of about this size.
+ROWS_PER_PART = 1_000_000
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    min_rows: int,
-    limit: int = MAX_HOT_KEYS,
-    rows_per_salt: int = ROWS_PER_SALT,
-    max_salts: int = MAX_SALTS,
-) -> DataFrame:
-    """The ``limit`` largest keys with at least ``min_rows`` rows, each with its salt count.
+def hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """Every key with more than ``rows_per_part`` rows on a side, with the number of parts for each side.
 
-    At most ``limit`` rows: ``key`` and ``_salts``, the number of buckets that
-    key's rows are spread over (about ``rows_per_salt`` rows each).
+    There are fewer of them than both tables have rows divided by ``rows_per_part``.
     """
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    salts = F.least(F.lit(max_salts), F.greatest(F.lit(2), F.ceil(F.col("_rows") / F.lit(rows_per_salt))))
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    rows = left.select(key, one.alias("l"), none.alias("r")).unionAll(right.select(key, none, one))
+    counts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    parts = [F.greatest(one, F.ceil(F.col(side) / rows_per_part)) for side in ("l", "r")]
+    return counts.filter(F.greatest("l", "r") > rows_per_part).select(
+        key, parts[0].alias("_left_parts"), parts[1].alias("_right_parts")
+    )
+
+
+def _in_parts(df: DataFrame, hot: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    """``df`` with each row in one part of its own side, copied to every part of the other side.
+
+    Rows are dealt by their place in the input, so equal rows are spread as well.
+    """
+    own_parts, other_parts = (F.coalesce(f"_{side}_parts", F.lit(1).cast("bigint")) for side in (own, other))
+    numbered = df.withColumn("_row", F.monotonically_increasing_id())
     return (
-        counts.filter(F.col("_rows") >= min_rows)
-        .orderBy(F.col("_rows").desc(), F.col(key))
-        .limit(limit)
-        .select(key, salts.cast("bigint").alias("_salts"))
+        numbered.join(hot, key, "left")
+        .withColumn(f"_{own}_part", F.pmod("_row", own_parts))
+        .withColumn(f"_{other}_part", F.explode(F.sequence(F.lit(0).cast("bigint"), other_parts - 1)))
+        .drop("_row", "_left_parts", "_right_parts")
     )
 
 
-def join_on_key(
-    left: DataFrame,
-    right: DataFrame,
-    key: str = CRASH_ID,
-    hot_rows: int = HOT_KEY_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
+def join_on_key(left: DataFrame, right: DataFrame, key: str = CRASH_ID, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Inner equi-join keeping one copy of ``key``: key, left columns, right columns.
 
-    NULL keys never match. Keys holding at least ``hot_rows`` left rows (the
-    ``max_hot_keys`` largest of them, a list small enough to broadcast) are
-    spread out: each such key's left rows go to one of several salt buckets by a
-    hash of the whole row, and its right rows are copied to every bucket. All
-    other keys use salt 0 on both sides. One shuffle join on (key, salt) then
-    yields every pair exactly once, with a hot key's pairs made by many tasks;
-    hot keys past the list still meet adaptive execution's skew splitting.
+    NULL keys never match. A key with more than ``rows_per_part`` rows on either side has that side's rows
+    split into parts, and the other side's rows copied to each of them, so that many tasks make its pairs.
+    All other keys have one part. One shuffle join on (key, parts) yields every pair exactly once.
+
+    Both inputs should come from stored tables: a lost task that runs again must find its rows in the
+    same order to deal them to the same parts.
     """
-    hot = F.broadcast(hot_keys(left, key, hot_rows, max_hot_keys, rows_per_salt))
+    hot = hot_keys(left, right, key, rows_per_part)
     columns = [key] + [c for c in left.columns if c != key] + [c for c in right.columns if c != key]
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    salted_left = left.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_salts").isNull(), F.lit(0).cast("bigint")).otherwise(F.pmod(row_hash, F.col("_salts")))
-    )
-    copied_right = right.join(hot, key, "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_salts").isNull(), F.array(F.lit(0).cast("bigint"))).otherwise(
-                F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1)
-            )
-        ),
+    pairs = _in_parts(left, hot, key, "left", "right").join(
+        _in_parts(right, hot, key, "right", "left"), [key, "_left_part", "_right_part"]
     )
-    pairs = salted_left.drop("_salts").join(copied_right.drop("_salts"), [key, "_salt"], "inner")
     return pairs.select(*columns)
 
 

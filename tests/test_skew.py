@@ -92,6 +92,6 @@ def test_hot_crash_matches_reference_sql(spark, skewed_folder, name):
 def test_salted_join_on_the_hot_crash(spark, skewed_folder):
     persons = spark.read.parquet(f"{skewed_folder}/primary_person.parquet")
     units = spark.read.parquet(f"{skewed_folder}/units.parquet")
-    split = join_on_key(persons, units, hot_rows=500, rows_per_salt=200)
+    split = join_on_key(persons, units, rows_per_part=200)
     plain = persons.join(units, "CRASH_ID")
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
