@@ -3,7 +3,8 @@
 On a cluster the submitter owns the master, memory and checkpoint folder; this
 module only fills in SQL settings the jobs rely on when the submitter left them
 unset: adaptive execution (runtime coalescing of small shuffles and splitting
-of skewed join partitions), ANSI SQL semantics and a UTC session time zone.
+of skewed join partitions), ANSI SQL semantics, a UTC session time zone, and
+streaming state on disk instead of in executor memory.
 
 Shuffles start wide (``initialPartitionNum``) and adaptive execution merges
 their output into partitions of about the advisory size, so one setting serves
@@ -22,6 +23,7 @@ SQL_DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
