@@ -7,8 +7,8 @@ whole corpus as their pointwise mutual information in relation to the informatio
 
     disclosure(t, v) = log(n(t, v) * N / (n(t) * n(v))) / log(N / n(v))
 
-It is 1 for a word found only beside the value and 0 for one that has nothing to do with it. Counted are
-different surroundings, so that a text copied a thousand times is one piece of evidence. Words next to a
+It is 1 for a word found only beside the value and 0 for one that has nothing to do with it. All four counts
+are of different surroundings, so that a text copied a thousand times is one piece of evidence. Words next to a
 value that reach ``GENERALISE`` are replaced by a placeholder there, from ``REMOVE`` on they are dropped.
 """
 
@@ -25,6 +25,8 @@ REMOVE = 0.95
 MIN_SUPPORT = 3
 #: Characters on either side of a value that are its surroundings.
 REACH = 60
+#: Words on either side of a word that are its surroundings, about as far as ``REACH``.
+REACH_WORDS = 8
 #: Tables of words up to this many rows are broadcast, larger ones are joined by shuffle.
 BROADCAST_ROWS = 100_000
 
@@ -110,6 +112,14 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def _word_surroundings(docs: DataFrame) -> DataFrame:
+    """(term, surroundings) for every word of every text."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), F.lit(0))
+    around = lambda word, at: F.xxhash64(F.slice("words", F.greatest(at + 1 - REACH_WORDS, F.lit(1)), F.least(at, F.lit(REACH_WORDS)) + REACH_WORDS + 1))
+    placed = F.transform("words", lambda word, at: F.struct(word.alias("term"), around(word, at).alias("surroundings")))
+    return docs.select(words.alias("words")).select(F.explode(placed).alias("w")).select("w.*")
+
+
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame | None:
     """(value, term, disclosure) of the words that give a value away, or None if there are none."""
     near = found.select(F.explode("near").alias("n")).select("n.value", "n.surroundings", F.explode(F.array_distinct(F.transform("n.words", lambda w: w["term"]))).alias("term"))
@@ -119,11 +129,12 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame | None:
         return None
     values = found.select(F.explode("near").alias("n")).select("n.value", "n.surroundings").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
     terms = _small(stored(together.select("term").distinct()))
-    every_word = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), F.lit(0)))).alias("term"))
-    n_term = every_word.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    n_docs = float(docs.count())
-    information = F.log(n_docs / F.least(F.col("n_value"), F.lit(n_docs / 2)))
-    mutual = F.log(F.col("n_both") * n_docs / (F.greatest("n_term", "n_both") * F.col("n_value")))
+    n_term = _word_surroundings(docs).join(terms, "term", "left_semi").groupBy("term").agg(F.approx_count_distinct("surroundings").alias("n_term"))
+    # Every word has surroundings of its own, which overlap with those of its neighbours.
+    n_places = _word_surroundings(docs).agg(F.approx_count_distinct("surroundings")).first()[0]
+    n_all = max(n_places / (2 * REACH_WORDS + 1), 2.0)
+    information = F.log(n_all / F.least(F.col("n_value"), F.lit(n_all / 2)))
+    mutual = F.log(F.col("n_both") * n_all / (F.greatest("n_term", "n_both") * F.col("n_value")))
     scored = together.join(n_term, "term").join(values, "value").select("value", "term", (mutual / information).alias("disclosure"))
     scored = stored(scored.where(F.col("disclosure") >= GENERALISE))
     return None if scored.isEmpty() else scored

@@ -88,6 +88,15 @@ def test_words_that_stand_only_beside_a_value_are_masked(spark):
     assert {(row.doc_id, row.text) for row in texts if row.doc_id < 100} == set(plain)
 
 
+def test_copies_do_not_hide_a_disclosing_word(spark):
+    plain = [(number, " ".join(words(40, number))) for number in range(200)]
+    # Made-up person and address.
+    telling = [(1000 + n, " ".join(words(20, 200 + n)) + " write Marlowe x@example.com today " + " ".join(words(20, 300 + n))) for n in range(4)]
+    copies = [(2000 + n, telling[0][1]) for n in range(100)]
+    docs = spark.createDataFrame(plain + telling + copies, "doc_id long, text string")
+    assert private_terms.sanitised(docs).where("text like '%Marlowe%'").count() == 0
+
+
 def test_shards_are_even_and_gapless(docs, rows):
     found = shards.assign_shards(docs, 4).collect()
     assert len(found) == len(rows)
