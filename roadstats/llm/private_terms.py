@@ -8,8 +8,9 @@ whole corpus as their pointwise mutual information in relation to the informatio
     disclosure(t, v) = log(n(t, v) * N / (n(t) * n(v))) / log(N / n(v))
 
 It is 1 for a word found only beside the value and 0 for one that has nothing to do with it. All four counts
-are of different surroundings, so that a text copied a thousand times is one piece of evidence. Words next to a
-value that reach ``GENERALISE`` are replaced by a placeholder there, from ``REMOVE`` on they are dropped.
+are of different surroundings, so that a text copied a thousand times is one piece of evidence. In every text
+that holds the value, words that reach ``GENERALISE`` are replaced by a placeholder wherever they stand, from
+``REMOVE`` on they are dropped.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ _WORD = r"(?<=[^\p{L}])\p{L}{3,}+(?=[^\p{L}])"
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
-def _located(text: Column, pattern: str, kind: str) -> Column:
+def _located(text: Column, pattern: str | Column, kind: str) -> Column:
     """Matches of ``pattern`` as (kind, start, end, value), in characters of ``text``."""
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     pairs = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
@@ -140,20 +141,29 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame | None:
     return None if scored.isEmpty() else scored
 
 
+def _any_of(terms: Column) -> Column:
+    """A pattern for whole words that are one of ``terms`` in any case; null without terms."""
+    # The lower case of a dotted capital I has a second character, which the capital itself has not.
+    words = F.transform(terms, lambda term: F.replace(term, F.lit("i\u0307"), F.lit("i\u0307?")))
+    return F.when(F.size(terms) > 0, F.concat(F.lit(r"(?iu)(?<=[^\p{L}])(?:"), F.array_join(words, "|"), F.lit(r")(?=[^\p{L}])")))
+
+
 def term_spans(docs: DataFrame, found: DataFrame) -> DataFrame | None:
-    """(key, terms) for the rows with disclosing words: where they stand and which kind of span they are."""
+    """(key, terms) for the rows with disclosing words: where they stand and which kind of span they are.
+
+    A word that gives a value away does so anywhere in a text that holds the value.
+    """
     disclosing = disclosing_terms(docs, found)
     if disclosing is None:
         return None
-    placed = found.select("key", F.explode("near").alias("n")).select("key", "n.value", F.explode("n.words").alias("w")).select("key", "value", "w.*")
-    kind = F.when(F.max("disclosure") >= REMOVE, "removed_term").otherwise("term")
-    return (
-        placed.join(_small(disclosing), ["value", "term"])
-        .groupBy("key", "start", "end", "term")
-        .agg(kind.alias("kind"))
-        .groupBy("key")
-        .agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", F.col("term").alias("value")))).alias("terms"))
-    )
+    held = found.select("key", F.explode(F.array_distinct(F.transform("spans", lambda span: span["value"]))).alias("value"))
+    told = held.join(_small(disclosing), "value").groupBy("key", "term").agg((F.max("disclosure") >= REMOVE).alias("removed"))
+    told = told.groupBy("key").agg(*[F.collect_set(F.when(F.col("removed") == removed, F.col("term"))).alias(kind) for kind, removed in (("removed_term", True), ("term", False))])
+    texts = docs.select(row_key().alias("key"), F.concat(F.lit(" "), "text", F.lit(" ")).alias("padded")).join(told, "key").dropDuplicates(["key"])
+    none = F.array().cast(_SPAN)
+    placed = F.concat(*[F.coalesce(_located(F.col("padded"), _any_of(F.col(kind)), kind), none) for kind in ("removed_term", "term")])
+    unpadded = lambda s: F.struct(s["kind"].alias("kind"), (s["start"] - 1).alias("start"), (s["end"] - 1).alias("end"), F.lower(s["value"]).alias("value"))
+    return texts.select("key", F.array_sort(F.transform(placed, unpadded)).alias("terms")).where(F.size("terms") > 0)
 
 
 def _written(spans: Column) -> Column:

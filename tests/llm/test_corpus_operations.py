@@ -97,6 +97,19 @@ def test_copies_do_not_hide_a_disclosing_word(spark):
     assert private_terms.sanitised(docs).where("text like '%Marlowe%'").count() == 0
 
 
+def test_a_disclosing_word_is_masked_in_the_whole_text(spark):
+    plain = [(number, " ".join(words(40, number))) for number in range(60)]
+    # Made-up person and address; the name comes back far from the address.
+    telling = [(100 + n, " ".join(words(20, 200 + n)) + " write Marlowe x@example.com today " + " ".join(words(40, 300 + n)) + " MARLOWE, Marlowes") for n in range(4)]
+    docs = spark.createDataFrame(plain + telling, "doc_id long, text string")
+    texts = [row.text for row in private_terms.sanitised(docs).where("doc_id >= 100").collect()]
+    assert len(texts) == 4 and all("marlowe" not in text.lower().removesuffix(", marlowes") and text.endswith(", Marlowes") for text in texts)
+    spans = private_terms.span_report(docs).where("doc_id >= 100").collect()
+    for row, (_, text) in zip(sorted(spans), telling):
+        places = [span.split(":")[1:] for span in row.spans.split(",") if "term" in span]
+        assert [text[int(start) : int(end)] for start, end in places].count("MARLOWE") == 1
+
+
 def test_shards_are_even_and_gapless(docs, rows):
     found = shards.assign_shards(docs, 4).collect()
     assert len(found) == len(rows)
