@@ -176,6 +176,14 @@ def test_packing_gives_every_text_back_without_conflicts(docs, rows):
     assert max(named.values()) == 1
 
 
+def test_near_copies_are_packed_apart(spark):
+    base = words(100, 7)
+    texts = [" ".join(base[:at] + ["changed"] + base[at + 1 :]) for at in (10, 50, 90)] + [" ".join(words(100, seed)) for seed in range(20, 23)]
+    docs = spark.createDataFrame([(number, text, f"s{number}") for number, text in enumerate(texts)], "doc_id long, text string, source string")
+    bins = {row.doc_id: row.bin for row in packing.pack_near_copies_apart(docs).collect()}
+    assert len(bins) == 6 and len({bins[number] for number in range(3)}) == len(set(bins.values())) == 3
+
+
 def test_languages_on_held_out_texts(spark):
     letters = {"aa": "abcdefgh", "bb": "ijklmnop"}
     rows = [(number, " ".join(words(30, number, letters[lang])), lang) for number, lang in enumerate(list(letters) * 40)]
