@@ -4,10 +4,11 @@ A benchmark item occurs in a document where ``WINDOW`` of its consecutive words
 window up at every position of the corpus would be wasteful, so the search starts from rare words:
 
 1. count in how many documents each benchmark word occurs;
-2. in each window choose the rarest word as its lead; a window with a word that no document has is out;
+2. in each window choose the rarest words as its leads: one for an exact match, and one more for every word
+   that a near match may lack, so that at least one lead is there; a window that lacks more words is out;
 3. index the documents: a posting (word, document, position) for every occurrence of a lead word, kept
    with the words around it;
-4. join windows and postings on the lead word. The lead's offset fixes where the window would start, and
+4. join windows and postings on the lead words. The lead's offset fixes where the window would start, and
    the neighbours at their own offsets must be the window's other words (an exact match) or most of them
    must at least be close by (a near match).
 
@@ -66,8 +67,8 @@ def _document_counts(docs: DataFrame, vocabulary) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word string, n_docs long").groupBy("word").agg(F.sum("n_docs").alias("n_docs"))
 
 
-def _windows(items: DataFrame, n_docs) -> DataFrame:
-    """Each window of each item with its lead; windows that cannot occur are left out."""
+def _windows(items: DataFrame, n_docs, near: bool) -> DataFrame:
+    """Each window of each item with each of its leads; windows that cannot occur, or be near, are left out."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = n_docs.value
@@ -78,9 +79,10 @@ def _windows(items: DataFrame, n_docs) -> DataFrame:
                 size = min(WINDOW, len(words))
                 for start in range(len(words) - size + 1) if words else ():
                     window = words[start : start + size]
-                    if all(word in counts for word in window):
-                        lead = min(range(size), key=lambda at: (counts[window[at]], window[at], at))
-                        rows.append((item_id, window[lead], lead, window))
+                    rarest = sorted(set(window), key=lambda word: (counts.get(word, 0), word))
+                    may_lack = max(len(rarest) - NEAR_WORDS, 0) if near else 0
+                    if rarest[may_lack] in counts:
+                        rows += [(item_id, lead, window.index(lead), window) for lead in rarest[: may_lack + 1] if lead in counts]
             yield pd.DataFrame(rows, columns=["item_id", "lead", "lead_at", "window"], dtype=object)
 
     return items.mapInPandas(cut, "item_id string, lead string, lead_at int, window array<string>")
@@ -106,12 +108,12 @@ def _indexer(leads):
     return index
 
 
-def _block_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
+def _block_matches(docs: DataFrame, items: DataFrame, near: bool) -> DataFrame:
     """(key, item_id, start, size, exact) for every place where an item of the block occurs or is near."""
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast({row.word.encode() for row in _distinct_words(items).toLocalIterator()})
     n_docs = context.broadcast({row.word: row.n_docs for row in _document_counts(docs, vocabulary).toLocalIterator()})
-    windows = stored(_windows(items, n_docs).distinct())
+    windows = stored(_windows(items, n_docs, near).distinct())
     leads = context.broadcast({row.lead.encode() for row in windows.select("lead").distinct().toLocalIterator()})
     postings = docs.select(row_key().alias("key"), F.explode(_indexer(leads)("text").getField("postings")).alias("p")).select("key", "p.*")
 
@@ -122,19 +124,22 @@ def _block_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     return (
         postings.join(F.broadcast(windows), F.col("word") == F.col("lead"))
         .withColumn("exact", from_start & (phrase == F.col("window")))
-        .where(F.col("exact") | (common >= NEAR_WORDS))
+        .where(F.col("exact") | (common >= NEAR_WORDS) if near else F.col("exact"))
         .select("key", "item_id", start.alias("start"), F.size("window").alias("size"), "exact")
     )
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Every exact or near occurrence of a window of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text)."""
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, near: bool = True) -> DataFrame:
+    """Every exact or near occurrence of a window of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
+
+    Without ``near`` only exact ones are searched for.
+    """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     slim = docs.select("doc_id", "text")
-    found = [_block_matches(slim, items.where(block == number)) for number in range(blocks)]
+    found = [_block_matches(slim, items.where(block == number), near) for number in range(blocks)]
     return stored(reduce(DataFrame.unionAll, found).distinct())
 
 
@@ -175,7 +180,7 @@ def overlap_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no exact benchmark window, with their columns as they came."""
-    bad = benchmark_matches(docs, benchmark).where("exact").select(F.col("key").alias("_bad")).distinct()
+    bad = benchmark_matches(docs, benchmark, near=False).select(F.col("key").alias("_bad")).distinct()
     return docs.join(bad, row_key() == F.col("_bad"), "left_anti")
 
 

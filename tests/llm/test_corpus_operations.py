@@ -160,6 +160,17 @@ def test_benchmark_windows(spark, docs, rows):
     assert kept.columns == docs.columns and kept.count() == len(rows) - found.count()
 
 
+def test_near_benchmark_passages_without_their_rarest_words(spark):
+    passage = words(10, 5)
+    common = [(number, " ".join(passage[2:])) for number in range(3)]
+    replaced = [(10, " ".join(["other", *passage[1:]])), (11, " ".join(["other", "words", *passage[2:]])), (12, " ".join(["three", "other", "words", *passage[3:]]))]
+    unseen = spark.createDataFrame([("a", " ".join(passage))], "item_id string, text string")
+    for rows in (replaced, replaced + common + [(20, passage[0]), (21, passage[1])]):
+        found = benchmark_overlap.overlap_report(spark.createDataFrame(rows, "doc_id long, text string"), unseen).collect()
+        near = {row.doc_id for row in found if row.n_near_items}
+        assert near == {10, 11} | {row[0] for row in rows if row in common} and not any(row.contaminated for row in found)
+
+
 def test_packing_gives_every_text_back_without_conflicts(docs, rows):
     pieces = packing.pack(docs, capacity=1000).collect()
     texts = Counter()
