@@ -8,7 +8,10 @@ normalised to 0..1: a menu that looks and reads the same everywhere has importan
 A page keeps the text of its article, or of its body where it marks no article, without
 
 * branches that name their own role: menus, headers, footers, sidebars, notices, adverts, forms, comments;
-* branches of low importance on their host, and single texts that most of the host's pages repeat.
+* branches of low importance on their host, and single texts that most of the host's pages repeat, unless
+  they are headings or paragraphs of the article.
+
+Pages with the same main text are one page of the tree, whatever menus and adverts surround it.
 """
 
 from __future__ import annotations
@@ -47,6 +50,9 @@ _ASIDE_WORDS = set(
     "replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Elements of running text: what an article says in them may be said in others, too.
+_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+
 #: Whole pages are not set aside for a name like "has-sidebar"; an article is if it is a reader's comment.
 _ASIDE_WORDS_OF = {"html": set(), "body": set(), "main": set(), "article": {"comment", "comments", "reply"}}
 
@@ -114,18 +120,22 @@ def _hash(*parts: str) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(parts)) - (1 << 63)
 
 
-_NODE = StructType([StructField("branch", LongType()), StructField("layout", LongType()), StructField("text", LongType())])
+_NODE = StructType([StructField("page", LongType()), StructField("branch", LongType()), StructField("layout", LongType()), StructField("text", LongType())])
 
 
 @F.pandas_udf(ArrayType(_NODE))
 def _tree_nodes(pages: pd.Series) -> pd.Series:
-    """What a page adds to its host's tree: (branch, layout, null) and (branch, null, text), each once."""
+    """What a page adds to its host's tree: (page, branch, layout, null) and (page, branch, null, text), each once.
+
+    One more node without a branch stands for the page itself.
+    """
 
     def nodes(html: str) -> list[dict]:
         texts, elements = blocks(html)
         found = {(_hash(e.path), _hash(*e.children), None) for e in elements if e.children}
         found |= {(_hash(e.path), None, _hash(e.path, text)) for e, text in texts if not e.aside}
-        return [dict(zip(("branch", "layout", "text"), node)) for node in found]
+        page = _hash(_kept_text(texts, elements, set()))
+        return [dict(zip(("page", "branch", "layout", "text"), (page, *node))) for node in [(None, None, None), *found]]
 
     return pd.Series([nodes(html) for html in pages], dtype=object)
 
@@ -138,13 +148,12 @@ def host_of(url: Column) -> Column:
 def host_noise(pages: DataFrame) -> DataFrame:
     """One row per host with a template: the branches and single texts that belong to it.
 
-    Equal pages of a host count once. Only what half of the pages share is listed, so a host's lists
+    Pages of a host with the same main text count once. Only what half of the pages share is listed, so a host's lists
     are no longer than twice what one page holds.
     """
-    nodes = pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), _tree_nodes("html").alias("nodes")).select("host", "page", F.explode("nodes").alias("n"))
-    nodes = nodes.select("host", "page", "n.*").distinct()
-    hosts = pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page")).distinct().groupBy("host").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= MIN_PAGES)
+    nodes = pages.select(host_of(F.col("url")).alias("host"), F.explode(_tree_nodes("html")).alias("n")).select("host", "n.*").distinct()
     seen = stored(nodes.groupBy("host", "branch", "layout", "text").agg(F.count("*").alias("n")))
+    hosts = seen.where("branch is null").select("host", F.col("n").alias("n_pages")).where(F.col("n_pages") >= MIN_PAGES)
     is_text = F.col("text").isNotNull()
     entropy = lambda of: F.log(F.sum(F.when(of, F.col("n")))) - F.sum(F.when(of, F.col("n") * F.log("n"))) / F.sum(F.when(of, F.col("n")))
     branches = seen.groupBy("host", "branch").agg(
@@ -161,14 +170,14 @@ def host_noise(pages: DataFrame) -> DataFrame:
     return lists.join(hosts, "host")
 
 
-def _main_text(html: str | None, noise: set[int]) -> str:
-    texts, elements = blocks(html)
+def _kept_text(texts: list[tuple[Element, str]], elements: list[Element], noise: set[int]) -> str:
     has_main = any(element.main and not element.aside for element in elements)
     kept = []
     for element, text in texts:
         if element.aside or (has_main and not element.main):
             continue
-        if noise and (_hash(element.path) in noise or _hash(element.path, text) in noise):
+        is_prose = element.main and element.tag in _PROSE
+        if noise and (_hash(element.path) in noise or (not is_prose and _hash(element.path, text) in noise)):
             continue
         kept.append(text)
     return " ".join(kept)
@@ -176,7 +185,7 @@ def _main_text(html: str | None, noise: set[int]) -> str:
 
 @F.pandas_udf(StringType())
 def _texts(pages: pd.Series, noise: pd.Series) -> pd.Series:
-    return pd.Series([_main_text(html, set() if items is None else set(items)) for html, items in zip(pages, noise)], dtype=object)
+    return pd.Series([_kept_text(*blocks(html), set() if items is None else set(items)) for html, items in zip(pages, noise)], dtype=object)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

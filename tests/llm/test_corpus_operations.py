@@ -218,6 +218,15 @@ def test_main_text_without_what_surrounds_it(spark):
     assert (found[50], found[51]) == ("", "plain text")
 
 
+def test_repeated_articles_keep_their_text(spark):
+    page = "<nav>Menu {0}</nav><article><h1>Title {1}</h1><p>By {2}</p><p>Text {1}</p><div>More {1}</div><div>Subscribe now</div></article>"
+    pages = [page.format(n, f"n{n}", "Ann" if n % 3 else f"guest {n}") for n in range(12)] + [page.format(n, "copied", "Ann") for n in range(12, 40)]
+    rows = [(n, "https://a.example/x", html) for n, html in enumerate(pages)]
+    found = {row.page_id: row.text for row in host_templates.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "Title n1 By Ann Text n1 More n1"
+    assert {found[n] for n in range(12, 40)} == {"Title copied By Ann Text copied More copied"}
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     long = "<p>ü</p>" * 200
     pages = [(1, "http://a/", long), (2, "http://b/", long), (3, None, "short"), (4, "x\r\ny", "short"), (None, "u", None)]
