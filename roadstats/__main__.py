@@ -1,6 +1,7 @@
 """Command line for the crash jobs, for ``spark-submit`` or ``python -m roadstats``.
 
     roadstats load    --config job.yaml     # CSV extracts -> Parquet tables
+    roadstats store   --config job.yaml     # all five extracts -> typed tables by crash year
     roadstats profile --config job.yaml     # column profile, exact repeats, required columns
     roadstats report  --config job.yaml     # ten standard answers + summary
     roadstats report  --config job.yaml --as-asked
@@ -23,12 +24,13 @@ from roadstats.plans.quality import run_quality_report
 from roadstats.plans.report import explain_report, run_report
 from roadstats.session import get_session
 from roadstats.sources.csv_load import crash_csv_load
+from roadstats.sources.store import crash_store_build
 from roadstats.streaming import ingest, report_refresh, rollup_merge
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="roadstats", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=("load", "profile", "report", "ingest", "refresh", "rollup"))
+    parser.add_argument("job", choices=("load", "store", "profile", "report", "ingest", "refresh", "rollup"))
     parser.add_argument("--config", required=True, help="YAML or JSON job configuration")
     parser.add_argument("--as-asked", action="store_true", help="answer the questions as worded")
     parser.add_argument("--parallelism", type=int, default=4, help="analyses submitted at once")
@@ -43,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     tables = {name: f"{config.tables.rstrip('/')}/{name}" for name in config.inputs}
     if args.job == "load":
         crash_csv_load(spark, config).show(truncate=False)
+    elif args.job == "store":
+        crash_store_build(spark, config).show(truncate=False)
     elif args.job == "profile":
         for name, path in run_quality_report(spark, config).items():
             print(f"{name}: {path}")

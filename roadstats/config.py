@@ -8,10 +8,12 @@ A YAML (or JSON) file such as::
       units: data/Units_use.csv
       charges: data/Charges_use.csv
       damages: data/Damages_use.csv
+      crashes: data/Crashes_use.csv    # only for the crash store
     output:
       analysis_results: output/analysis_results/
       summary_reports: output/summary_reports/
       tables: output/tables/      # columnar copies written by the load job
+      store: output/store/        # typed tables by crash year, written by the store job
       format: parquet             # format of stored results: parquet or csv
     stream:                       # only for the streaming jobs
       checkpoints: output/checkpoints/
@@ -51,6 +53,8 @@ class JobConfig:
     checkpoints: str = "output/checkpoints"
     trigger: str = "available_now"
     max_files_per_trigger: int | None = None
+    crashes: str | None = None
+    store: str = "output/store"
     extra: dict = field(default_factory=dict)
 
     def __post_init__(self):
@@ -69,6 +73,7 @@ class JobConfig:
         multiline = bool(inp.pop("multiline", False))
         inputs = {name: inp[f"{name}_path"] if f"{name}_path" in inp else inp.get(name) for name in TABLE_NAMES}
         inputs = {k: v for k, v in inputs.items() if v}
+        crashes = inp.get("crashes_path", inp.get("crashes"))
         return cls(
             inputs=inputs,
             input_format=fmt,
@@ -80,6 +85,8 @@ class JobConfig:
             checkpoints=stream.get("checkpoints", cls.checkpoints),
             trigger=str(stream.get("trigger", cls.trigger)),
             max_files_per_trigger=stream.get("max_files_per_trigger"),
+            crashes=crashes,
+            store=out.get("store", cls.store),
             extra={k: v for k, v in raw.items() if k not in ("input", "output", "stream")},
         )
 
@@ -110,6 +117,8 @@ class JobConfig:
             analysis_results=f"{root}/analysis_results",
             summary_reports=f"{root}/summary_reports",
             tables=f"{root}/tables",
+            crashes=f"{folder}/crashes.{input_format}",
+            store=f"{root}/store",
         )
 
 

@@ -46,24 +46,11 @@ PLACEHOLDER_TEXTS = ("NA", "NULL", "UNKNOWN", "N/A")
 # The make and colour placeholder.
 NA = "NA"
 
-# A base-10 integer with optional sign and surrounding whitespace.
-_INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
-
 
 def col(name: str) -> Column:
     return F.col(name)
 
 
-def integer_text(c: Column | str) -> Column:
-    """The value of an integer text as ``bigint``; NULL for any other text.
-
-    ``' 3'`` and ``'+3'`` read as 3; ``'3.0'``, ``'NA'`` and NULL read as NULL and
-    never raise, whatever the ANSI setting.
-    """
-    c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_extract(c, _INTEGER_TEXT, 1).try_cast("bigint")
-
-
 def has_crash() -> Column:
     return F.col("CRASH_ID").isNotNull()
 

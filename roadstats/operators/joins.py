@@ -63,13 +63,16 @@ def join_on_key(left: DataFrame, right: DataFrame, key: str = CRASH_ID, rows_per
 
     NULL keys never match. A key with more than ``rows_per_part`` rows on either side has that side's rows
     split into parts, and the other side's rows copied to each of them, so that many tasks make its pairs.
-    All other keys have one part. One shuffle join on (key, parts) yields every pair exactly once.
+    All other keys have one part. One shuffle join on (key, parts) yields every pair exactly once. The keys are
+    counted first; where none has that many rows, a plain join follows.
 
     Both inputs should come from stored tables: a lost task that runs again must find its rows in the
     same order to deal them to the same parts.
     """
     hot = hot_keys(left, right, key, rows_per_part)
     columns = [key] + [c for c in left.columns if c != key] + [c for c in right.columns if c != key]
+    if hot.isEmpty():
+        return left.join(right, key).select(*columns)
     pairs = _in_parts(left, hot, key, "left", "right").join(
         _in_parts(right, hot, key, "right", "left"), [key, "_left_part", "_right_part"]
     )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions import predicates as P
-from roadstats.functions.predicates import integer_text
+from roadstats.functions.texts import integer_text
 from roadstats.operators.aggregates import count_rows, total
 from roadstats.operators.joins import CRASH_ID, counts_per_key, product, rows_per_key
 from roadstats.operators.ranking import (

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadstats.functions.predicates import count_if, integer_text
+from roadstats.functions.predicates import count_if
+from roadstats.functions.texts import integer_text
 from roadstats.sources.tables import MissingColumnsError
 
 
@@ -31,7 +32,7 @@ def casualties_by_age(persons: DataFrame) -> DataFrame:
 
     ``age_from`` is the band's lowest age. Ages that are not whole numbers up to 120 are counted under NULL.
     """
-    age = F.when(F.col("PRSN_AGE").rlike("^ *0*[0-9]{1,3} *$"), F.trim("PRSN_AGE").try_cast("int"))
+    age = F.when(F.col("PRSN_AGE").rlike(r"\A *[0-9]+ *\z"), integer_text("PRSN_AGE"))
     return persons.groupBy(F.when(age <= 120, (age - age % 10)).cast("int").alias("age_from"), "PRSN_TYPE_ID").agg(
         F.count(F.lit(1)).cast("bigint").alias("persons"),
         count_if(F.col("PRSN_INJRY_SEV_ID") == "KILLED").alias("killed"),
@@ -64,8 +65,6 @@ def restraint_use_by_severity(persons: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("persons") / F.sum("persons").over(per_severity))
 
 
-
-
 def units_by_model_decade_and_damage(units: DataFrame) -> DataFrame:
     """Unit rows per model-year decade and first damage-scale label.
 

@@ -4,7 +4,7 @@ FROM (
     SELECT CAST(count(*) AS BIGINT) AS cnt
     FROM primary_person
     WHERE PRSN_GNDR_ID = 'MALE'
-      AND TRY_CAST(regexp_extract(DEATH_CNT, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) > 2
+      AND TRY_CAST(regexp_extract(DEATH_CNT, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) > 2
 )
 UNION ALL
 SELECT 'two_wheeler_units' AS analysis, CAST(NULL AS BIGINT) AS rnk, CAST(NULL AS VARCHAR) AS item, CAST(NULL AS VARCHAR) AS detail, cnt

@@ -2,7 +2,7 @@
 SELECT 'male_fatality_crashes' AS analysis, CAST(NULL AS BIGINT) AS rnk, CAST(NULL AS VARCHAR) AS item, CAST(NULL AS VARCHAR) AS detail, cnt
 FROM (
     WITH d AS (
-      SELECT CRASH_ID, sum(TRY_CAST(regexp_extract(DEATH_CNT, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT)) AS deaths
+      SELECT CRASH_ID, sum(TRY_CAST(regexp_extract(DEATH_CNT, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)) AS deaths
       FROM primary_person WHERE CRASH_ID IS NOT NULL AND PRSN_GNDR_ID = 'MALE' GROUP BY CRASH_ID
     )
     SELECT CAST(count(*) AS BIGINT) AS cnt FROM d WHERE deaths > 2

@@ -4,7 +4,7 @@ WITH ids AS (
   UNION SELECT CRASH_ID FROM charges UNION SELECT CRASH_ID FROM damages
 ), p AS (
   SELECT CRASH_ID, count(*) AS n,
-         sum(TRY_CAST(regexp_extract(DEATH_CNT, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT)) AS deaths
+         sum(TRY_CAST(regexp_extract(DEATH_CNT, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)) AS deaths
   FROM primary_person GROUP BY CRASH_ID
 ), u AS (SELECT CRASH_ID, count(*) AS n FROM units GROUP BY CRASH_ID),
 c AS (SELECT CRASH_ID, count(*) AS n FROM charges GROUP BY CRASH_ID),

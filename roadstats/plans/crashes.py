@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions import predicates as P
-from roadstats.functions.predicates import integer_text
+from roadstats.functions.texts import integer_text
 from roadstats.operators.aggregates import union_all
 from roadstats.sources.tables import CrashTables
 

@@ -2,4 +2,4 @@
 SELECT CAST(count(*) AS BIGINT) AS cnt
 FROM primary_person
 WHERE PRSN_GNDR_ID = 'MALE'
-  AND TRY_CAST(regexp_extract(DEATH_CNT, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) > 2
+  AND TRY_CAST(regexp_extract(DEATH_CNT, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) > 2

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadstats.functions import predicates as P
 from roadstats.operators import aggregates, filters, joins, ranking
 from roadstats.config import JobConfig, output_root
-from roadstats.plans import analyses, breakdowns, crashes, estimates, quality, questions, report
-from roadstats.sources import sink
+from roadstats.plans import analyses, breakdowns, crashes, estimates, hotspots, periods, quality, questions, report, risk, secondary
+from roadstats.sources import sink, store
 from roadstats.sources.tables import TABLE_NAMES, CrashTables, check_required_columns, read_table
 
 
@@ -305,3 +305,35 @@ def units_by_model_decade_and_damage(spark: SparkSession, folder: str) -> DataFr
 
 def citations_per_charge(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.citations_per_charge(*_read(spark, folder, "charges"))
+
+
+# --- crash records: time, place and circumstances ------------------------------------
+
+
+def crash_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.crash_hotspots(*_read(spark, folder, "crashes", "primary_person"))
+
+
+def secondary_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return secondary.secondary_crashes(*_read(spark, folder, "crashes"))
+
+
+def crash_fatality_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.crash_fatality_risk(*_read(spark, folder, "crashes", "primary_person", "units"))
+
+
+def crash_store_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the typed crash store from ``folder`` under the session's output folder."""
+    return store.crash_store_build(spark, JobConfig.for_folder(folder, output_root(spark, "crash_store_build")))
+
+
+def crash_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.crash_monthly_trend(*_read(spark, folder, "crashes", "primary_person"))
+
+
+def crash_severity_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.crash_severity_by_hour(*_read(spark, folder, "crashes", "primary_person"))
+
+
+def crash_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.crash_cube(*_read(spark, folder, "crashes", "primary_person"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadstats.sources.tables import CSV_READ_OPTIONS
 
 # Every value is quoted, so line breaks, quotes, outer spaces and empty texts come
-# back as they were. NULL is written as \N; a text that reads \N comes back as NULL.
+# back as they were. NULL is written as \N; texts that read so get one backslash more.
 CSV_WRITE_OPTIONS: dict[str, str] = {
     "header": "true",
     "quote": '"',
@@ -31,6 +31,17 @@ CSV_RESULT_READ_OPTIONS = {**CSV_READ_OPTIONS, "multiLine": "true", "nullValue":
 FORMATS = ("parquet", "csv")
 
 
+def _marked(df: DataFrame) -> DataFrame:
+    """``df`` with a backslash added to every text that could be taken for a written NULL."""
+    texts = [c for c, kind in df.dtypes if kind == "string"]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), r"\A(\\+N)\z", r"\\$1") for c in texts})
+
+
+def _unmarked(df: DataFrame) -> DataFrame:
+    """The texts as they were before :func:`_marked`."""
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), r"\A\\(\\+N)\z", "$1") for c in df.columns})
+
+
 def result_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
@@ -40,11 +51,10 @@ def write_result(df: DataFrame, folder: str, name: str, fmt: str = "parquet") ->
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
     path = result_path(folder, name)
-    writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.options(**CSV_WRITE_OPTIONS).csv(path)
+        _marked(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     else:
-        writer.parquet(path)
+        df.write.mode("overwrite").parquet(path)
     return path
 
 
@@ -52,7 +62,7 @@ def read_result(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
     """Read a stored result back with every column as a string."""
     path = result_path(folder, name)
     if fmt == "csv":
-        return spark.read.options(**CSV_RESULT_READ_OPTIONS).csv(path)
+        return _unmarked(spark.read.options(**CSV_RESULT_READ_OPTIONS).csv(path))
     df = spark.read.parquet(path)
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 

@@ -55,6 +55,18 @@ EXTRACT_COLUMNS: dict[str, tuple[str, ...]] = {
 
 CRASH_ID = "CRASH_ID"
 
+# The crash records: time, place and circumstances of each crash. Only some jobs read them.
+CRASHES_COLUMNS: tuple[str, ...] = (
+    "CRASH_ID",
+    "CRASH_DATE",
+    "CRASH_TIME",
+    "CNTY_ID",
+    "LATITUDE",
+    "LONGITUDE",
+    "CRASH_SPEED_LIMIT",
+    "WTHR_COND_ID",
+)
+
 
 class MissingColumnsError(ValueError):
     """Raised when input tables lack columns the analyses need.
@@ -76,11 +88,12 @@ def string_schema(columns: list[str] | tuple[str, ...]) -> T.StructType:
 def missing_columns(tables: Mapping[str, DataFrame], only_given: bool = False) -> dict[str, list[str]]:
     """Required columns absent from each table (by exact name).
 
-    With ``only_given``, tables not in ``tables`` are not reported; otherwise an
+    The crash records are checked where they are given. With ``only_given``, tables not in ``tables`` are not reported; otherwise an
     absent table is missing all of its columns.
     """
     missing: dict[str, list[str]] = {}
-    for name, required in REQUIRED_COLUMNS.items():
+    needed = {**REQUIRED_COLUMNS, "crashes": CRASHES_COLUMNS} if "crashes" in tables else REQUIRED_COLUMNS
+    for name, required in needed.items():
         if name not in tables:
             if not only_given:
                 missing[name] = list(required)

@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstats.functions.predicates import integer_text
+from roadstats.functions.texts import integer_text
 from roadstats.operators.aggregates import union_all
 from roadstats.streaming.common import AVAILABLE_NOW, file_stream, read_if_stored, run
 from roadstats.sources.tables import TABLE_NAMES

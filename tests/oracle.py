@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("primary_person", "units", "charges", "damages")
+TABLES = ("primary_person", "units", "charges", "damages", "crashes")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -18,6 +18,7 @@ AWKWARD = [
     ("1", "PASSENGER CAR, 4-DOOR", "Ford", "RED", "y", "NA", "DAMAGED 5", None, "2001"),
     ("1", "PASSENGER CAR, 4-DOOR", "Ford", "RED", "y", "NA", "DAMAGED 5", None, "2001"),
     (None, "OTHER  (EXPLAIN IN NARRATIVE)", "TOYOTA ", " BLK", "N", "NULL", "NA", "NA", None),
+    ("2", "\\N", "\\\\N", "N", "\\", "a\\N", "\\N\n", "", "\n"),
     ("3", "VAN", "CITROËN", "GRY", "N", "N/A", "DAMAGED 7 HIGHEST", "NO DAMAGE", "NA"),
 ]
 

@@ -21,7 +21,8 @@ BATCH = [
     "filter_contains", "join_on_crash", "join_multiway", "keep_top_values", "keep_top_values_null_slot",
     "count_rows", "count_by_key", "count_by_two_keys", "distinct_keys", "top_per_group", "top_k",
     "pick_ranks", "crash_rollup", "crash_flags", "orphan_crashes", "column_profile", "duplicate_rows",
-    "approx_distinct_crashes", "approx_top_makes", "approx_alcohol_zips_by_crashes",
+    "approx_distinct_crashes", "approx_top_makes", "approx_alcohol_zips_by_crashes", "secondary_crashes",
+    "crash_monthly_trend", "crash_severity_by_hour", "crash_cube",
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")

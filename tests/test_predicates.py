@@ -4,16 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadstats.functions import predicates as P
+from roadstats.functions.texts import integer_text
 
 
 @pytest.mark.parametrize(
     "text,value",
     [("3", 3), (" 3 ", 3), ("+3", 3), ("-4", -4), ("003", 3), ("3.0", None), ("2.5", None), ("NA", None),
-     ("", None), (None, None), ("0x3", None), ("3 4", None), ("\t7", 7)],
+     ("", None), (None, None), ("0x3", None), ("3 4", None), ("\t7", None), ("7\n", None), ("99999999999999999999", None)],
 )
 def test_integer_text(spark, text, value):
     df = spark.createDataFrame([(text,)], "t string")
-    assert df.select(P.integer_text("t").alias("v")).first()["v"] == value
+    assert df.select(integer_text("t").alias("v")).first()["v"] == value
 
 
 @pytest.mark.parametrize(

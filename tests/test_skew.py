@@ -11,11 +11,12 @@ import pytest
 from roadstats import runs
 from roadstats.operators.joins import join_on_key
 from roadstats.reference_sql import all_reference_sql
-from roadstats.sources.tables import EXTRACT_COLUMNS, string_schema
+from roadstats.sources.tables import CRASHES_COLUMNS, EXTRACT_COLUMNS, string_schema
 
 from .oracle import assert_same, duck
 
 HOT = "100000001"
+COLUMNS = {**EXTRACT_COLUMNS, "crashes": CRASHES_COLUMNS}
 
 PERSON_VALUES = {
     "PRSN_TYPE_ID": ["DRIVER", "DRIVER", "PASSENGER/OCCUPANT", "DRIVER OF MOTORCYCLE TYPE VEHICLE", None],
@@ -47,10 +48,19 @@ CHARGE_VALUES = {
     "CITATION_NBR": ["C123456789", None],
 }
 DAMAGE_VALUES = {"DAMAGED_PROPERTY": ["NONE", "NONE", "None", "NONE ", "FENCE", None]}
+RECORD_VALUES = {
+    "CRASH_DATE": ["01/31/2019", "02/01/2019", "02/29/2020", "02/30/2020", "NA", None],
+    "CRASH_TIME": ["0:10", "00:40", "23:50", "12:00", "99:99", None],
+    "CNTY_ID": ["PEÑASCO, DISTRICT 1", "UNKNOWN", None],
+    "LATITUDE": ["31.00000", "31.00500", "0.00000", None],
+    "LONGITUDE": ["-99.00000", "-99.00100", "0.00000"],
+    "CRASH_SPEED_LIMIT": ["30", "-1", "NA", None],
+    "WTHR_COND_ID": ["CLEAR", "RAIN", "NA", None],
+}
 
 
 def make_rows(rng, table, values, crash_ids):
-    columns = EXTRACT_COLUMNS[table]
+    columns = COLUMNS[table]
     rows = []
     for crash in crash_ids:
         rows.append(tuple(crash if c == "CRASH_ID" else rng.choice(values[c]) for c in columns))
@@ -72,10 +82,11 @@ def skewed_folder(spark, tmp_path_factory):
         "units": (UNIT_VALUES, unit_ids),
         "charges": (CHARGE_VALUES, charge_ids),
         "damages": (DAMAGE_VALUES, damage_ids),
+        "crashes": (RECORD_VALUES, [HOT, HOT, None, *crashes, *crashes[:60]]),
     }
     for table, (values, ids) in specs.items():
         rows = make_rows(rng, table, values, ids)
-        spark.createDataFrame(rows, string_schema(EXTRACT_COLUMNS[table])).repartition(3).write.parquet(
+        spark.createDataFrame(rows, string_schema(COLUMNS[table])).repartition(3).write.parquet(
             f"{folder}/{table}.parquet"
         )
     return folder
