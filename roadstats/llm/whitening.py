@@ -102,7 +102,7 @@ def leading_components(matrix: np.ndarray, most: int = COMPONENTS) -> tuple[np.n
 
 
 def _matrix(column: pa.ListArray, size: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), size)
 
 
 def _covariance(vectors: DataFrame, size: int, n: int, sums: list[int]) -> np.ndarray:
