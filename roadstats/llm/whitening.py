@@ -18,7 +18,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from roadstats.llm.common import interim, read, stored
 
@@ -105,6 +104,33 @@ def _matrix(column: pa.ListArray, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), size)
 
 
+def _integers(x: np.ndarray) -> np.ndarray:
+    """The same numbers, of unlimited size where their sums and products might not fit into 64 bits."""
+    return x if not x.size or np.abs(x.astype(float)).max() < 2**40 else x.astype(object)
+
+
+def _sums(vectors: DataFrame, size: int) -> list[int]:
+    """The exact sum of every entry over all rows of ``vectors`` (x)."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, object)
+        for batch in batches:
+            total = total + _integers(_matrix(batch.column(0), size)).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int64()), pa.array([str(t) for t in total], pa.string())], names=["at", "total"])
+
+    found = vectors.select("x").mapInArrow(add, "at long, total string").groupBy("at").agg(F.sum(F.col("total").cast("decimal(38,0)")).alias("total"))
+    return [int(row.total) for row in found.orderBy("at").collect()]
+
+
+def _deviations(x: np.ndarray, n: int, sums: list[int]) -> list[int | None]:
+    """For each row, the exact sum of (n x - sum)^2 over its entries, or None beyond 64 bits."""
+    about = (np.square(n * x.astype(float) - np.array(sums, float))).sum(axis=1)
+    if not len(x) or about.max() < 2**62:
+        return list(np.square(n * x - np.array(sums, np.int64)).sum(axis=1).tolist())
+    exact = [sum((n * int(c) - total) ** 2 for c, total in zip(row, sums)) for row in x]
+    return [value if value < 2**63 else None for value in exact]
+
+
 def _covariance(vectors: DataFrame, size: int, n: int, sums: list[int]) -> np.ndarray:
     """Covariance of the ``n`` rows of ``vectors`` (x), centred before multiplying."""
     mean = np.array([total / n for total in sums])
@@ -152,26 +178,23 @@ def whitened(embeddings: DataFrame, most: int = COMPONENTS) -> DataFrame:
         rows = kept(rows)
         fit = kept(rows.select("x").distinct())
         n = fit.count()
-        per_entry = fit.select(F.posexplode("x").alias("at", "c")).groupBy("at").agg(F.sum(F.col("c").cast("decimal(38,0)")).alias("total"))
-        sums = [int(row.total) for row in per_entry.orderBy("at").collect()]
+        sums = _sums(fit, size)
         covariance = _covariance(fit, size, n, sums)
         values, vectors = leading_components(covariance, most)
         mean, along = np.array([total / n for total in sums]), vectors.T / np.sqrt(values)
 
-        @F.pandas_udf(ArrayType(DoubleType()))
-        def project(x: pd.Series) -> pd.Series:
-            return pd.Series(list((np.stack(x) - mean) @ along) if len(x) else [], dtype=object)
+        @F.pandas_udf("deviation long, w array<double>")
+        def project(x: pd.Series) -> pd.DataFrame:
+            matrix = np.stack(x) if len(x) else np.empty((0, size), np.int64)
+            return pd.DataFrame({"deviation": pd.Series(_deviations(matrix, n, sums), dtype="Int64"), "w": list((matrix - mean) @ along)})
 
         pairs = [(a, b) for a in range(len(values)) for b in range(a + 1)]
         spread = [F.covar_pop(F.get("w", F.lit(a)), F.get("w", F.lit(b))) for a, b in pairs]
-        found = fit.select(project("x").alias("w")).agg(F.lit(0), *spread).first()[1:]
+        found = fit.select(project("x").getField("w").alias("w")).agg(F.lit(0), *spread).first()[1:]
         error = max((abs(value - (a == b)) for value, (a, b) in zip(found, pairs)), default=0.0) if n else 0.0
 
-        totals = F.array(*[F.lit(total).cast("decimal(38,0)") for total in sums]) if sums else F.array().cast("array<decimal(38,0)>")
-        gaps = F.zip_with("x", totals, lambda c, total: (c * F.lit(n) - total).cast("decimal(19,0)"))
-        deviation = F.aggregate(gaps, F.lit(0).cast("decimal(38,0)"), lambda sum_, gap: (sum_ + gap * gap).cast("decimal(38,0)"))
         shares = F.array(*[F.lit(float(value / np.trace(covariance))) for value in values]) if len(values) else F.array().cast("array<double>")
-        projected = rows.select("vec_id", deviation.try_cast("bigint").alias("deviation"), project("x").alias("w"))
+        projected = rows.select("vec_id", project("x").alias("found")).select("vec_id", "found.*")
         return stored(
             projected.select("vec_id", "deviation", F.posexplode("w").alias("at", "whitened")).select(
                 "vec_id",

@@ -178,3 +178,10 @@ def test_whitening_without_spread(spark):
         assert whitening.whitened(spark.createDataFrame(rows, schema)).collect() == []
     short = whitening.whitened(spark.createDataFrame([(1, [0.5]), (2, [0.5, 1.0])], schema)).collect()
     assert {(r.vec_id, r.component, round(abs(r.whitened), 9)) for r in short} == {(1, 1, 1.0), (2, 1, 1.0)}
+
+
+def test_deviation_is_exact_or_null(spark):
+    rows = [(1, [3e6]), (2, [-3e6]), (3, [3e38])]
+    found = {r.vec_id: r.deviation for r in whitening.whitened(spark.createDataFrame(rows[:2], "vec_id long, embedding array<float>")).collect()}
+    assert found == {1: (2 * 768_000_000) ** 2, 2: (2 * 768_000_000) ** 2}
+    assert {r.deviation for r in whitening.whitened(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()} == {None}
