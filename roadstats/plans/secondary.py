@@ -18,14 +18,18 @@ REACH = 1000.0
 MINUTES = 60
 
 
-def single_scenes(crashes: DataFrame) -> DataFrame:
-    """(CRASH_ID, minute, place) of the crashes whose rows give exactly one valid moment and position."""
+def recorded_scenes(crashes: DataFrame) -> DataFrame:
+    """(CRASH_ID, minute, LATITUDE, LONGITUDE) of every row, NULL but for the id unless moment and position are valid."""
     read = with_position(crashes.select("CRASH_ID", moment().alias("minute"), "LATITUDE", "LONGITUDE"))
     complete = F.col("minute").isNotNull() & F.col("LATITUDE").isNotNull()
-    valid = read.select("CRASH_ID", *[F.when(complete, F.col(c)).alias(c) for c in ("minute", "LATITUDE", "LONGITUDE")])
+    return read.select("CRASH_ID", *[F.when(complete, F.col(c)).alias(c) for c in ("minute", "LATITUDE", "LONGITUDE")])
+
+
+def single_scenes(recorded: DataFrame) -> DataFrame:
+    """(CRASH_ID, minute, place) of the crashes whose recorded scenes are all the same."""
     values, one_scene = same_in_all("minute", "LATITUDE", "LONGITUDE")
     place = F.struct(F.col("LATITUDE").alias("latitude"), F.col("LONGITUDE").alias("longitude"))
-    return valid.where("CRASH_ID is not null").groupBy("CRASH_ID").agg(*values).where(one_scene).select("CRASH_ID", "minute", place.alias("place"))
+    return recorded.where("CRASH_ID is not null").groupBy("CRASH_ID").agg(*values).where(one_scene).select("CRASH_ID", "minute", place.alias("place"))
 
 
 def earlier_crashes(scenes: DataFrame, reach: float = REACH, minutes: int = MINUTES) -> DataFrame:
@@ -68,4 +72,4 @@ def secondary_crashes(crashes: DataFrame, reach: float = REACH, minutes: int = M
     minutes_after is the time between the two. Crashes without a valid moment and position, or with several,
     take no part.
     """
-    return earlier_crashes(single_scenes(crashes), reach, minutes)
+    return earlier_crashes(single_scenes(recorded_scenes(crashes)), reach, minutes)

@@ -3,13 +3,8 @@
 The four tables arrive as one tagged stream. A running aggregation by crash id
 holds each crash's totals in Spark's state store and, in update mode, emits
 after each micro-batch only the crashes whose totals changed, with their new
-totals. Those rows are upserted by crash id into the stored table: the new
-version is the previous version without the changed crashes, plus the changed
-rows. Versions are folders named by batch id, recorded in a small log table
-once complete, so replaying a batch after a failure rebuilds the same version
-from the same base and nothing is counted twice. Versions this job wrote and
-that are older than the base of the latest one are removed as it goes; folders
-it did not write in the same run are never touched.
+totals. These rows are stored as the changes of the batch, and the newest row of
+each crash is the current one.
 """
 
 from __future__ import annotations
@@ -21,7 +16,8 @@ from pyspark.sql import functions as F
 
 from roadstats.functions.texts import integer_text
 from roadstats.operators.aggregates import union_all
-from roadstats.streaming.common import AVAILABLE_NOW, file_stream, read_if_stored, run
+from roadstats.streaming.changes import newest, write_batch
+from roadstats.streaming.common import AVAILABLE_NOW, file_stream, run
 from roadstats.sources.tables import TABLE_NAMES
 
 CRASH_ID = "CRASH_ID"
@@ -53,67 +49,6 @@ def crash_totals_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-class VersionedTable:
-    """A Parquet table stored as one complete folder per batch id, plus a log of finished versions."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.written: list[int] = []
-
-    def _log(self) -> DataFrame | None:
-        return read_if_stored(self.spark, f"{self.root}/_versions")
-
-    def latest_before(self, batch_id: int | None = None) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        if batch_id is not None:
-            log = log.filter(F.col("version") < batch_id)
-        return log.agg(F.max("version")).first()[0]
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/version={version}"
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The given version, or an empty table when there is none yet."""
-        if version is None:
-            return self.spark.createDataFrame([], ROLLUP_SCHEMA)
-        return self.spark.read.parquet(self.path(version))
-
-    def current(self) -> DataFrame:
-        return self.read(self.latest_before())
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
-        self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(
-            f"{self.root}/_versions"
-        )
-        if version not in self.written:
-            self.written.append(version)
-
-    def drop_written_before(self, version: int) -> None:
-        """Delete versions this instance wrote that are older than ``version``."""
-        for old in [v for v in self.written if v < version]:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(old))
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-            self.written.remove(old)
-
-
-def upsert_writer(table: VersionedTable):
-    """foreachBatch function upserting changed crash totals by crash id."""
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        base_version = table.latest_before(batch_id)
-        base = table.read(base_version)
-        updated = base.join(changed.select(CRASH_ID), CRASH_ID, "left_anti").unionByName(changed)
-        table.commit(updated, batch_id)
-        if base_version is not None:
-            table.drop_written_before(base_version)
-
-    return upsert
-
-
 def crash_rollup_stream_merge(
     spark: SparkSession,
     landing: Mapping[str, str],
@@ -134,15 +69,14 @@ def crash_rollup_stream_merge(
         name: file_stream(spark, name, landing[name], fmt, columns.get(name), max_files_per_trigger)
         for name in TABLE_NAMES
     }
-    table = VersionedTable(spark, store)
     query = (
         crash_totals_stream(streams)
         .writeStream.queryName("crash_rollup_merge")
         .outputMode("update")
-        .foreachBatch(upsert_writer(table))
+        .foreachBatch(lambda changed, batch_id: write_batch(changed, store, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     run(query)
-    return table.current()
+    return newest(spark, store, ROLLUP_SCHEMA, CRASH_ID)

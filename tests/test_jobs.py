@@ -10,6 +10,8 @@ from roadstats.plans.report import LITERAL_ANSWERS, STANDARD_ANSWERS, run_report
 from roadstats.sources.csv_load import crash_csv_load
 from roadstats.sources.sink import result_sink_roundtrip
 from roadstats.sources.tables import EXTRACT_COLUMNS, MissingColumnsError, read_crash_tables, string_schema
+from roadstats.streaming.changes import newest
+from roadstats.streaming.rollup_merge import ROLLUP_SCHEMA
 
 from .fixture import CSV_TEXT, EXPECTED, write_fixture
 
@@ -160,9 +162,7 @@ def test_command_line_streaming_jobs(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "tables" / "units"))
     assert stored.count() == len(CSV_TEXT["units"].strip().splitlines()) - 1
     assert stored.filter("VEH_MOD_YEAR IS NULL").count() == stored.count()
-    from roadstats.streaming.rollup_merge import VersionedTable
-
-    rollup = VersionedTable(spark, str(tmp_path / "results" / "crash_rollup")).current()
+    rollup = newest(spark, str(tmp_path / "results" / "crash_rollup"), ROLLUP_SCHEMA, "CRASH_ID")
     assert rollup.count() == 7
     assert sorted(rollup.columns) == sorted(["CRASH_ID", "persons", "units", "charges", "damages", "deaths"])
     summary_rows = spark.read.parquet(str(tmp_path / "summary" / "crash_analysis_report")).collect()

@@ -5,6 +5,7 @@ with no new files must change nothing.
 """
 
 import os
+import random
 
 import pytest
 
@@ -12,8 +13,10 @@ from roadstats.plans import analyses as A
 from roadstats.plans import crashes
 from roadstats.plans import questions as Q
 from roadstats.plans.report import STANDARD_ANSWERS, summary
-from roadstats.sources.tables import TABLE_NAMES, read_crash_tables
-from roadstats.streaming import answers, ingest, report_refresh, rollup_merge
+from roadstats.plans.secondary import secondary_crashes
+from roadstats.sources.tables import CRASHES_COLUMNS, TABLE_NAMES, read_crash_tables, string_schema
+from roadstats.streaming import answers, changes, ingest, report_refresh, rollup_merge
+from roadstats.streaming.secondary import stream_secondary_crashes
 
 from .fixture import CSV_TEXT, write_fixture
 
@@ -122,15 +125,16 @@ def test_rollup_merge_ends_equal_to_batch_rollup(spark, landing, tmp_path):
     assert rows(got) == expected == rows(again)
 
 
-def test_replayed_merge_batch_counts_once(spark, tmp_path):
-    table = rollup_merge.VersionedTable(spark, str(tmp_path / "store"))
-    write = rollup_merge.upsert_writer(table)
-    first = spark.createDataFrame([("1", 1, 0, 0, 0, 0), ("2", 2, 1, 0, 0, 1)], rollup_merge.ROLLUP_SCHEMA)
-    second = spark.createDataFrame([("2", 3, 1, 0, 0, 1)], rollup_merge.ROLLUP_SCHEMA)
-    write(first, 0)
-    write(second, 1)
-    write(second, 1)
-    assert rows(table.current()) == [("1", 1, 0, 0, 0, 0), ("2", 3, 1, 0, 0, 1)]
+def test_replayed_batch_counts_once(spark, tmp_path):
+    store, schema = str(tmp_path / "store"), rollup_merge.ROLLUP_SCHEMA
+    assert rows(changes.newest(spark, store, schema, "CRASH_ID")) == []
+    first = spark.createDataFrame([("1", 1, 0, 0, 0, 0), ("2", 2, 1, 0, 0, 1)], schema)
+    second = spark.createDataFrame([("2", 3, 1, 0, 0, 1)], schema)
+    for batch_id, batch in enumerate([first, second, second.limit(0)]):
+        changes.write_batch(second, store, batch_id)  # an attempt that failed later
+        changes.write_batch(batch, store, batch_id)
+    assert rows(changes.newest(spark, store, schema, "CRASH_ID")) == [("1", 1, 0, 0, 0, 0), ("2", 3, 1, 0, 0, 1)]
+    assert rows(changes.newest(spark, store, schema, "CRASH_ID", before=1)) == [("1", 1, 0, 0, 0, 0), ("2", 2, 1, 0, 0, 1)]
 
 
 def test_report_refresh_ends_equal_to_batch_report(spark, landing, tmp_path):
@@ -142,19 +146,6 @@ def test_report_refresh_ends_equal_to_batch_report(spark, landing, tmp_path):
     assert rows(got) == rows(summary(batch_tables(spark, landing), STANDARD_ANSWERS))
 
 
-def test_merge_removes_only_versions_it_wrote(spark, tmp_path):
-    root = tmp_path / "store"
-    earlier = rollup_merge.VersionedTable(spark, str(root))
-    earlier.commit(spark.createDataFrame([("1", 1, 0, 0, 0, 0)], rollup_merge.ROLLUP_SCHEMA), 0)
-    table = rollup_merge.VersionedTable(spark, str(root))
-    write = rollup_merge.upsert_writer(table)
-    for batch in (1, 2, 3):
-        write(spark.createDataFrame([("2", batch, 0, 0, 0, 0)], rollup_merge.ROLLUP_SCHEMA), batch)
-    kept = sorted(p.name for p in root.iterdir() if p.name.startswith("version="))
-    assert kept == ["version=0", "version=2", "version=3"]
-    assert rows(table.current()) == [("1", 1, 0, 0, 0, 0), ("2", 3, 0, 0, 0, 0)]
-
-
 def test_merge_survives_a_failure_after_writing(spark, landing, tmp_path):
     from roadstats.streaming.common import file_stream
 
@@ -163,11 +154,8 @@ def test_merge_survives_a_failure_after_writing(spark, landing, tmp_path):
     rollup_merge.crash_rollup_stream_merge(spark, landing.dirs, store, ck, columns=HAND_COLUMNS)
     landing.land(1)
 
-    table = rollup_merge.VersionedTable(spark, store)
-    upsert = rollup_merge.upsert_writer(table)
-
     def fails_after_writing(changed, batch_id):
-        upsert(changed, batch_id)
+        changes.write_batch(changed, store, batch_id)
         # Made up for the test: the job dies after storing the batch but before committing it.
         raise RuntimeError("stopped after the write")
 
@@ -217,3 +205,24 @@ def test_report_refresh_survives_a_failure_after_appending(spark, landing, tmp_p
     assert rows(got) == rows(summary(batch_tables(spark, landing), STANDARD_ANSWERS))
     stored_units = spark.read.parquet(f"{tables_root}/units").count()
     assert stored_units == len(CSV_TEXT["units"].strip().splitlines())
+
+
+def test_secondary_crashes_follow_late_and_corrected_records(spark, tmp_path):
+    """After every batch the list equals the batch query over all records so far (made-up rows in random order)."""
+    rng = random.Random(6)
+    records = []
+    for n in range(160):
+        minute, north = rng.randrange(24 * 60), 31 + rng.randrange(30) / 1000
+        row = (str(n), f"01/0{rng.randint(1, 2)}/2020", f"{minute // 60}:{minute % 60:02}", "A", f"{north}", "-99.0", None, None)
+        records += [row, row[:2] + ("NA",) + row[3:]] + [row[:1] + ("01/09/2020",) + row[2:]] * (n % 9 == 0)
+    rng.shuffle(records)
+    landing, store, ck = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ck")
+    sizes = []
+    for end in (100, 200, 300, len(records)):
+        spark.createDataFrame(records[end - 100 if end != len(records) else 300 : end], string_schema(CRASHES_COLUMNS)).coalesce(1).write.mode("append").parquet(landing)
+        got = rows(stream_secondary_crashes(spark, landing, store, ck, "parquet"))
+        assert got == rows(secondary_crashes(spark.createDataFrame(records[:end], string_schema(CRASHES_COLUMNS))))
+        sizes.append(len(got))
+    assert sizes[0] and rows(stream_secondary_crashes(spark, landing, store, ck, "parquet")) == got
+    withdrawn = changes.read_batches(spark, f"{store}/entries", "CRASH_ID string, earlier_id string").where("earlier_id is null")
+    assert withdrawn.count() > 0
