@@ -124,10 +124,11 @@ def crash_states(persons: DataFrame) -> DataFrame:
 def offence_states(pairs: DataFrame, charges: DataFrame, n: int = 25) -> DataFrame:
     """The ``n`` licence states with most charges, each crash's charges counted once per state in it.
 
-    ``pairs`` is :func:`crash_states`.
+    ``pairs`` is :func:`crash_states`. All of its columns are used here, so that a query that needs it for
+    something else as well shuffles the persons only once.
     """
     per_crash = rows_per_key(charges.select(CRASH_ID), "c")
-    totals = pairs.join(per_crash, CRASH_ID).groupBy(STATE).agg(F.sum("c").alias("_cnt"))
+    totals = pairs.filter(F.col("licensed").isNotNull()).join(per_crash, CRASH_ID).groupBy(STATE).agg(F.sum("c").alias("_cnt"))
     return top_keys(totals, STATE, n, "_cnt")
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from roadstats.config import JobConfig
 from roadstats.operators.aggregates import union_all
+from roadstats.operators.lineage import interim
 from roadstats.plans import analyses as A
 from roadstats.plans import questions as Q
 from roadstats.sources.sink import read_result, write_result
@@ -136,8 +137,11 @@ def run_report(
         log.info("%s: stored %s at %s", report, name, path)
         return path
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(store, variant))
+    with interim(spark) as kept:
+        if config.input_format == "csv":  # every answer reads its tables again, so parse the text only once
+            tables = CrashTables(**{name: kept(df) for name, df in tables.items()})
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(store, variant))
 
     combined = union_all(
         summary_rows(name, kind, read_result(spark, config.analysis_results, name, fmt)) for name, kind, _ in variant
