@@ -9,7 +9,7 @@ A page keeps the text of its article, or of its body where it marks no article,
 
 * branches that name their own role: menus, headers, footers, sidebars, notices, adverts, forms, comments;
 * branches of low importance on their host, and single texts that most of the host's pages repeat, unless
-  they are headings or paragraphs of the article.
+  they are running text of the article: headings, paragraphs, lists, tables and quotations.
 
 Pages with the same main text are one page of the tree, whatever menus and adverts surround it.
 """
@@ -29,49 +29,60 @@ from roadstats.llm.common import attach, read, stored
 
 #: A branch below this importance is template.
 MIN_IMPORTANCE = 0.2
-#: Hosts with fewer different pages say too little about their template.
-MIN_PAGES = 10
-#: Template is looked for among what at least this share of a host's pages has in common.
+#: Template is looked for among what at least this share of a host's pages, and two of them, have in common.
 COMMON_SHARE = 0.5
 #: Host tables up to this many rows are broadcast, larger ones are joined by shuffle.
 BROADCAST_ROWS = 50_000
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]|=(?:\s*\"[^\"]*\"|\s*'[^']*'|(?!\s*[\"'])))*)>|<[!?][^>]*>", re.S)
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _RAW = {"script", "style", "noscript", "template", "textarea", "svg", "iframe", "object", "title"}
 _VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr", "br"}
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _ASIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"} | _RAW
-#: Words in a class, id or role that name something beside the main text.
+#: Words in a class, id or role that name something beside the main text, and others that may stand with them.
 _ASIDE_WORDS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "form masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo promotion related reply "
     "replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
 
+_PLAIN_WORDS = set(
+    "area article articles bar block body bottom box button buttons container content entry footer form global group header holder icons "
+    "inline inner item items js left link links list main middle more outer page panel post posts primary right row secondary section site "
+    "slot stories sub text thread title top unit up view wrap wrapper".split()
+)
+
 #: Elements of running text: what an article says in them may be said in others, too.
-_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+_PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption blockquote pre".split())
 
 #: Whole pages are not set aside for a name like "has-sidebar"; an article is if it is a reader's comment.
 _ASIDE_WORDS_OF = {"html": set(), "body": set(), "main": set(), "article": {"comment", "comments", "reply"}}
 
 
-def _names(attributes: str) -> list[str]:
+def _names(attributes: str) -> list[list[str]]:
+    """The names an element goes by, each cut into its words: ``site-footer`` and ``siteFooter`` into two."""
     values = (first or second or third for _, first, second, third in _ATTRIBUTE.findall(attributes))
-    return [word for value in values for word in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()) if word]
+    names = (re.findall("[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) for value in values for name in value.split())
+    return [name for name in names if name]
+
+
+def _is_aside(name: list[str], telling: set[str]) -> bool:
+    """Whether a name speaks of something beside the main text and of nothing else, unlike ``social-history``."""
+    return not telling.isdisjoint(name) and telling.union(_PLAIN_WORDS).issuperset(name)
 
 
 class Element:
     __slots__ = ("tag", "path", "aside", "main", "children")
 
-    def __init__(self, tag: str, names: list[str], parent: Element | None):
+    def __init__(self, tag: str, names: list[list[str]], parent: Element | None):
         self.tag = tag
-        self.path = f"{parent.path if parent else ''}/{'.'.join([tag, *names])}"
+        self.path = f"{parent.path if parent else ''}/{'.'.join([tag, *(word for name in names for word in name)])}"
         in_main = bool(parent and parent.main)
         telling = _ASIDE_WORDS_OF.get(tag, _ASIDE_WORDS)
-        self.aside = bool(parent and parent.aside) or tag in _ASIDE_TAGS or (tag == "header" and not in_main) or not telling.isdisjoint(names)
-        self.main = in_main or tag in ("article", "main") or "main" in names
+        self.aside = bool(parent and parent.aside) or tag in _ASIDE_TAGS or (tag == "header" and not in_main) or any(_is_aside(name, telling) for name in names)
+        self.main = in_main or tag in ("article", "main") or any("main" in name for name in names)
         self.children: list[str] = []
 
 
@@ -99,6 +110,8 @@ def blocks(html: str | None) -> tuple[list[tuple[Element, str]], list[Element]]:
             if depth:
                 del stack[depth:]
             continue
+        if tag == "svg" and token[3].endswith("/"):
+            continue
         if tag in _RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -153,7 +166,7 @@ def host_noise(pages: DataFrame) -> DataFrame:
     """
     nodes = pages.select(host_of(F.col("url")).alias("host"), F.explode(_tree_nodes("html")).alias("n")).select("host", "n.*").distinct()
     seen = stored(nodes.groupBy("host", "branch", "layout", "text").agg(F.count("*").alias("n")))
-    hosts = seen.where("branch is null").select("host", F.col("n").alias("n_pages")).where(F.col("n_pages") >= MIN_PAGES)
+    hosts = seen.where("branch is null").select("host", F.col("n").alias("n_pages")).where("n_pages > 1")
     is_text = F.col("text").isNotNull()
     entropy = lambda of: F.log(F.sum(F.when(of, F.col("n")))) - F.sum(F.when(of, F.col("n") * F.log("n"))) / F.sum(F.when(of, F.col("n")))
     branches = seen.groupBy("host", "branch").agg(
@@ -162,7 +175,7 @@ def host_noise(pages: DataFrame) -> DataFrame:
         F.greatest(F.coalesce(F.sum(F.when(is_text, F.col("n"))), F.lit(0)), F.coalesce(F.sum(F.when(~is_text, F.col("n"))), F.lit(0))).alias("n"),
         F.max(is_text).alias("has_text"),
     )
-    common = F.col("n") >= COMMON_SHARE * F.col("n_pages")
+    common = F.col("n") >= F.greatest(COMMON_SHARE * F.col("n_pages"), F.lit(2))
     importance = F.greatest("text_entropy", "layout_entropy") / F.log("n_pages")
     dull = branches.where("has_text").join(hosts, "host").where(common & (importance < MIN_IMPORTANCE)).select("host", F.col("branch").alias("item"))
     repeated = seen.where(is_text).join(hosts, "host").where(common).select("host", F.col("text").alias("item"))
@@ -177,7 +190,7 @@ def _kept_text(texts: list[tuple[Element, str]], elements: list[Element], noise:
         if element.aside or (has_main and not element.main):
             continue
         is_prose = element.main and element.tag in _PROSE
-        if noise and (_hash(element.path) in noise or (not is_prose and _hash(element.path, text) in noise)):
+        if noise and not is_prose and (_hash(element.path) in noise or _hash(element.path, text) in noise):
             continue
         kept.append(text)
     return " ".join(kept)
