@@ -25,7 +25,7 @@ from functools import reduce
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType
 
 from roadstats.llm.common import read, row_key, stored
 
@@ -33,13 +33,12 @@ WINDOW = 10
 #: Distinct words of a window that must stand around a posting of its lead to call the item near.
 NEAR_WORDS = 8
 BLOCK_CHARS = 4_000_000
+#: Postings that a task hands on at a time; each carries the words around it.
+POSTINGS = 2000
 
 #: ASCII letters in lower case, digits and all bytes beyond ASCII are word characters.
 _WORD_BYTES = bytes(ord(chr(b).lower()) if b >= 128 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
-_POSTING = StructType([StructField("word", StringType()), StructField("position", IntegerType()), StructField("first", IntegerType()), StructField("around", ArrayType(StringType()))])
-_INDEXED = StructType([StructField("n_words", LongType()), StructField("postings", ArrayType(_POSTING))])
-
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
@@ -88,24 +87,26 @@ def _windows(items: DataFrame, n_docs, near: bool) -> DataFrame:
     return items.mapInPandas(cut, "item_id string, lead string, lead_at int, window array<string>")
 
 
-def _indexer(leads):
-    @F.pandas_udf(_INDEXED)
-    def index(texts: pd.Series) -> pd.DataFrame:
-        lead_words, sizes, postings = leads.value, [], []
-        for text in texts:
-            words = words_of(text)
-            sizes.append(len(words))
-            found = []
-            if not lead_words.isdisjoint(words):
+def _postings(docs: DataFrame, leads) -> DataFrame:
+    """(key, word, position, first, around) for every place of a lead word in ``docs`` (key, text), handed on in small batches."""
+
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lead_words, rows, columns = leads.value, [], ["key", "word", "position", "first", "around"]
+        for batch in batches:
+            for key, text in zip(batch["key"], batch["text"]):
+                words = words_of(text)
+                if lead_words.isdisjoint(words):
+                    continue
                 for position, word in enumerate(words):
                     if word in lead_words:
                         first = max(0, position - WINDOW + 1)
-                        around = [near.decode() for near in words[first : position + WINDOW]]
-                        found.append({"word": word.decode(), "position": position, "first": first, "around": around})
-            postings.append(found)
-        return pd.DataFrame({"n_words": sizes, "postings": postings})
+                        rows.append((key, word.decode(), position, first, [near.decode() for near in words[first : position + WINDOW]]))
+                        if len(rows) >= POSTINGS:
+                            yield pd.DataFrame(rows, columns=columns, dtype=object)
+                            rows = []
+        yield pd.DataFrame(rows, columns=columns, dtype=object)
 
-    return index
+    return docs.mapInPandas(index, "key string, word string, position int, first int, around array<string>")
 
 
 def _block_matches(docs: DataFrame, items: DataFrame, near: bool) -> DataFrame:
@@ -115,7 +116,7 @@ def _block_matches(docs: DataFrame, items: DataFrame, near: bool) -> DataFrame:
     n_docs = context.broadcast({row.word: row.n_docs for row in _document_counts(docs, vocabulary).toLocalIterator()})
     windows = stored(_windows(items, n_docs, near).distinct())
     leads = context.broadcast({row.lead.encode() for row in windows.select("lead").distinct().toLocalIterator()})
-    postings = docs.select(row_key().alias("key"), F.explode(_indexer(leads)("text").getField("postings")).alias("p")).select("key", "p.*")
+    postings = _postings(docs.select(row_key().alias("key"), "text"), leads)
 
     start = F.col("position") - F.col("lead_at")
     from_start = F.col("first") <= start
@@ -181,7 +182,7 @@ def overlap_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no exact benchmark window, with their columns as they came."""
     bad = benchmark_matches(docs, benchmark, near=False).select(F.col("key").alias("_bad")).distinct()
-    return docs.join(bad, row_key() == F.col("_bad"), "left_anti")
+    return docs.join(bad, row_key() == bad["_bad"], "left_anti")
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from roadstats.llm.common import HEAVY_SHARE, attach, interim, read, stored
-from roadstats.llm.components import components
+from roadstats.operators.components import components
 
 SHINGLE_WORDS = 5
 #: Entries shared by more sets than this are compared by pivots.
 SMALL_GROUP = 8
 #: How many common shingles are kept at most, and how many shingles are searched for them at a time.
 COMMON_SHINGLES = 100_000
-CHUNK = 4_000_000
+CHUNK = 500_000
 #: Pivots of the first block; each further block has four times as many.
 FIRST_PIVOTS = 16
 #: A set in one of so many pairs or more is sent to all executors for the comparison.
@@ -280,7 +280,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     classes = stored(similarity_classes(docs))
     extra = classes.where("n_shingles > 0 and not (doc_id <=> component_id)").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    kept = docs.join(extra, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    kept = docs.join(extra, docs["doc_id"].eqNullSafe(extra["_id"]) & (F.xxhash64(docs["text"]) == extra["_hash"]), "left_anti")
     repeated = classes.where("n_shingles > 0 and doc_id <=> component_id").groupBy("doc_id", "text_hash").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 

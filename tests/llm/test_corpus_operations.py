@@ -160,6 +160,14 @@ def test_benchmark_windows(spark, docs, rows):
     assert kept.columns == docs.columns and kept.count() == len(rows) - found.count()
 
 
+def test_filters_take_columns_of_any_name(spark, rows):
+    extra = {name: F.lit(1) for name in ("_id", "_hash", "_bad", "key", "word", "set_id")}
+    docs = spark.createDataFrame(rows, DOCUMENTS).withColumns(extra)
+    items = spark.createDataFrame([("a", rows[0][1])], "item_id string, text string")
+    for kept in (similar_documents.keep_one_of_each(docs), benchmark_overlap.drop_contaminated(docs, items)):
+        assert kept.columns == docs.columns and 0 < kept.count() < len(rows)
+
+
 def test_near_benchmark_passages_without_their_rarest_words(spark):
     passage = words(10, 5)
     common = [(number, " ".join(passage[2:])) for number in range(3)]
