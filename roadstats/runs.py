@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadstats.functions import predicates as P
 from roadstats.operators import aggregates, filters, joins, ranking
 from roadstats.config import JobConfig, output_root
-from roadstats.plans import analyses, breakdowns, crashes, estimates, hotspots, periods, quality, questions, report, risk, secondary
+from roadstats.plans import analyses, breakdowns, crashes, estimates, forecast, hotspots, patterns, people, periods, quality, questions, report, risk, secondary
 from roadstats.sources import sink, store
 from roadstats.sources.tables import TABLE_NAMES, CrashTables, check_required_columns, read_table
 
@@ -337,3 +337,22 @@ def crash_severity_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def crash_cube(spark: SparkSession, folder: str) -> DataFrame:
     return periods.crash_cube(*_read(spark, folder, "crashes", "primary_person"))
+
+
+def crash_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.crash_forecast(*_read(spark, folder, "crashes"))
+
+
+def fatal_crash_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.fatal_crash_patterns(*_read(spark, folder, "crashes", "primary_person", "units", "charges"))
+
+
+# --- people in crashes ---------------------------------------------------------------
+
+
+def restraint_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    return people.restraint_effectiveness(*_read(spark, folder, "primary_person"))
+
+
+def crash_public_release(spark: SparkSession, folder: str) -> DataFrame:
+    return people.crash_public_release(*_read(spark, folder, "primary_person"))

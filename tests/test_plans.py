@@ -23,6 +23,7 @@ BATCH = [
     "pick_ranks", "crash_rollup", "crash_flags", "orphan_crashes", "column_profile", "duplicate_rows",
     "approx_distinct_crashes", "approx_top_makes", "approx_alcohol_zips_by_crashes", "secondary_crashes",
     "crash_monthly_trend", "crash_severity_by_hour", "crash_cube",
+    "restraint_effectiveness", "crash_public_release",
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
