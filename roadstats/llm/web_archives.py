@@ -26,14 +26,16 @@ from roadstats.llm.common import attach, read, stored
 from roadstats.operators.lineage import require_checkpoint_dir
 
 MIN_REVISIT_BYTES = 1000
-#: Archives are read whole, so their size is bounded by the number of records.
-RECORDS_PER_ARCHIVE = 5000
+#: Archives are read whole, so none may grow large: pages of up to so many bytes are stored so many to an archive.
+RECORDS_PER_ARCHIVE = ((100_000, 5000), (10_000_000, 50), (1 << 31, 1))
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = re.compile(rb"\x1f\x8b\x08")
 _READ = "archive string, start long, end long, problem string, record_type string, page_id string, url string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 _BATCH_BYTES = 16_000_000
+#: Bytes that are unpacked at a time.
+_SLICE = 1 << 14
 
 
 def _line(name: str, value: Column) -> Column:
@@ -76,8 +78,13 @@ def write_archives(pages: DataFrame, path: str, captured: datetime | None = None
         F.lit("\r\n"),
     )
     # The writer ends every record with the line feed that completes its closing blank lines.
-    whole = records.select(F.concat(header, "block", F.lit("\r\n\r")).alias("value"))
-    whole.write.option("lineSep", "\n").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
+    whole = records.select(F.octet_length("html").alias("size"), F.concat(header, "block", F.lit("\r\n\r")).alias("value"))
+    largest, above = pages.agg(F.max(F.octet_length("html"))).first()[0] or 0, -1
+    for most, per_archive in RECORDS_PER_ARCHIVE:
+        if largest > above:
+            some = whole.where((F.col("size") > above) & (F.col("size") <= most)).select("value")
+            some.write.mode("error" if above < 0 else "append").option("lineSep", "\n").option("maxRecordsPerFile", per_archive).text(path)
+        above = most
 
 
 def _headers(lines: bytes) -> dict[str, str]:
@@ -85,16 +92,33 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower().decode("latin-1"): value.strip().decode("utf-8", "replace") for name, _, value in pairs}
 
 
+def _length(headers: dict[str, str], otherwise: int | None = None) -> int | None:
+    """The announced length, ``otherwise`` if there is none, or None if it is not a number."""
+    written = headers.get("content-length")
+    if written is None:
+        return otherwise
+    return int(written) if re.fullmatch("[0-9]{1,18}", written) else None
+
+
+def _runs_on(lines: bytes) -> bool:
+    """Whether a header was cut off, so that the next record's header follows in the middle of a line."""
+    names = [line.partition(b":")[:2] for line in lines.split(b"\r\n")[1:] if line[:1] not in b" \t"]
+    once = [name.strip().lower() for name, _ in names if name.strip().lower() != b"warc-concurrent-to"]
+    return any(not colon for _, colon in names) or len(set(once)) < len(once)
+
+
 def _record(data: bytes, start: int) -> tuple[int, tuple] | str:
     """End and fields of the record at ``start``, or what is wrong with it."""
     if not _VERSION.match(data, start):
         return "no version line"
     header_end = data.find(b"\r\n\r\n", start)
-    fields = _headers(data[start:header_end]) if header_end >= 0 else {}
-    if not fields.get("content-length", "").isdecimal():
+    lines = data[start:header_end] if header_end >= 0 else b""
+    fields = _headers(lines)
+    length = _length(fields)
+    if length is None or _runs_on(lines):
         return "incomplete header"
     block_start = header_end + 4
-    block_end = block_start + int(fields["content-length"])
+    block_end = block_start + length
     if data[block_end : block_end + 4] != b"\r\n\r\n":
         return "wrong length"
     block = data[block_start:block_end]
@@ -104,38 +128,23 @@ def _record(data: bytes, start: int) -> tuple[int, tuple] | str:
     kind, payload, size = fields.get("warc-type"), block, len(block)
     if "application/http" in fields.get("content-type", ""):
         http, _, payload = block.partition(b"\r\n\r\n")
-        size = int(_headers(http).get("content-length", len(payload))) if kind == "revisit" else len(payload)
+        size = _length(_headers(http), len(payload)) if kind == "revisit" else len(payload)
+        if size is None:
+            return "unreadable length of the content"
     found = fields.get("warc-payload-digest", "").removeprefix("sha1:") if kind == "revisit" else hashlib.sha1(payload).hexdigest()
     name = lambda key: fields[key].strip("<>").removeprefix("urn:page:") if key in fields else None
     return block_end + 4, (kind, name("warc-record-id"), fields.get("warc-target-uri"), name("warc-refers-to"), size, found, payload)
 
 
-def _member(data: bytes, start: int) -> tuple[int, tuple] | str:
-    """As ``_record``, for a record that is a gzip member of its own."""
-    if not _MEMBER.match(data, start):
-        return "no gzip member"
-    unpacker = zlib.decompressobj(31)
-    try:
-        plain = unpacker.decompress(memoryview(data)[start:])
-    except zlib.error:
-        return "damaged gzip member"
-    if not unpacker.eof:
-        return "incomplete gzip member"
-    found = _record(plain, 0)
-    return found if isinstance(found, str) else (len(data) - len(unpacker.unused_data), found[1])
-
-
-def salvage(data: bytes) -> Iterator[tuple]:
-    """(start, end, problem, fields) of every record, and of every gap with its problem and no fields."""
+def _plain_records(data: bytes) -> Iterator[tuple]:
+    """As :func:`salvage`, for an archive that is not compressed."""
     at, gap, problem = 0, None, ""
-    packed = data[:2] == b"\x1f\x8b" or (not _VERSION.search(data) and bool(_MEMBER.search(data)))
-    parse, mark = (_member, _MEMBER) if packed else (_record, _VERSION)
     while at < len(data):
-        found = parse(data, at)
+        found = _record(data, at)
         if isinstance(found, str):
             if gap is None:
                 gap, problem = at, found
-            following = mark.search(data, at + 1)
+            following = _VERSION.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if gap is not None:
@@ -147,6 +156,45 @@ def salvage(data: bytes) -> Iterator[tuple]:
         yield gap, len(data), problem, None
 
 
+def _unpacked(data: bytes, start: int) -> tuple[int | None, bytes]:
+    """End of the gzip member at ``start``, None if it is damaged or cut off, and what could be unpacked of it."""
+    unpacker, parts, at = zlib.decompressobj(31), [], start
+    try:
+        while at < len(data) and not unpacker.eof:
+            part = memoryview(data)[at : at + _SLICE]
+            parts.append(unpacker.decompress(part))
+            at += len(part)
+    except zlib.error:
+        return None, b"".join(parts)
+    return at - len(unpacker.unused_data) if unpacker.eof else None, b"".join(parts)
+
+
+def _packed_records(data: bytes) -> Iterator[tuple]:
+    """As :func:`salvage`, for an archive of gzip members, each holding any number of records.
+
+    Places are those of the whole member. From a damaged one, the records before the damage are read.
+    """
+    at = 0
+    while at < len(data):
+        end, content = _unpacked(data, at)
+        whole = end is not None
+        if not whole:
+            following = _MEMBER.search(data, at + 1)
+            end = following.start() if following else len(data)
+        for _, _, problem, fields in _plain_records(content):
+            if whole or not problem:
+                yield at, end, problem, fields
+        if not whole:
+            yield at, end, "damaged or incomplete gzip member", None
+        at = end
+
+
+def salvage(data: bytes) -> Iterator[tuple]:
+    """(start, end, problem, fields) of every record, and of every gap with its problem and no fields."""
+    packed = data[:2] == b"\x1f\x8b" or (not _VERSION.search(data) and bool(_MEMBER.search(data)))
+    return _packed_records(data) if packed else _plain_records(data)
+
+
 def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [column.split()[0] for column in _READ.split(", ")]
     for batch in batches:
