@@ -13,7 +13,7 @@ Large groups are not compared pair by pair:
 * The members of a key are first compared with its most central set only, the one that meets the most other
   sets. In a group of near copies that is usually the original.
 * Only members that this has not brought into one component are compared with each other, and a pair goes
-  on only if its signatures, kept as ``BITS`` bits a value, are close enough.
+  on only if its sketches allow the similarity and its signatures, kept as ``BITS`` bits a value, are close enough.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
-from roadstats.llm.common import attach, interim, read, stored
+from roadstats.llm.common import attach, interim, read, rows_of_texts, stored
+from roadstats.llm.sketches import may_be_alike, sketch
 from roadstats.operators.components import components
 from roadstats.operators.joins import join_on_key
 
@@ -49,7 +50,8 @@ _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _random.integers(0, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SIGNED = StructType(
-    [StructField("n", IntegerType()), StructField("set_id", LongType()), StructField("keys", ArrayType(LongType())), StructField("signature", ArrayType(LongType()))]
+    [StructField("n", IntegerType()), StructField("set_id", LongType())]
+    + [StructField(name, ArrayType(LongType())) for name in ("keys", "signature", "sketch")]
 )
 
 
@@ -86,25 +88,27 @@ def index_keys(found: np.ndarray) -> np.ndarray:
 @F.pandas_udf(_SIGNED)
 def _sign(texts: pd.Series) -> pd.DataFrame:
     sets = [shingle_set(text) for text in texts]
-    rows = pd.DataFrame({"n": [len(s) for s in sets], "set_id": None, "keys": None, "signature": None}, dtype=object)
+    rows = pd.DataFrame({"n": [len(s) for s in sets], "set_id": None, "keys": None, "signature": None, "sketch": None}, dtype=object)
     filled = [at for at, s in enumerate(sets) if len(s)]
     if filled:
         found = signatures([sets[at] for at in filled])
         short = np.ascontiguousarray(found.astype(np.uint8)).view(np.int64)  # the last BITS bits of each value
         for at, keys, signature in zip(filled, index_keys(found).view(np.int64), short):
             rows.iat[at, 1] = np.uint64(xxhash.xxh3_64_intdigest(sets[at].tobytes())).astype(np.int64)
-            rows.iat[at, 2], rows.iat[at, 3] = keys, signature
+            rows.iat[at, 2], rows.iat[at, 3], rows.iat[at, 4] = keys, signature, sketch(sets[at])
     return rows
 
 
 def differences(one: str, other: str) -> Column:
-    """In how many values two signatures differ, counting the bytes that are not zero in their difference."""
-    total = F.lit(0)
+    """In how many values two signatures differ, counting the bytes that are not zero in their difference.
+
+    The expression is kept short, as the JVM does not compile very long methods.
+    """
+    total, every_other = F.lit(0), F.lit(0x00FF00FF00FF00FF)
     for word in range(SYMBOLS * BITS // 64):
         apart = F.get(one, F.lit(word)).bitwiseXOR(F.get(other, F.lit(word)))
-        for half in (4, 2, 1):  # brings a bit of each byte down to its last one
-            apart = apart.bitwiseOR(F.shiftrightunsigned(apart, half))
-        total = total + F.bit_count(apart.bitwiseAND(F.lit(0x0101010101010101)))
+        for some in (apart, F.shiftrightunsigned(apart, 8)):  # a byte that is not zero carries into the empty one above it
+            total = total + F.bit_count((some.bitwiseAND(every_other) + every_other).bitwiseAND(F.lit(0x0100010001000100)))
     return total
 
 
@@ -134,9 +138,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
         pairs = kept(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         uses = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("uses"))
         needed = sets.select("set_id", "first").join(uses, "set_id").select("set_id", "uses", "first.*")
-        texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
-        found = texts.join(needed, (F.col("_hash") == F.col("text_hash")) & F.col("_id").eqNullSafe(F.col("doc_id")))
-        full = kept(found.dropDuplicates(["set_id"]).select("set_id", "uses", _set_bytes("text").alias("shingles")))
+        full = kept(rows_of_texts(docs, kept(needed)).dropDuplicates(["set_id"]).select("set_id", "uses", _set_bytes("text").alias("shingles")))
         left = attach(pairs, full.withColumnRenamed("set_id", "a"), "a", "uses", ["b"], "one", PAIR_SHARE)
         both = attach(left, full.withColumnRenamed("set_id", "b"), "b", "uses", ["a"], "other", PAIR_SHARE)
         return stored(both.where(_alike("one.shingles", "other.shingles")).select("a", "b"))
@@ -156,9 +158,10 @@ def _links(sets: DataFrame, docs: DataFrame) -> DataFrame:
         placed = shared.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         placed = kept(placed.select("key", "set_id", "n", "root"))
         split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-        rest = kept(placed.join(split, "key").join(sets.select("set_id", "signature"), "set_id"))
-        one, other = (rest.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "n", "root", "signature")]) for side in "ab")
+        rest = kept(placed.join(split, "key").join(sets.select("set_id", "signature", "sketch"), "set_id"))
+        one, other = (rest.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "n", "root", "signature", "sketch")]) for side in "ab")
         apart = join_on_key(one, other, "key", PART).where("set_id_a < set_id_b and root_a != root_b").where(_sizes_fit("n_a", "n_b"))
+        apart = apart.where(may_be_alike("sketch_a", "sketch_b", "n_a", "n_b", SIMILARITY))
         near = apart.where(differences("signature_a", "signature_b") <= DISTANCE)
         more = _confirmed(near.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")), sets, docs)
         return stored(links.unionAll(more))
@@ -178,7 +181,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         sets = kept(
             signed.where("n > 0")
             .groupBy("set_id")
-            .agg(F.min(first).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("signature").alias("signature"))
+            .agg(F.min(first).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"), *[F.first(c).alias(c) for c in ("keys", "signature", "sketch")])
         )
         roots = components(_links(sets, docs)).withColumnRenamed("node", "set_id")
         classes = kept(sets.select("set_id", "copies", "first.doc_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
