@@ -129,7 +129,7 @@ def test_hot_spots_need_one_valid_position(spark):
         record("8", lat="31.50001", lon="-99.5"), record("90", lat="0.0", lon="-0.00"), record("91", lat="31.5"), record("92", lat=" 31.5", lon="-99.5"),
         record("93", lat="95", lon="-99.5"), record(None, lat="31.5", lon="-99.5"), record("7", lat="+31.500", lon="-99.50"), record("7", lat="NA", lon="NA"),
     ]
-    lone = [record(f"l{n}", lat=f"{n + 40}", lon="5") for n in range(8)]
+    lone = [record(f"l{n}", lat=f"{n + 40}", lon="5") for n in range(12)]
     found = crash_hotspots(crash_rows(spark, *pile, *odd, *lone), killed(spark, "3", "3", "8", "x")).collect()
     assert [(r.spot_id, r.crashes, r.fatal_crashes, r.latitude, r.longitude) for r in found] == [("0", 8, 1, 31.5, -99.5)]
     assert crash_hotspots(crash_rows(spark), killed(spark)).collect() == []
