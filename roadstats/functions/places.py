@@ -69,16 +69,17 @@ def cubes_apart(one: str, other: str, side: float, farthest: bool = False) -> Co
     return side * F.sqrt(reduce(lambda a, b: a + b, [(gap * gap).cast("double") for gap in gaps]))
 
 
-def own_block(at: str, reach: float, *also: Column) -> Column:
+def own_block(at: str, reach: float, *also: Column, reaches: int = 2) -> Column:
     """Join key of the block of space that holds the point, and of the values ``also``.
 
     Together with :func:`blocks_around` it brings all points within ``reach`` metres of each other together,
-    and others that the caller must still rule out by their distance.
+    and others that the caller must still rule out by their distance. A block is ``reaches`` times ``reach`` wide,
+    at least twice: wider ones bring more points together, but a point is near fewer of them.
     """
-    return F.xxhash64(*also, *[F.floor(along / (2 * reach)) for along in _axes(at)])
+    return F.xxhash64(*also, *[F.floor(along / (reaches * reach)) for along in _axes(at)])
 
 
-def blocks_around(at: str, reach: float, *also: Column) -> Column:
+def blocks_around(at: str, reach: float, *also: Column, reaches: int = 2) -> Column:
     """Join keys of all blocks (eight at most) with points within ``reach`` metres of this one."""
-    ends = [[F.floor((along + way * reach) / (2 * reach)) for way in (-1, 1)] for along in _axes(at)]
+    ends = [[F.floor((along + way * reach) / (reaches * reach)) for way in (-1, 1)] for along in _axes(at)]
     return F.array_distinct(F.array(*[F.xxhash64(*also, *corner) for corner in product(*ends)]))

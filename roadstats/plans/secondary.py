@@ -2,8 +2,8 @@
 
 Crashes of one minute and position form a scene, and one search serves them all. Most earlier crashes are
 found without comparing any distance: cubes of space are so small that everything in one is near, so the
-latest earlier scene of the same cube is the answer unless a neighbouring cube holds a later one. Only those
-later ones are compared, which keeps a crowded cube from comparing all of its crashes with each other.
+latest earlier scene of the same cube is the answer unless a neighbouring cube holds a better one. Only those
+better ones are compared, which keeps a crowded cube from comparing all of its crashes with each other.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from roadstats.functions.texts import moment
 
 REACH = 1000.0
 MINUTES = 60
+#: Width of the blocks in which scenes are looked up: each is sent to three or four of them instead of eight.
+REACHES = 4
 
 
 def recorded_scenes(crashes: DataFrame) -> DataFrame:
@@ -43,18 +45,18 @@ def earlier_crashes(scenes: DataFrame, reach: float = REACH, minutes: int = MINU
 
     hour = F.floor(F.col("minute") / minutes)
     hours = F.explode(F.array(hour, hour - 1)).alias("hour")
-    later = same_cube.select("minute", "place", "at", "cube", "found", hours)
-    later = later.select("*", F.explode(blocks_around("at", reach, F.col("hour"))).alias("block"))
+    later = same_cube.select("minute", "place", "at", "found", hours)
+    later = later.select("minute", "place", "found", F.explode(blocks_around("at", reach, F.col("hour"), reaches=REACHES)).alias("block"))
     earlier = together.select(
-        own_block("at", reach, hour).alias("block"),
+        own_block("at", reach, hour, reaches=REACHES).alias("block"),
         F.struct("minute", "first_id").alias("candidate"),
         F.col("place").alias("candidate_place"),
-        F.col("cube").alias("candidate_cube"),
     )
     since = F.coalesce("found.minute", F.col("minute") - minutes)
+    better = (F.col("candidate.minute") > F.col("found.minute")) | (F.col("candidate.first_id") < F.col("found.first_id"))
     near = (
         later.join(earlier, "block")
-        .where(F.col("candidate.minute").between(since, F.col("minute") - 1) & (F.col("cube") != F.col("candidate_cube")))
+        .where(F.col("candidate.minute").between(since, F.col("minute") - 1) & F.coalesce(better, F.lit(True)))
         .where(metres_apart("place", "candidate_place") <= reach)
         .select("minute", "place", F.col("candidate").alias("found"))
     )

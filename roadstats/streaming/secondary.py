@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadstats.functions.places import blocks_around, own_block, point
 from roadstats.operators.lineage import interim
-from roadstats.plans.secondary import MINUTES, REACH, earlier_crashes, recorded_scenes, single_scenes
+from roadstats.plans.secondary import MINUTES, REACH, REACHES, earlier_crashes, recorded_scenes, single_scenes
 from roadstats.sources.tables import CRASHES_COLUMNS
 from roadstats.streaming.changes import newest, read_batches, write_batch
 from roadstats.streaming.common import AVAILABLE_NOW, file_stream, run
@@ -29,8 +29,8 @@ def _located(records: DataFrame) -> DataFrame:
 def _within_reach(records: DataFrame, of: DataFrame) -> DataFrame:
     """Ids of the crashes that have a record near one of the records ``of``, in time and place; some more may be among them."""
     hours = _located(of).select("at", F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1)).alias("hour"))
-    around = hours.select(F.explode(blocks_around("at", REACH, F.col("hour"))).alias("block")).distinct()
-    return _located(records).withColumn("block", own_block("at", REACH, F.col("hour"))).join(around, "block", "left_semi").select("CRASH_ID").distinct()
+    around = hours.select(F.explode(blocks_around("at", REACH, F.col("hour"), reaches=REACHES)).alias("block")).distinct()
+    return _located(records).withColumn("block", own_block("at", REACH, F.col("hour"), reaches=REACHES)).join(around, "block", "left_semi").select("CRASH_ID").distinct()
 
 
 def update_entries(batch: DataFrame, store: str, batch_id: int) -> None:

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadstats.config import JobConfig
+from roadstats.functions.places import blocks_around, point
 from roadstats.functions.texts import minute_of_day, real_day
 from roadstats.plans import periods
 from roadstats.plans.hotspots import crash_hotspots
 from roadstats.plans.risk import crash_fatality_risk
-from roadstats.plans.secondary import secondary_crashes
+from roadstats.plans.secondary import REACHES, secondary_crashes
 from roadstats.sources.store import crash_store_build
 from roadstats.sources.tables import CRASHES_COLUMNS, EXTRACT_COLUMNS, string_schema
 
@@ -150,6 +151,12 @@ def test_secondary_crashes_by_hand(spark):
     assert found == {("20", "10", 40), ("30", "20", 20), ("80", "20", 20)}
 
 
+def test_scenes_are_sent_to_few_blocks(spark):
+    places = spark.range(500).select(F.struct((F.rand(1) * 2 + 30).alias("latitude"), (F.rand(2) * 2 - 99).alias("longitude")).alias("place"))
+    blocks = blocks_around("at", 1000.0, reaches=REACHES)
+    assert places.withColumn("at", point("place")).agg(F.avg(F.size(blocks))).first()[0] < 4.5
+
+
 def test_secondary_crashes_in_a_crowded_place_match_all_pairs(spark):
     rng = random.Random(9)
     scenes = {f"{n}": (rng.randrange(300), (round(31 + rng.random() * 0.02, 5), round(-99 + rng.random() * 0.02, 5))) for n in range(400)}
