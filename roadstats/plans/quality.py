@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from roadstats.config import JobConfig
 from roadstats.functions.predicates import PLACEHOLDER_TEXTS
+from roadstats.functions.texts import row_digest
 from roadstats.operators.aggregates import union_all
 from roadstats.sources.sink import write_result
 from roadstats.sources.tables import REQUIRED_COLUMNS, CrashTables, read_table
@@ -60,11 +61,12 @@ def column_profile(tables: CrashTables) -> DataFrame:
 def duplicate_rows(tables: CrashTables) -> DataFrame:
     """Per table: rows, distinct rows, repeated rows and the most copies of one row.
 
-    Rows are equal when every column is equal, NULL equal to NULL.
+    Rows are equal when every column is equal, NULL equal to NULL. They are counted by a digest of their
+    values, which takes far less memory than the values.
     """
     parts = []
     for name, df in tables.items():
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        copies = df.groupBy(row_digest(df.columns).alias("row")).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(
             copies.agg(
                 F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("row_count"),
