@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstats.functions.predicates import count_if
-from roadstats.functions.texts import integer_text
+from roadstats.functions.texts import integer_text, row_digest
 
 #: Persons who must share a description before it may be published.
 LEAST_PERSONS = 10
@@ -27,6 +27,7 @@ def restraint_effectiveness(persons: DataFrame) -> DataFrame:
     known = [F.col(c).isNotNull() & ~F.col(c).isin(*NOT_RECORDED) for c in ("PRSN_REST_ID", "PRSN_INJRY_SEV_ID")]
     counts = (
         persons.where(F.col("CRASH_ID").isNotNull() & known[0] & known[1])
+        .select("CRASH_ID", "PRSN_REST_ID", "PRSN_INJRY_SEV_ID", row_digest(persons.columns).alias("row"))
         .distinct()
         .groupBy("CRASH_ID", "PRSN_REST_ID")
         .agg(count_if(F.col("PRSN_INJRY_SEV_ID") == "KILLED").alias("killed"), count_if(F.col("PRSN_INJRY_SEV_ID") != "KILLED").alias("alive"))
