@@ -18,6 +18,7 @@ PROFILE_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
         T.StructField("column_name", T.StringType(), False),
+        T.StructField("number", T.IntegerType(), False),
     ]
 )
 
@@ -27,17 +28,18 @@ def column_profile(tables: CrashTables) -> DataFrame:
 
     Each table is unpivoted to (column, value) pairs and counted per distinct
     value with map-side combining; the per-column figures are sums over those
-    counts. Columns of an empty table still get a row of zeros.
+    counts. Columns go by numbers until then, as their names would take up most
+    of the memory. Columns of an empty table still get a row of zeros.
     """
     spark = tables.primary_person.sparkSession
-    pairs = []
+    pairs, columns = [], []
     for name, df in tables.items():
-        as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-        pairs.append(
-            as_text.unpivot([], df.columns, "column_name", "value").withColumn("table_name", F.lit(name))
-        )
-    per_value = union_all(pairs).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    stats = per_value.groupBy("table_name", "column_name").agg(
+        numbers = [str(len(columns) + at) for at in range(len(df.columns))]
+        columns.extend((name, c, int(number)) for c, number in zip(df.columns, numbers))
+        as_text = df.select(*[F.col(c).cast("string").alias(number) for c, number in zip(df.columns, numbers)])
+        pairs.append(as_text.unpivot([], numbers, "number", "value").select(F.col("number").cast("int").alias("number"), "value"))
+    per_value = union_all(pairs).groupBy("number", "value").agg(F.count(F.lit(1)).alias("n"))
+    stats = per_value.groupBy("number").agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),
         F.count("value").cast("bigint").alias("distinct_count"),
@@ -45,10 +47,7 @@ def column_profile(tables: CrashTables) -> DataFrame:
         .cast("bigint")
         .alias("placeholder_count"),
     )
-    columns = spark.createDataFrame(
-        [(name, c) for name, df in tables.items() for c in df.columns], PROFILE_SCHEMA
-    )
-    return columns.join(F.broadcast(stats), ["table_name", "column_name"], "left").select(
+    return spark.createDataFrame(columns, PROFILE_SCHEMA).join(F.broadcast(stats), "number", "left").select(
         "table_name",
         "column_name",
         *[

@@ -4,7 +4,7 @@ import re
 
 from roadstats.functions.texts import row_digest
 from roadstats.plans.people import restraint_effectiveness
-from roadstats.plans.quality import duplicate_rows
+from roadstats.plans.quality import column_profile, duplicate_rows
 from roadstats.sources.tables import EXTRACT_COLUMNS, TABLE_NAMES, CrashTables, string_schema
 
 
@@ -27,5 +27,9 @@ def test_repeated_rows_are_grouped_by_digest(spark):
     assert not any("VEH_MAKE_ID" in keys or "PRSN_AGE" in keys for keys in grouping_keys(duplicate_rows(one_row_tables(spark))))
 
 
+def test_profiled_values_are_grouped_without_names(spark):
+    assert not any("name" in keys for keys in grouping_keys(column_profile(one_row_tables(spark))))
+
+
 def test_distinct_people_are_grouped_by_digest(spark):
     assert not any("PRSN_AGE" in keys for keys in grouping_keys(restraint_effectiveness(one_row_tables(spark).primary_person)))
