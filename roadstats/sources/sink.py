@@ -30,6 +30,9 @@ CSV_RESULT_READ_OPTIONS = {**CSV_READ_OPTIONS, "multiLine": "true", "nullValue":
 
 FORMATS = ("parquet", "csv")
 
+#: A file of quoted text is read back by one task, as its values may hold line breaks, so it is kept small.
+ROWS_PER_FILE = 1_000_000
+
 
 def _marked(df: DataFrame) -> DataFrame:
     """``df`` with a backslash added to every text that could be taken for a written NULL."""
@@ -52,7 +55,7 @@ def write_result(df: DataFrame, folder: str, name: str, fmt: str = "parquet") ->
         raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
     path = result_path(folder, name)
     if fmt == "csv":
-        _marked(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+        _marked(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     else:
         df.write.mode("overwrite").parquet(path)
     return path

@@ -40,3 +40,10 @@ def test_streams_before_and_after_the_first_files(spark, tmp_path):
 def test_small_groups_are_estimated_closely(spark):
     rows = spark.range(30_000).selectExpr("cast(id as string) as CRASH_ID", "cast(id div 10 as string) as DRVR_ZIP", "'Positive' as PRSN_ALC_RSLT_ID")
     assert estimates.approx_alcohol_zips_by_crashes(rows).where("abs(est_crashes - 10) > 0.5").count() == 0
+
+
+def test_text_results_are_split_into_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "ROWS_PER_FILE", 10)
+    found = sink.result_sink_roundtrip(spark.range(25).coalesce(1), str(tmp_path), "r", "csv")
+    assert len(found.inputFiles()) == 3
+    assert sorted(int(row.id) for row in found.collect()) == list(range(25))
