@@ -78,16 +78,22 @@ def crash_cube(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     """Crashes and fatal crashes per county, year and weather, with all subtotals and the total.
 
     NULL is a value like any other; the flags all_counties, all_years and all_weather tell it from a subtotal.
-    A crash whose rows disagree counts once in each value they name, and once in a subtotal over them.
+    A crash whose rows disagree counts once in each value they name, and once in a subtotal over them. Only such
+    crashes are followed one by one into the subtotals; all others are counted first, and their counts added up.
     """
     by = ["CNTY_ID", "year", "WTHR_COND_ID"]
     flags = {"CNTY_ID": "all_counties", "year": "all_years", "WTHR_COND_ID": "all_weather"}
     named = crashes.select("CRASH_ID", "CNTY_ID", F.year(real_day()).alias("year"), "WTHR_COND_ID").where("CRASH_ID is not null").distinct()
-    sets = [["CRASH_ID", *kept] for n in range(4) for kept in combinations(by, n)]
-    per_crash = (
-        with_fatal(named, persons)
-        .groupingSets(sets, "CRASH_ID", *by)
-        .agg(F.bool_or("fatal").alias("fatal"), *[(F.grouping(c) == 1).alias(flag) for c, flag in flags.items()])
+    disagree = F.count("*").over(Window.partitionBy("CRASH_ID")) > 1
+    counted = (
+        with_fatal(named.withColumn("several", disagree), persons)
+        .groupBy(F.when(F.col("several"), F.col("CRASH_ID")).alias("one_crash"), *by)
+        .agg(F.count("*").alias("crashes"), F.count_if("fatal").alias("fatal_crashes"))
+    )
+    sets = [["one_crash", *kept] for n in range(4) for kept in combinations(by, n)]
+    once = F.when(F.col("one_crash").isNotNull(), F.lit(1))
+    subtotals = counted.groupingSets(sets, "one_crash", *by).agg(
+        *[F.least(F.sum(c), once).alias(c) for c in ("crashes", "fatal_crashes")],
+        *[(F.grouping(c) == 1).alias(flag) for c, flag in flags.items()],
     )
-    counts = per_crash.groupBy(*by, *flags.values()).agg(F.count("*").alias("crashes"), F.count_if("fatal").alias("fatal_crashes"))
-    return counts.select(*by, *flags.values(), "crashes", "fatal_crashes")
+    return subtotals.groupBy(*by, *flags.values()).agg(*[F.sum(c).alias(c) for c in ("crashes", "fatal_crashes")])

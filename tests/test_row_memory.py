@@ -4,8 +4,9 @@ import re
 
 from roadstats.functions.texts import row_digest
 from roadstats.plans.people import restraint_effectiveness
+from roadstats.plans.periods import crash_cube
 from roadstats.plans.quality import column_profile, duplicate_rows
-from roadstats.sources.tables import EXTRACT_COLUMNS, TABLE_NAMES, CrashTables, string_schema
+from roadstats.sources.tables import CRASHES_COLUMNS, EXTRACT_COLUMNS, TABLE_NAMES, CrashTables, string_schema
 
 
 def one_row_tables(spark):
@@ -33,3 +34,9 @@ def test_profiled_values_are_grouped_without_names(spark):
 
 def test_distinct_people_are_grouped_by_digest(spark):
     assert not any("PRSN_AGE" in keys for keys in grouping_keys(restraint_effectiveness(one_row_tables(spark).primary_person)))
+
+
+def test_subtotals_are_taken_from_counts(spark):
+    crashes = spark.createDataFrame([("1",) * len(CRASHES_COLUMNS)], string_schema(CRASHES_COLUMNS))
+    subtotals = [keys for keys in grouping_keys(crash_cube(crashes, one_row_tables(spark).primary_person)) if "spark_grouping_id" in keys]
+    assert subtotals and not any("CRASH_ID" in keys for keys in subtotals)
