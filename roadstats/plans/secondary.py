@@ -16,8 +16,10 @@ from roadstats.functions.texts import moment
 
 REACH = 1000.0
 MINUTES = 60
-#: Width of the blocks in which scenes are looked up: each is sent to three or four of them instead of eight.
-REACHES = 4
+#: Width of the blocks in which scenes are looked up, and their length as a multiple of the time searched. Each scene
+#: is sent to three or four of them on average; smaller ones would take more, larger ones compare more scenes.
+REACHES = 6
+PERIOD = 2
 
 
 def recorded_scenes(crashes: DataFrame) -> DataFrame:
@@ -36,32 +38,28 @@ def single_scenes(recorded: DataFrame) -> DataFrame:
 
 def earlier_crashes(scenes: DataFrame, reach: float = REACH, minutes: int = MINUTES) -> DataFrame:
     """The latest crash before each of ``scenes`` (CRASH_ID, minute, place), where there is one near enough."""
-    together = scenes.groupBy("minute", "place").agg(F.min("CRASH_ID").alias("first_id")).withColumn("at", point("place")).withColumn("cube", cube("at", reach * CUBE_SHARE))
-
-    in_cube = together.groupBy("cube", "minute").agg(F.min("first_id").alias("first_id"))
-    by_time = Window.partitionBy("cube").orderBy("minute")
-    before = in_cube.select("cube", "minute", F.lag(F.struct("minute", "first_id")).over(by_time).alias("found"))
-    same_cube = together.join(before, ["cube", "minute"]).withColumn("found", F.when(F.col("minute") - F.col("found.minute") <= minutes, F.col("found")))
-
-    hour = F.floor(F.col("minute") / minutes)
-    hours = F.explode(F.array(hour, hour - 1)).alias("hour")
-    later = same_cube.select("minute", "place", "at", "found", hours)
-    later = later.select("minute", "place", "found", F.explode(blocks_around("at", reach, F.col("hour"), reaches=REACHES)).alias("block"))
-    earlier = together.select(
-        own_block("at", reach, hour, reaches=REACHES).alias("block"),
-        F.struct("minute", "first_id").alias("candidate"),
+    together = scenes.groupBy("minute", "place").agg(F.min("CRASH_ID").alias("first_id"))
+    by_time = Window.partitionBy("cube").orderBy("minute").rangeBetween(Window.unboundedPreceding, -1)
+    latest = F.min(F.struct((-F.col("minute")).alias("back"), F.col("first_id").alias("earlier_id"))).over(by_time)
+    in_cubes = together.withColumn("at", point("place")).withColumn("cube", cube("at", reach * CUBE_SHARE)).drop("at")
+    same_cube = in_cubes.select("minute", "place", F.when(F.col("minute") + latest["back"] <= minutes, latest).alias("found"))
+
+    period = minutes * PERIOD
+    periods = F.explode(F.array_distinct(F.array(F.floor(F.col("minute") / period), F.floor((F.col("minute") - minutes) / period)))).alias("period")
+    later = same_cube.select("minute", "place", "found", point("place").alias("at"), periods)
+    later = later.select("minute", "place", "found", F.explode(blocks_around("at", reach, F.col("period"), reaches=REACHES)).alias("block"))
+    earlier = together.withColumn("at", point("place")).select(
+        own_block("at", reach, F.floor(F.col("minute") / period), reaches=REACHES).alias("block"),
+        F.struct((-F.col("minute")).alias("back"), F.col("first_id").alias("earlier_id")).alias("candidate"),
         F.col("place").alias("candidate_place"),
     )
-    since = F.coalesce("found.minute", F.col("minute") - minutes)
-    better = (F.col("candidate.minute") > F.col("found.minute")) | (F.col("candidate.first_id") < F.col("found.first_id"))
     near = (
         later.join(earlier, "block")
-        .where(F.col("candidate.minute").between(since, F.col("minute") - 1) & F.coalesce(better, F.lit(True)))
+        .where((F.col("minute") + F.col("candidate.back")).between(1, minutes) & F.coalesce(F.col("candidate") < F.col("found"), F.lit(True)))
         .where(metres_apart("place", "candidate_place") <= reach)
         .select("minute", "place", F.col("candidate").alias("found"))
     )
-    best = F.min(F.struct((-F.col("found.minute")).alias("back"), F.col("found.first_id").alias("earlier_id")))
-    found = near.unionAll(same_cube.where("found is not null").select("minute", "place", "found")).groupBy("minute", "place").agg(best.alias("best"))
+    found = near.unionAll(same_cube.where("found is not null")).groupBy("minute", "place").agg(F.min("found").alias("best"))
     return scenes.join(found, ["minute", "place"]).select(
         "CRASH_ID", F.col("best.earlier_id").alias("earlier_id"), (F.col("minute") + F.col("best.back")).alias("minutes_after")
     )

@@ -15,7 +15,7 @@ from roadstats.plans import questions as Q
 from roadstats.plans.report import STANDARD_ANSWERS, summary
 from roadstats.plans.secondary import secondary_crashes
 from roadstats.sources.tables import CRASHES_COLUMNS, TABLE_NAMES, read_crash_tables, string_schema
-from roadstats.streaming import answers, changes, ingest, report_refresh, rollup_merge
+from roadstats.streaming import answers, changes, ingest, report_refresh, rollup_merge, secondary
 from roadstats.streaming.secondary import stream_secondary_crashes
 
 from .fixture import CSV_TEXT, write_fixture
@@ -226,3 +226,20 @@ def test_secondary_crashes_follow_late_and_corrected_records(spark, tmp_path):
     assert sizes[0] and rows(stream_secondary_crashes(spark, landing, store, ck, "parquet")) == got
     withdrawn = changes.read_batches(spark, f"{store}/entries", "CRASH_ID string, earlier_id string").where("earlier_id is null")
     assert withdrawn.count() > 0
+
+
+def test_only_small_batches_look_up_the_surroundings_of_their_crashes(spark, tmp_path, monkeypatch):
+    """Made-up crashes, all on one road; the last batches bring a few of them and correct one."""
+    looked_up, within_reach = [], secondary._within_reach
+    monkeypatch.setattr(secondary, "_within_reach", lambda *frames: looked_up.append(1) or within_reach(*frames))
+    records = [(str(n), "01/01/2020", f"{n * 7 % 24}:{n * 11 % 60:02}", "A", f"{31 + n % 13 / 500}", "-99.0", None, None) for n in range(90)]
+    records += [records[5][:2] + ("23:59",) + records[5][3:]]
+    landing, store, ck = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ck")
+    calls, start = [], 0
+    for end in (40, 84, 88, 91):
+        spark.createDataFrame(records[start:end], string_schema(CRASHES_COLUMNS)).coalesce(1).write.mode("append").parquet(landing)
+        got = rows(stream_secondary_crashes(spark, landing, store, ck, "parquet"))
+        assert got and got == rows(secondary_crashes(spark.createDataFrame(records[:end], string_schema(CRASHES_COLUMNS))))
+        calls.append(len(looked_up))
+        start = end
+    assert calls == [0, 0, 2, 4]
