crash_report_stream_refresh: parse the files of a batch once

Symptom: every batch parsed all arriving files four times, once for each of the four stored tables.
Evidence: on ten times the crash tables of sf0.1, eight stages of two batches each read all 5.2 million rows of their batch from text; 168.6 million rows were read in all.
Fix: the batch is parsed into an interim table, and the four stored tables are written from there, each reading only its own rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2787 -> 2332 s, shuffle 6.03 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 9.50 -> 7.06 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 604 -> 638 MB; at 6 GB of input CPU 17310 -> 13201 s, shuffle 40.86 -> 40.86 GB, spill 11.16 -> 11.35 GB, read 56.58 -> 42.48 GB, longest task 48 -> 52 s, peak JVM execution memory of a task 1325 -> 1325 MB; with hot keys, at 1 GB of input CPU 3156 -> 2384 s, shuffle 5.76 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 9.48 -> 7.06 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 604 -> 638 MB.

@@ -1,8 +1,9 @@
 """The standard crash report kept current while crash files keep arriving.
 
-The four tables arrive as one tagged stream. Each micro-batch first appends
-its rows to four stored tables, in a folder per batch id that a replayed batch
-overwrites (so a restart never stores rows twice), and then replaces the stored
+The four tables arrive as one tagged stream. The files of a micro-batch are
+parsed once, into an interim table. Its rows are then appended to four stored
+tables, in a folder per batch id that a replayed batch overwrites (so a restart
+never stores rows twice), and the batch ends with replacing the stored
 summary with the ten answers over everything stored so far. Answers that
 depend on the whole data, such as the commonest colours and states, are
 therefore always taken over all rows seen, and a row arriving after other rows
@@ -15,6 +16,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadstats.operators.lineage import interim
 from roadstats.plans.report import STANDARD_ANSWERS, summary
 from roadstats.sources.tables import EXTRACT_COLUMNS, TABLE_NAMES, CrashTables, string_schema
 from roadstats.streaming.common import AVAILABLE_NOW, file_stream, read_if_stored, rows_of, run, tagged_union
@@ -35,8 +37,10 @@ def refresh_writer(tables_root: str, summary_path: str, columns: Mapping[str, tu
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        for name in TABLE_NAMES:
-            rows_of(batch, name, layout[name]).write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+        with interim(spark) as kept:
+            arrived = kept(batch)  # writing the tables from the batch itself would parse all files for each of them
+            for name in TABLE_NAMES:
+                rows_of(arrived, name, layout[name]).write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
         answers = summary(stored_tables(spark, root, layout), STANDARD_ANSWERS)
         answers.coalesce(1).write.mode("overwrite").parquet(summary_path)
 

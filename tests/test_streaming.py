@@ -16,6 +16,7 @@ from roadstats.plans.report import STANDARD_ANSWERS, summary
 from roadstats.plans.secondary import secondary_crashes
 from roadstats.sources.tables import CRASHES_COLUMNS, TABLE_NAMES, read_crash_tables, string_schema
 from roadstats.streaming import answers, changes, ingest, report_refresh, rollup_merge, secondary
+from roadstats.streaming.common import tagged_union
 from roadstats.streaming.secondary import stream_secondary_crashes
 
 from .fixture import CSV_TEXT, write_fixture
@@ -146,6 +147,22 @@ def test_report_refresh_ends_equal_to_batch_report(spark, landing, tmp_path):
     assert rows(got) == rows(summary(batch_tables(spark, landing), STANDARD_ANSWERS))
 
 
+def test_report_refresh_computes_a_batch_once(spark, landing, tmp_path):
+    """A batch is parsed from files each time it is computed, so storing four tables from it must not repeat that."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    batch = tagged_union(dict(batch_tables(spark, landing).items()))
+    root, summary_path = str(tmp_path / "tables"), str(tmp_path / "summary")
+    report_refresh.refresh_writer(root, summary_path, HAND_COLUMNS)(batch.mapInPandas(counted, batch.schema), 0)
+    assert seen.value == batch.count() == sum(spark.read.parquet(f"{root}/{name}").count() for name in TABLE_NAMES)
+    assert rows(spark.read.parquet(summary_path)) == rows(summary(batch_tables(spark, landing), STANDARD_ANSWERS))
+
+
 def test_merge_survives_a_failure_after_writing(spark, landing, tmp_path):
     from roadstats.streaming.common import file_stream
 
