@@ -79,6 +79,18 @@ def join_on_key(left: DataFrame, right: DataFrame, key: str = CRASH_ID, rows_per
     return pairs.select(*columns)
 
 
+def looked_up(table: DataFrame) -> DataFrame:
+    """``table`` marked so that a join finds its rows in memory, instead of sorting both sides.
+
+    Sorting holds whole rows of the other side and soon spills them. Each task must hold its part of ``table``, so
+    this is for narrow tables with few rows per key. One that Spark would broadcast is left as it is, because the
+    mark would make Spark shuffle the other side.
+    """
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table if size <= limit else table.hint("shuffle_hash")
+
+
 def counts_per_key(
     df: DataFrame,
     conditions: Mapping[str, Column | None],

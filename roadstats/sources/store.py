@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadstats.config import JobConfig
 from roadstats.functions.texts import decimal_text, integer_text, real_day
 from roadstats.operators.aggregates import union_all
+from roadstats.operators.joins import looked_up
 from roadstats.operators.lineage import interim, stored
 from roadstats.sources.tables import check_required_columns, read_table
 
@@ -39,6 +40,11 @@ def crash_years(crashes: DataFrame) -> DataFrame:
     return dated.groupBy("CRASH_ID").agg(F.year(F.min("day")).alias(YEAR)).where(F.col(YEAR).isNotNull())
 
 
+def with_year(df: DataFrame, years: DataFrame) -> DataFrame:
+    """``df`` with the year of each row's crash, NULL where it has none."""
+    return df.join(looked_up(years), "CRASH_ID", "left").select(*df.columns, YEAR)
+
+
 def typed(df: DataFrame) -> DataFrame:
     return df.withColumns({c: read(F.col(c)) for c, read in TYPED.items() if c in df.columns})
 
@@ -71,7 +77,7 @@ def crash_store_build(spark: SparkSession, config: JobConfig) -> DataFrame:
     with interim(spark) as kept:
         years, counts = kept(crash_years(tables["crashes"])), []
         for name, df in tables.items():
-            placed = kept(df.join(years, "CRASH_ID", "left").select(*df.columns, YEAR))
+            placed = kept(with_year(df, years))
             counts.append(_counts(name, placed))
             by_year = typed(placed.where(F.col(YEAR).isNotNull())).hint("rebalance", YEAR)
             by_year.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(YEAR).parquet(f"{store}/tables/{name}")

@@ -3,6 +3,7 @@
 import datetime
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from roadstats.plans import periods
 from roadstats.plans.hotspots import crash_hotspots
 from roadstats.plans.risk import crash_fatality_risk
 from roadstats.plans.secondary import REACHES, secondary_crashes
-from roadstats.sources.store import crash_store_build
+from roadstats.sources.store import crash_store_build, crash_years, with_year
 from roadstats.sources.tables import CRASHES_COLUMNS, EXTRACT_COLUMNS, string_schema
 
 RADIUS = 6371008.8
@@ -268,3 +269,21 @@ def test_store_keeps_sets_aside_and_replaces(spark, tmp_path):
         assert stored.agg(F.max("LATITUDE"), F.min("CRASH_SPEED_LIMIT")).first() == (31.5, -1)
         aside = spark.read.parquet(f"{config.store}/set_aside/primary_person").select("CRASH_ID", "PRSN_AGE", "reason")
         assert set(map(tuple, aside.collect())) == {("01", "x", "no_crash_date"), (None, "7", "no_crash_id")}
+
+
+def test_years_are_joined_without_sorting_rows(spark, tmp_path):
+    crash_rows(spark, record("1", "02/01/2020"), record("2", "NA"), record("3", "02/01/2019")).write.parquet(str(tmp_path / "crashes"))
+    years = crash_years(spark.read.parquet(str(tmp_path / "crashes")))
+    persons = person_rows(spark, *[{"CRASH_ID": i} for i in ("1", "1", "2", None, "4", "3")])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    joins = []
+    try:
+        for setting in (limit, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+            placed = with_year(persons, years)
+            joins.append(re.findall(r"(\w+Join)\b", placed._jdf.queryExecution().executedPlan().toString()))
+            found = sorted(((r.CRASH_ID, r.crash_year) for r in placed.collect()), key=str)
+            assert found == [("1", 2020), ("1", 2020), ("2", None), ("3", 2019), ("4", None), (None, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert joins == [["BroadcastHashJoin"], ["ShuffledHashJoin"]]
