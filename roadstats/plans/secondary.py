@@ -8,7 +8,7 @@ better ones are compared, which keeps a crowded cube from comparing all of its c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstats.functions.places import CUBE_SHARE, blocks_around, cube, metres_apart, own_block, point, same_in_all, with_position
@@ -36,13 +36,18 @@ def single_scenes(recorded: DataFrame) -> DataFrame:
     return recorded.where("CRASH_ID is not null").groupBy("CRASH_ID").agg(*values).where(one_scene).select("CRASH_ID", "minute", place.alias("place"))
 
 
+def _candidate(minute: str, crash: str) -> Column:
+    """An earlier crash such that the least of several is the latest, of one minute the one that sorts first."""
+    return F.struct((-F.col(minute)).alias("back"), F.col(crash).alias("earlier_id"))
+
+
 def earlier_crashes(scenes: DataFrame, reach: float = REACH, minutes: int = MINUTES) -> DataFrame:
     """The latest crash before each of ``scenes`` (CRASH_ID, minute, place), where there is one near enough."""
     together = scenes.groupBy("minute", "place").agg(F.min("CRASH_ID").alias("first_id"))
-    by_time = Window.partitionBy("cube").orderBy("minute").rangeBetween(Window.unboundedPreceding, -1)
-    latest = F.min(F.struct((-F.col("minute")).alias("back"), F.col("first_id").alias("earlier_id"))).over(by_time)
     in_cubes = together.withColumn("at", point("place")).withColumn("cube", cube("at", reach * CUBE_SHARE)).drop("at")
-    same_cube = in_cubes.select("minute", "place", F.when(F.col("minute") + latest["back"] <= minutes, latest).alias("found"))
+    by_time = Window.partitionBy("cube").orderBy("minute").rangeBetween(Window.unboundedPreceding, -1)
+    latest = in_cubes.withColumn("latest", F.min(_candidate("minute", "first_id")).over(by_time))
+    same_cube = latest.select("minute", "place", F.when(F.col("minute") + F.col("latest.back") <= minutes, F.col("latest")).alias("found"))
 
     period = minutes * PERIOD
     periods = F.explode(F.array_distinct(F.array(F.floor(F.col("minute") / period), F.floor((F.col("minute") - minutes) / period)))).alias("period")
@@ -50,14 +55,16 @@ def earlier_crashes(scenes: DataFrame, reach: float = REACH, minutes: int = MINU
     later = later.select("minute", "place", "found", F.explode(blocks_around("at", reach, F.col("period"), reaches=REACHES)).alias("block"))
     earlier = together.withColumn("at", point("place")).select(
         own_block("at", reach, F.floor(F.col("minute") / period), reaches=REACHES).alias("block"),
-        F.struct((-F.col("minute")).alias("back"), F.col("first_id").alias("earlier_id")).alias("candidate"),
-        F.col("place").alias("candidate_place"),
+        F.col("minute").alias("earlier_minute"),
+        "first_id",
+        F.col("place").alias("earlier_place"),
     )
+    candidate = _candidate("earlier_minute", "first_id")
     near = (
         later.join(earlier, "block")
-        .where((F.col("minute") + F.col("candidate.back")).between(1, minutes) & F.coalesce(F.col("candidate") < F.col("found"), F.lit(True)))
-        .where(metres_apart("place", "candidate_place") <= reach)
-        .select("minute", "place", F.col("candidate").alias("found"))
+        .where((F.col("minute") - F.col("earlier_minute")).between(1, minutes) & F.coalesce(candidate < F.col("found"), F.lit(True)))
+        .where(metres_apart("place", "earlier_place") <= reach)
+        .select("minute", "place", candidate.alias("found"))
     )
     found = near.unionAll(same_cube.where("found is not null")).groupBy("minute", "place").agg(F.min("found").alias("best"))
     return scenes.join(found, ["minute", "place"]).select(

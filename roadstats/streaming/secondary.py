@@ -50,7 +50,7 @@ def _search_again(records: DataFrame, batch_id: int, kept: Callable[[DataFrame],
 def update_entries(batch: DataFrame, store: str, batch_id: int) -> None:
     """Store the records of a batch, and the entries that they add, change or withdraw."""
     spark = batch.sparkSession
-    write_batch(recorded_scenes(batch).where("CRASH_ID is not null and minute is not null").distinct(), f"{store}/records", batch_id)
+    write_batch(recorded_scenes(batch).where("CRASH_ID is not null and minute is not null"), f"{store}/records", batch_id)
     records = read_batches(spark, f"{store}/records", RECORDS, batch_id + 1)
     brought, total = records.agg(F.count_if(F.col(BATCH) == batch_id), F.count("*")).first()
     with interim(spark) as kept:

@@ -14,7 +14,7 @@ from roadstats.functions.texts import minute_of_day, real_day
 from roadstats.plans import periods
 from roadstats.plans.hotspots import crash_hotspots
 from roadstats.plans.risk import crash_fatality_risk
-from roadstats.plans.secondary import REACHES, secondary_crashes
+from roadstats.plans.secondary import REACHES, earlier_crashes, recorded_scenes, secondary_crashes, single_scenes
 from roadstats.sources.store import crash_store_build, crash_years, with_year
 from roadstats.sources.tables import CRASHES_COLUMNS, EXTRACT_COLUMNS, string_schema
 
@@ -158,6 +158,18 @@ def test_scenes_are_sent_to_few_blocks(spark):
     assert places.withColumn("at", point("place")).agg(F.avg(F.size(blocks))).first()[0] < 4.5
 
 
+def test_crashes_of_one_scene_are_gathered_once(spark):
+    """Both sides of the search start from the same scenes, so Spark must find one shuffle for both."""
+    scenes = single_scenes(recorded_scenes(crash_rows(spark, record("1"), record("2"))))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = earlier_crashes(scenes)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(re.findall(r"partial_min\(CRASH_ID", plan)) == 1
+
+
 def test_secondary_crashes_in_a_crowded_place_match_all_pairs(spark):
     rng = random.Random(9)
     scenes = {f"{n}": (rng.randrange(300), (round(31 + rng.random() * 0.02, 5), round(-99 + rng.random() * 0.02, 5))) for n in range(400)}

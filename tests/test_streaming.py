@@ -260,3 +260,13 @@ def test_only_small_batches_look_up_the_surroundings_of_their_crashes(spark, tmp
         calls.append(len(looked_up))
         start = end
     assert calls == [0, 0, 2, 4]
+
+
+def test_rows_repeated_in_a_batch_change_no_entry(spark, tmp_path):
+    """Made-up crashes, all on one road; every row comes three times, also in the batch after."""
+    records = [(str(n), "01/01/2020", f"{n % 3}:{n * 11 % 60:02}", "A", f"{31 + n % 7 / 500}", "-99.0", None, None) for n in range(30)]
+    landing, store, ck = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ck")
+    expected = rows(secondary_crashes(spark.createDataFrame(records, string_schema(CRASHES_COLUMNS))))
+    for _ in range(2):
+        spark.createDataFrame(records * 3, string_schema(CRASHES_COLUMNS)).write.mode("append").parquet(landing)
+        assert expected and rows(stream_secondary_crashes(spark, landing, store, ck, "parquet")) == expected
